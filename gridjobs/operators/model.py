@@ -164,6 +164,18 @@ def scaled_impacts(inputs: DataFrame, cfg: ConfigTables, opts: ImpactOptions) ->
     return evaluate_phases(metrics, impact_coefficients(cfg, opts))
 
 
+def _ship_by_value(fn) -> None:
+    """Lets Python workers run a model defined in this package even when the
+    package is not installed on them."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(getattr(fn, "__module__", ""), None)
+    if module is not None and module.__name__.startswith(__name__.split(".")[0] + "."):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def evaluate_custom_model(
     metrics: DataFrame,
     model: Callable[[pd.DataFrame], pd.DataFrame],
@@ -182,6 +194,8 @@ def evaluate_custom_model(
            StructField("output", StringType()), StructField("raw_value", DoubleType())]
     )
 
+    _ship_by_value(model)
+
     def run(batches):
         for pdf in batches:
             res = model(pdf)

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..errors import ConfigurationError, RejectedRunsError
 from ..operators.facts import current_facts
 from ..operators.metrics import METRIC_COLUMNS, tech_parameters, with_unit_metrics
 from ..operators.model import evaluate_phases, impact_coefficients
@@ -26,14 +27,6 @@ SOLVE_COLUMNS = ("run_id", "scenario", "tech", "region", "year", "phase", "metri
 ANNUAL_COLUMNS = (*SERIES_KEY, "year", "value")
 
 
-class ConfigurationError(ValueError):
-    """The configuration tables break a rule the impact model relies on."""
-
-
-class RejectedRunsError(ValueError):
-    """A batch holds runs that must be refused."""
-
-
 @dataclass
 class ImpactBatch:
     """All stages of the impact job over the runs in one folder of tables."""
