@@ -1,7 +1,139 @@
-"""DuckDB statements of what some named queries return, keyed by query name."""
+"""DuckDB statements of what some named queries return, keyed by query name.
+
+They restate the jobs in plain SQL over the Parquet tables registered as
+views under their own names, and serve as an independent check of the Spark
+plans. They use the default options of each job.
+"""
 
 from __future__ import annotations
 
+from .sql_parts import (
+    CURRENT,
+    MAPPED,
+    METRICS,
+    OM_ADJUST,
+    PHASES,
+    PREPARED,
+    REJECTED,
+    SCOPED,
+    SHARES,
+    SUMS,
+    evaluated,
+    through_annual,
+    through_metrics,
+    through_prepared,
+    with_stages,
+)
+
+CURRENT_FACTS_SQL = with_stages(CURRENT) + "\nSELECT * FROM cur"
+
+PARSED_YEARS_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT run_id, source_tech, zone_id, year, category, value,
+       CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year_num
+FROM cur"""
+)
+
+LOWERCASED_FACTS_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT run_id, lower(source_tech) AS source_tech, zone_id, year, lower(category) AS category, value, loaded_at
+FROM cur"""
+)
+
+MAPPED_TECH_FACTS_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT c.run_id, m.tech, c.zone_id, c.year, lower(c.category) AS category, c.value
+FROM cur c JOIN tech_map m ON lower(c.source_tech) = m.source_tech"""
+)
+
+REGION_FACTS_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT c.run_id, c.source_tech, c.zone_id, c.year, c.category, c.value, z.region
+FROM cur c LEFT JOIN zone_regions z ON c.zone_id = z.zone_id"""
+)
+
+UNMAPPED_ZONE_FACTS_SQL = (
+    with_stages(CURRENT, MAPPED)
+    + """
+SELECT run_id, source_tech, zone_id, year, category, value, tech
+FROM mapped WHERE region IS NULL"""
+)
+
+REJECTED_RUNS_SQL = with_stages(CURRENT, MAPPED, SCOPED, REJECTED) + "\nSELECT * FROM rejected"
+
+REGION_SUMS_SQL = with_stages(CURRENT, MAPPED, SCOPED, REJECTED, SUMS) + "\nSELECT * FROM sums"
+
+PREPARED_INPUTS_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, 'high' AS scenario, tech, region, CAST(year AS INTEGER) AS year,
+       capacity_new, cost_capital, capacity_cumulative, cost_om, generation, fuel_use, cost_fuel, cost_var_om
+FROM prep"""
+)
+
+YEAR_BOUNDS_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+       CAST(count(DISTINCT year) AS INTEGER) AS solve_years
+FROM prep GROUP BY run_id"""
+)
+
+UNIT_METRICS_SQL = (
+    through_metrics()
+    + """
+SELECT run_id, tech, region, CAST(year AS INTEGER) AS year, cap_cost, om_cost, var_om_cost, fuel_cost,
+       heat_rate, capacity_factor, projects_built, projects_operating
+FROM um"""
+)
+
+_EVALUATED = with_stages(
+    CURRENT, MAPPED, SCOPED, REJECTED, SUMS, PREPARED, OM_ADJUST, METRICS, PHASES, SHARES, evaluated()
+)
+
+ONE_PROJECT_IMPACTS_SQL = (
+    _EVALUATED
+    + """
+SELECT run_id, scenario, tech, region, CAST(year AS INTEGER) AS year, phase, output, raw_value
+FROM evaluated"""
+)
+
+SCALED_IMPACTS_SQL = (
+    _EVALUATED
+    + """
+SELECT run_id, scenario, tech, region, CAST(year AS INTEGER) AS year, output, raw_value, projects, scale, value
+FROM evaluated"""
+)
+
+SOLVE_YEAR_IMPACTS_SQL = (
+    _EVALUATED
+    + """
+SELECT run_id, scenario, tech, region, CAST(year AS INTEGER) AS year, phase, metric, effect, output, value
+FROM evaluated"""
+)
+
+ANNUAL_IMPACTS_SQL = through_annual() + "\nSELECT * FROM annual"
+
 
 def reference_statements() -> dict[str, str]:
-    return {}
+    return {
+        "ingest_run_facts": CURRENT_FACTS_SQL,
+        "parse_year": PARSED_YEARS_SQL,
+        "lowercase_keys": LOWERCASED_FACTS_SQL,
+        "map_technologies": MAPPED_TECH_FACTS_SQL,
+        "map_regions": REGION_FACTS_SQL,
+        "unmapped_zone_facts": UNMAPPED_ZONE_FACTS_SQL,
+        "rejected_runs": REJECTED_RUNS_SQL,
+        "sum_to_regions": REGION_SUMS_SQL,
+        "prepare_inputs": PREPARED_INPUTS_SQL,
+        "year_bounds": YEAR_BOUNDS_SQL,
+        "unit_metrics": UNIT_METRICS_SQL,
+        "evaluate_impacts": ONE_PROJECT_IMPACTS_SQL,
+        "scale_impacts": SCALED_IMPACTS_SQL,
+        "solve_year_impacts": SOLVE_YEAR_IMPACTS_SQL,
+        "annual_impacts": ANNUAL_IMPACTS_SQL,
+    }

@@ -97,3 +97,16 @@ def assert_same(df, con, sql, keys, rel=1e-9, abs_=1e-9):
         for c, a, b in zip(cols, g, w):
             assert _close(a, b, rel, abs_), f"{k} column {c}: {a!r} != {b!r}"
     return len(got)
+
+
+def assert_same_bag(df, con, sql, rel=1e-9, abs_=1e-9):
+    """Same rows as a multiset, for results without a key."""
+    cols, got = rows_of_spark(df)
+    want = rows_of_duck(con, sql, cols)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    every = list(range(len(cols)))
+    got_sorted = sorted(got, key=lambda r: _key(r, every))
+    want_sorted = sorted(want, key=lambda r: _key(r, every))
+    for g, w in zip(got_sorted, want_sorted):
+        assert _close(g, w, rel, abs_), f"{g!r} != {w!r}"
+    return len(got)
