@@ -118,6 +118,136 @@ FROM evaluated"""
 
 ANNUAL_IMPACTS_SQL = through_annual() + "\nSELECT * FROM annual"
 
+_ANNUAL = through_annual()
+
+REGIONAL_AND_NATIONAL_TOTALS_SQL = (
+    _ANNUAL
+    + """
+SELECT run_id, scenario, FALSE AS is_total, region, metric, effect, year, sum(value) AS value
+FROM annual GROUP BY run_id, scenario, region, metric, effect, year
+UNION ALL
+SELECT run_id, scenario, TRUE, NULL, metric, effect, year, sum(value)
+FROM annual GROUP BY run_id, scenario, metric, effect, year"""
+)
+
+RUN_TOTALS_SQL = (
+    _ANNUAL
+    + """
+SELECT run_id, scenario, tech, phase, metric, effect, sum(value) AS total,
+       min(year) AS first_year, max(year) AS last_year, count(DISTINCT region) AS regions
+FROM annual GROUP BY run_id, scenario, tech, phase, metric, effect"""
+)
+
+TOP_JOB_REGIONS_SQL = (
+    _ANNUAL
+    + """
+SELECT run_id, scenario, CAST(rk AS INTEGER) AS rank, region, job_years FROM (
+  SELECT run_id, scenario, region, job_years,
+         row_number() OVER (PARTITION BY run_id, scenario ORDER BY job_years DESC, region) AS rk
+  FROM (SELECT run_id, scenario, region, sum(value) AS job_years
+        FROM annual WHERE metric = 'jobs' GROUP BY run_id, scenario, region) r) t
+WHERE rk <= 5"""
+)
+
+NATIONAL_CAPACITY_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, tech, CAST(year AS INTEGER) AS year, sum(capacity_new) AS new_mw,
+       sum(capacity_cumulative) AS cum_mw, sum(generation) AS generation, count(DISTINCT region) AS regions
+FROM prep GROUP BY run_id, tech, year"""
+)
+
+_REGIONAL_JOBS = """,
+rj AS (
+  SELECT run_id, scenario, region, year, sum(value) AS jobs
+  FROM annual WHERE metric = 'jobs' GROUP BY run_id, scenario, region, year),
+cj AS (
+  SELECT run_id, scenario, region, year, jobs,
+         sum(jobs) OVER (PARTITION BY run_id, scenario, region ORDER BY year
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+  FROM rj)"""
+
+CUMULATIVE_JOBS_SQL = _ANNUAL + _REGIONAL_JOBS + "\nSELECT * FROM cj"
+
+JOBS_CHANGE_SQL = (
+    _ANNUAL
+    + _REGIONAL_JOBS
+    + """
+SELECT c.run_id, c.scenario, c.region, c.year, c.jobs, coalesce(p.jobs, 0) AS prev_jobs,
+       c.jobs - coalesce(p.jobs, 0) AS change,
+       CASE WHEN coalesce(p.jobs, 0) <> 0 THEN (c.jobs - p.jobs) / p.jobs END AS pct
+FROM cj c LEFT JOIN cj p ON p.run_id = c.run_id AND p.scenario = c.scenario AND p.region = c.region
+ AND p.year = c.year - 1"""
+)
+
+REGIONAL_JOB_SHARES_SQL = (
+    _ANNUAL
+    + _REGIONAL_JOBS
+    + """
+SELECT run_id, scenario, year, region, jobs, national,
+       CASE WHEN national <> 0 THEN jobs / national END AS share, CAST(rk AS INTEGER) AS rank
+FROM (SELECT *, sum(jobs) OVER (PARTITION BY run_id, scenario, year) AS national,
+             rank() OVER (PARTITION BY run_id, scenario, year ORDER BY jobs DESC) AS rk
+      FROM rj) t"""
+)
+
+CONSTRUCTION_JOBS_PER_MW_SQL = (
+    _ANNUAL
+    + """
+SELECT p.run_id, 'high' AS scenario, p.tech, p.mw_built, coalesce(a.job_years, 0) AS job_years,
+       CASE WHEN p.mw_built <> 0 THEN coalesce(a.job_years, 0) / p.mw_built END AS jobs_per_mw
+FROM (SELECT run_id, tech, sum(capacity_new) AS mw_built FROM prep GROUP BY run_id, tech) p
+LEFT JOIN (SELECT run_id, tech, sum(value) AS job_years FROM annual
+           WHERE scenario = 'high' AND phase = 'construction' AND metric = 'jobs'
+           GROUP BY run_id, tech) a ON a.run_id = p.run_id AND a.tech = p.tech"""
+)
+
+PEAK_CONSTRUCTION_SQL = (
+    _ANNUAL
+    + """
+SELECT run_id, scenario, tech, region,
+       CAST(arg_max(year, struct_pack(v := value, y := -year)) AS INTEGER) AS peak_year,
+       max(value) AS peak_jobs, sum(value) AS total_jobs, count(*) AS years
+FROM annual WHERE phase = 'construction' AND metric = 'jobs' AND effect = 'direct'
+GROUP BY run_id, scenario, tech, region"""
+)
+
+GENERATION_MIX_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, tech, region, CAST(year AS INTEGER) AS year, generation, region_total,
+       CASE WHEN region_total <> 0 THEN generation / region_total END AS share
+FROM (SELECT *, sum(generation) OVER (PARTITION BY run_id, region, year) AS region_total FROM prep) t
+WHERE generation IS NOT NULL"""
+)
+
+ZONE_LEADERS_SQL = (
+    with_stages(CURRENT, MAPPED, SCOPED, REJECTED)
+    + """,
+zm AS (
+  SELECT run_id, tech, region, year_num AS year, zone_id, sum(value) AS zone_mw
+  FROM scoped WHERE cat = 'capacity_cumulative' AND run_id NOT IN (SELECT run_id FROM rejected)
+  GROUP BY run_id, tech, region, year_num, zone_id
+  HAVING count(value) > 0)
+SELECT run_id, tech, region, CAST(year AS INTEGER) AS year,
+       arg_min(zone_id, struct_pack(m := -zone_mw, z := zone_id)) AS leader_zone,
+       max(zone_mw) AS leader_mw, sum(zone_mw) AS region_mw, count(*) AS zones,
+       CASE WHEN sum(zone_mw) <> 0 THEN max(zone_mw) / sum(zone_mw) END AS leader_share
+FROM zm GROUP BY run_id, tech, region, year"""
+)
+
+EARNINGS_PER_JOB_SQL = (
+    _ANNUAL
+    + """
+SELECT run_id, scenario, tech, region, phase, effect,
+       coalesce(sum(value) FILTER (WHERE metric = 'jobs'), 0) AS job_years,
+       coalesce(sum(value) FILTER (WHERE metric = 'earnings'), 0) AS earnings,
+       CASE WHEN coalesce(sum(value) FILTER (WHERE metric = 'jobs'), 0) <> 0
+            THEN coalesce(sum(value) FILTER (WHERE metric = 'earnings'), 0)
+                 / sum(value) FILTER (WHERE metric = 'jobs') END AS per_job
+FROM annual GROUP BY run_id, scenario, tech, region, phase, effect"""
+)
+
 
 def reference_statements() -> dict[str, str]:
     return {
@@ -136,4 +266,16 @@ def reference_statements() -> dict[str, str]:
         "scale_impacts": SCALED_IMPACTS_SQL,
         "solve_year_impacts": SOLVE_YEAR_IMPACTS_SQL,
         "annual_impacts": ANNUAL_IMPACTS_SQL,
+        "rollup_impacts": REGIONAL_AND_NATIONAL_TOTALS_SQL,
+        "run_impact_totals": RUN_TOTALS_SQL,
+        "top_regions_by_jobs": TOP_JOB_REGIONS_SQL,
+        "capacity_by_year": NATIONAL_CAPACITY_SQL,
+        "cumulative_jobs": CUMULATIVE_JOBS_SQL,
+        "jobs_change": JOBS_CHANGE_SQL,
+        "regional_job_shares": REGIONAL_JOB_SHARES_SQL,
+        "construction_jobs_per_mw": CONSTRUCTION_JOBS_PER_MW_SQL,
+        "peak_construction_year": PEAK_CONSTRUCTION_SQL,
+        "generation_mix": GENERATION_MIX_SQL,
+        "zone_capacity_leaders": ZONE_LEADERS_SQL,
+        "earnings_per_job": EARNINGS_PER_JOB_SQL,
     }
