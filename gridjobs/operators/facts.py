@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import digits_to_int, nan_to_null
 from ..options import COST_CATEGORIES, DEFLATOR
 from ..schemas import RAW_KEY
+from ..sources.tables import small
 
 
 def latest_delivery(value="value", loaded_at="loaded_at"):
@@ -67,10 +68,10 @@ def fact_quality_profile(
     """Per run: volume, repeats, corrections, missing values, out-of-scope rows.
 
     Two aggregations: one per distinct raw row (to count repeats and
-    corrections), then one per run. Lookups are broadcast.
+    corrections), then one per run. Lookups join the configuration tables.
     """
-    techs = F.broadcast(tech_map.select(F.col("source_tech").alias("_src"), F.lit(True).alias("_tech_ok")))
-    zones = F.broadcast(zone_regions.select("zone_id", F.lit(True).alias("_zone_ok")))
+    techs = small(tech_map.select(F.col("source_tech").alias("_src"), F.lit(True).alias("_tech_ok")))
+    zones = small(zone_regions.select("zone_id", F.lit(True).alias("_zone_ok")))
     # NaN compares equal to NaN in Spark grouping, so a NaN key groups like any value.
     per_row = (
         raw.groupBy(*RAW_KEY, "value", "loaded_at")

@@ -2,12 +2,15 @@
 (run_id, scenario, tech, region, year).
 
 The standalone operators mirror each step. ``prepare_batch`` fuses them into
-one plan with a single shuffle of the facts: technology and region are looked
-up through broadcast joins first (they depend only on the raw key), the facts
-are hash-partitioned on (run_id, tech, region), and both the choice of the
-current delivery and the regional sums then run inside those partitions.
-Later steps that group by the same columns (annualisation) reuse that
-partitioning.
+one plan: technology and region are looked up through joins against the
+configuration first (they depend only on the raw key, so scoping before the
+choice of the current delivery keeps the same facts), the current delivery is
+chosen per raw key, and the regional sums aggregate those.
+
+The raw key is the finest grain of the facts, so the shuffle that picks the
+current delivery spreads a hot zone or a very large run over many tasks;
+repeats are combined map-side before it. The sums are partially aggregated
+before their own, much smaller, shuffle.
 """
 
 from __future__ import annotations
@@ -157,8 +160,7 @@ def scoped_current_facts(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions)
     """Current facts of modelled technologies in in-scope regions and years.
 
     The scope depends only on the raw key, so filtering before choosing the
-    current delivery gives the same rows as filtering after it. The result
-    is partitioned by (run_id, tech, region).
+    current delivery gives the same rows as filtering after it.
     """
     techs = small(cfg.modelled_tech_map.select(F.col("source_tech").alias("_src"), "tech"))
     zones = small(cfg.zone_regions.select("zone_id", "region"))
@@ -170,7 +172,6 @@ def scoped_current_facts(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions)
         .withColumn("year_num", digits_to_int("year"))
         .filter(~isin_or_false(region, opts.excluded_regions) & (F.col("year_num") >= opts.first_year))
     )
-    scoped = scoped.repartition("run_id", "tech", "region")
     return current_facts(scoped, extra_keys=("tech", "region", "year_num"))
 
 
@@ -186,8 +187,8 @@ def regional_sums_long(scoped_current: DataFrame) -> DataFrame:
 def prepare_batch(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = ImpactOptions()) -> PreparedBatch:
     """Facts of a batch of runs to prepared inputs, refusing rejected runs.
 
-    One shuffle of the facts (on run_id, tech, region). Run-level checks run on
-    the small summed rows, except the unmapped-zone check, which needs facts
+    The facts are shuffled once on their raw key; the sums are shuffled after a
+    map-side partial aggregation. Run-level checks run on the small summed rows, except the unmapped-zone check, which needs facts
     outside the scope and is a map-side-combined distinct over run ids.
     """
     scoped = scoped_current_facts(raw, cfg, opts)

@@ -11,6 +11,7 @@ from ..operators import reports as rp
 from ..operators.facts import current_facts
 from ..operators.prepare import scoped_current_facts
 from ..options import REGION_MODES, ImpactOptions
+from ..sources.tables import small
 from .core import ImpactBatch
 
 
@@ -102,7 +103,7 @@ def approx_unit_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_category_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     b = _b(spark, folder)
-    techs = F.broadcast(b.cfg.tech_map.select(F.col("source_tech").alias("_src"), "tech"))
+    techs = small(b.cfg.tech_map.select(F.col("source_tech").alias("_src"), "tech"))
     cur = current_facts(b.raw).filter(F.col("value").isNotNull())
     rows = cur.withColumn("_src", F.lower("source_tech")).join(techs, "_src").withColumn(
         "category", F.lower("category"))

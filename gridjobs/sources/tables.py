@@ -1,18 +1,32 @@
 """Scans of the model results and the configuration tables.
 
 Every table is one Parquet dataset named ``<table>.parquet`` under a folder.
-Configuration tables are fixed in size (they describe technologies, zones
-and regions, not runs), so joins against them are broadcast. Tables whose
-rows may be delivered as copies are de-duplicated on load.
+Configuration tables describe technologies, zones and regions, not runs, so
+they stay small as the facts grow. Their row counts are checked once when
+they are loaded (one small job); while every one is within
+``CONFIG_BROADCAST_ROWS`` the joins of facts against them are broadcast,
+otherwise the hint is dropped and Spark plans an ordinary shuffled join
+(adaptive execution may still broadcast a side it measures to be small).
+Tables whose rows may be delivered as copies are de-duplicated on load.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+# Largest configuration table, in rows, that joins broadcast to every task.
+CONFIG_BROADCAST_ROWS = 1_000_000
+
+# Session setting that records whether the loaded configuration passed the check.
+BROADCAST_CONF = "gridjobs.config.broadcast"
+
 # Configuration tables whose rows may arrive as exact copies.
 _COPIED_TABLES = (
     "model_constants",
@@ -63,11 +77,41 @@ class ConfigTables:
         return self.tech_map.join(self.tech_specs.select("tech"), "tech", "left_semi")
 
 
-def load_config(spark: SparkSession, folder: str) -> ConfigTables:
+# Row counts already taken, per configuration folder. Configuration does
+# not change while a process runs jobs over it.
+_COUNTED: dict[tuple[str, tuple[str, ...]], dict[str, int]] = {}
+
+
+def config_row_counts(spark: SparkSession, folder: str, names) -> dict[str, int]:
+    """Row counts of the stored configuration tables (copies included, so an
+    upper bound of the loaded size), in one job per folder and process."""
+    names = tuple(names)
+    memo = _COUNTED.get((folder, names))
+    if memo is not None:
+        return memo
+    parts = [spark.read.parquet(table_path(folder, n)).select(F.lit(n).alias("name")) for n in names]
+    counted = reduce(DataFrame.unionByName, parts).groupBy("name").count().collect()
+    found = {r["name"]: r["count"] for r in counted}
+    counts = {name: int(found.get(name, 0)) for name in names}
+    _COUNTED[(folder, names)] = counts
+    return counts
+
+
+def load_config(spark: SparkSession, folder: str, check_sizes: bool = True) -> ConfigTables:
+    """Loads the configuration and decides whether joins against it broadcast."""
     names = ConfigTables.__dataclass_fields__.keys()
-    return ConfigTables(**{n: read_table(spark, folder, n) for n in names})
+    tables = {n: read_table(spark, folder, n) for n in names}
+    if check_sizes:
+        counts = config_row_counts(spark, folder, names)
+        too_big = {n: c for n, c in counts.items() if c > CONFIG_BROADCAST_ROWS}
+        if too_big:
+            log.warning("configuration tables over %d rows, joins will shuffle: %s", CONFIG_BROADCAST_ROWS, too_big)
+        spark.conf.set(BROADCAST_CONF, "false" if too_big else "true")
+    return ConfigTables(**tables)
 
 
 def small(df: DataFrame) -> DataFrame:
-    """Marks a configuration-sized DataFrame for broadcast."""
-    return F.broadcast(df)
+    """A configuration-derived DataFrame, marked for broadcast when the loaded
+    configuration passed the size check."""
+    allowed = df.sparkSession.conf.get(BROADCAST_CONF, "false") == "true"
+    return F.broadcast(df) if allowed else df

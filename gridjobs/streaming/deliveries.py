@@ -126,8 +126,13 @@ def read_partials(spark: SparkSession, root: str, before: int | None = None) ->
 
 
 def late_partials(batch: DataFrame, published: DataFrame) -> DataFrame:
-    """Late rows of a batch per (run, raw key): count and latest delivery."""
-    late = batch.join(F.broadcast(published), "run_id").filter(F.col("loaded_at") > F.col("published_at"))
+    """Late rows of a batch per (run, raw key): count and latest delivery.
+
+    The published runs grow with the catalog, so the join carries no
+    broadcast hint; adaptive execution broadcasts them when it measures them
+    small and splits a skewed run's partition otherwise.
+    """
+    late = batch.join(published, "run_id").filter(F.col("loaded_at") > F.col("published_at"))
     return late.groupBy(*RAW_KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
 
