@@ -57,6 +57,61 @@ def read_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scan_csv(spark: SparkSession, paths, schema) -> DataFrame:
+    """Headed CSV files with a declared schema.
+
+    Quoted fields may hold commas and doubled quotes; a row that does not fit
+    the schema fails the scan instead of turning into nulls.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(paths)
+    )
+
+
+def scan_facts(spark: SparkSession, paths, fmt: str = "parquet", rename: dict[str, str] | None = None) -> DataFrame:
+    """Raw facts of many runs in one scan, from Parquet or headed CSV.
+
+    rename maps the source's column names to the canonical ones, for model
+    versions that label them differently.
+    """
+    from ..schemas import RAW_FACTS
+
+    if fmt == "csv":
+        if rename:
+            source = [rename_back(rename).get(f.name, f.name) for f in RAW_FACTS.fields]
+            from pyspark.sql.types import StructField, StructType
+
+            schema = StructType([StructField(n, f.dataType, True) for n, f in zip(source, RAW_FACTS.fields)])
+        else:
+            schema = RAW_FACTS
+        df = scan_csv(spark, paths, schema)
+    elif fmt == "parquet":
+        df = spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))
+    else:
+        raise ValueError(f"unknown fact format {fmt!r}; use 'parquet' or 'csv'")
+    if rename:
+        df = rename_columns(df, rename)
+    return df.select(*[f.name for f in RAW_FACTS.fields])
+
+
+def rename_back(mapping: dict[str, str]) -> dict[str, str]:
+    return {v: k for k, v in mapping.items()}
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Gives source columns their canonical names; unknown names are an error."""
+    missing = [c for c in mapping if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns to rename are missing: {missing}")
+    return df.withColumnsRenamed(mapping)
+
+
 @dataclass(frozen=True)
 class ConfigTables:
     """The configuration of the impact model as DataFrames."""
