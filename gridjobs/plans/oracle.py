@@ -248,8 +248,118 @@ SELECT run_id, scenario, tech, region, phase, effect,
 FROM annual GROUP BY run_id, scenario, tech, region, phase, effect"""
 )
 
+SCENARIO_SPREAD_SQL = (
+    through_annual(("low", "high"))
+    + """
+SELECT run_id, tech, region, phase, metric, effect, year,
+       coalesce(sum(value) FILTER (WHERE scenario = 'low'), 0) AS low,
+       coalesce(sum(value) FILTER (WHERE scenario = 'high'), 0) AS high,
+       coalesce(sum(value) FILTER (WHERE scenario = 'high'), 0)
+         - coalesce(sum(value) FILTER (WHERE scenario = 'low'), 0) AS diff
+FROM annual GROUP BY run_id, tech, region, phase, metric, effect, year"""
+)
+
+EFFECTIVE_MULTIPLIERS_SQL = (
+    _EVALUATED
+    + """
+SELECT run_id, scenario, tech, phase, metric, direct, indirect, induced,
+       direct + indirect + induced AS total,
+       CASE WHEN direct <> 0 THEN (direct + indirect + induced) / direct END AS ratio
+FROM (SELECT run_id, scenario, tech, phase, metric,
+             coalesce(sum(value) FILTER (WHERE effect = 'direct'), 0) AS direct,
+             coalesce(sum(value) FILTER (WHERE effect = 'indirect'), 0) AS indirect,
+             coalesce(sum(value) FILTER (WHERE effect = 'induced'), 0) AS induced
+      FROM evaluated GROUP BY run_id, scenario, tech, phase, metric) t"""
+)
+
+_REBASED_SUMS = """,
+rebased AS (
+  SELECT run_id, tech, region, CAST(year AS INTEGER) AS year, category,
+         CASE WHEN category IN ('cost_capital', 'cost_om', 'cost_fuel', 'cost_var_om')
+              THEN value / 0.796636801524834 ELSE value END AS value
+  FROM sums)"""
+
+CATEGORY_COLUMNS_SQL = (
+    with_stages(CURRENT, MAPPED, SCOPED, REJECTED, SUMS)
+    + _REBASED_SUMS
+    + """
+SELECT run_id, tech, region, year,
+       sum(value) FILTER (WHERE category = 'capacity_new') AS capacity_new,
+       sum(value) FILTER (WHERE category = 'cost_capital') AS cost_capital,
+       sum(value) FILTER (WHERE category = 'capacity_cumulative') AS capacity_cumulative,
+       sum(value) FILTER (WHERE category = 'cost_om') AS cost_om,
+       sum(value) FILTER (WHERE category = 'generation') AS generation,
+       sum(value) FILTER (WHERE category = 'fuel_use') AS fuel_use,
+       sum(value) FILTER (WHERE category = 'cost_fuel') AS cost_fuel,
+       sum(value) FILTER (WHERE category = 'cost_var_om') AS cost_var_om
+FROM rebased GROUP BY run_id, tech, region, year"""
+)
+
+NONEMPTY_VALUES_SQL = (
+    with_stages(CURRENT, MAPPED, SCOPED, REJECTED, SUMS)
+    + _REBASED_SUMS
+    + "\nSELECT * FROM rebased WHERE value IS NOT NULL AND value <> 0"
+)
+
+CATEGORY_ROWS_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, 'high' AS scenario, tech, region, CAST(year AS INTEGER) AS year, category, value
+FROM prep UNPIVOT INCLUDE NULLS (value FOR category IN
+  (capacity_new, cost_capital, capacity_cumulative, cost_om, generation, fuel_use, cost_fuel, cost_var_om))"""
+)
+
+ACTIVE_PHASES_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, 'high' AS scenario, tech, region, CAST(year AS INTEGER) AS year, 'construction' AS phase,
+       capacity_new AS capacity
+FROM prep WHERE capacity_new IS NOT NULL
+UNION ALL
+SELECT run_id, 'high', tech, region, CAST(year AS INTEGER), 'operation', capacity_cumulative
+FROM prep WHERE capacity_cumulative IS NOT NULL"""
+)
+
+PROJECT_COUNTS_SQL = (
+    through_prepared()
+    + """
+SELECT p.run_id, p.tech, p.region, CAST(p.year AS INTEGER) AS year, 'construction' AS phase,
+       p.capacity_new / s.project_size AS projects
+FROM prep p JOIN tech_specs s USING (tech) WHERE p.capacity_new IS NOT NULL
+UNION ALL
+SELECT p.run_id, p.tech, p.region, CAST(p.year AS INTEGER), 'operation', p.capacity_cumulative / s.project_size
+FROM prep p JOIN tech_specs s USING (tech) WHERE p.capacity_cumulative IS NOT NULL"""
+)
+
+OUTPUT_CATALOG_SQL = """
+SELECT DISTINCT o.tech, o.output, o.phase, o.metric, o.effect, o.scale, s.model_name, s.project_size
+FROM tech_outputs o JOIN tech_specs s USING (tech)"""
+
+TYPED_CONSTANTS_SQL = """
+SELECT DISTINCT tech, param, om_item, value AS text_value,
+       CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)%')
+                 THEN TRY_CAST(rtrim(trim(value), '%') AS DOUBLE) / 100
+            WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                 THEN TRY_CAST(trim(value) AS DOUBLE) END AS num_value
+FROM model_constants"""
+
+SHARE_VALUES_SQL = with_stages(SHARES) + "\nSELECT tech, param, scenario, text_value, share FROM sh"
+
+OM_ADJUSTMENT_SQL = with_stages(OM_ADJUST) + "\nSELECT tech, om_adjust FROM om_adj"
+
+UNIT_CAPITAL_COST_SQL = (
+    through_metrics()
+    + "\nSELECT run_id, tech, region, CAST(year AS INTEGER) AS year, cap_cost FROM um WHERE capacity_new IS NOT NULL"
+)
+
+UNIT_FIXED_OM_SQL = (
+    through_metrics()
+    + "\nSELECT run_id, tech, region, CAST(year AS INTEGER) AS year, om_cost FROM um"
+    + " WHERE capacity_cumulative IS NOT NULL"
+)
+
 
-def reference_statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     return {
         "ingest_run_facts": CURRENT_FACTS_SQL,
         "parse_year": PARSED_YEARS_SQL,
@@ -278,4 +388,17 @@ def reference_statements() -> dict[str, str]:
         "generation_mix": GENERATION_MIX_SQL,
         "zone_capacity_leaders": ZONE_LEADERS_SQL,
         "earnings_per_job": EARNINGS_PER_JOB_SQL,
+        "scenario_spread": SCENARIO_SPREAD_SQL,
+        "effective_multipliers": EFFECTIVE_MULTIPLIERS_SQL,
+        "pivot_categories": CATEGORY_COLUMNS_SQL,
+        "drop_empty_values": NONEMPTY_VALUES_SQL,
+        "unpivot_categories": CATEGORY_ROWS_SQL,
+        "active_phases": ACTIVE_PHASES_SQL,
+        "project_equivalents": PROJECT_COUNTS_SQL,
+        "output_catalog": OUTPUT_CATALOG_SQL,
+        "typed_parameters": TYPED_CONSTANTS_SQL,
+        "local_share_values": SHARE_VALUES_SQL,
+        "om_adjustment": OM_ADJUSTMENT_SQL,
+        "unit_capital_cost": UNIT_CAPITAL_COST_SQL,
+        "unit_fixed_om": UNIT_FIXED_OM_SQL,
     }
