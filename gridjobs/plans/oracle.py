@@ -358,6 +358,79 @@ UNIT_FIXED_OM_SQL = (
     + " WHERE capacity_cumulative IS NOT NULL"
 )
 
+_RESOLVED = """
+WITH req AS (
+  SELECT CASE WHEN ends_with(request_path, '/') THEN request_path[:-2] ELSE request_path END AS path,
+         requested_at
+  FROM run_requests),
+hits AS (
+  SELECT c.run_id, c.run_path, r.requested_at FROM req r JOIN run_catalog c ON c.run_path = r.path
+  UNION ALL
+  SELECT c.run_id, c.run_path, r.requested_at FROM req r JOIN run_catalog c ON c.batch_path = r.path
+  WHERE NOT EXISTS (SELECT 1 FROM run_catalog x WHERE x.run_path = r.path)),
+resolved AS (
+  SELECT run_id, run_path, min(requested_at) AS first_requested_at FROM hits GROUP BY run_id, run_path)"""
+
+RESOLVED_RUNS_SQL = _RESOLVED + "\nSELECT * FROM resolved"
+
+PUBLISHED_REQUESTED_SQL = (
+    _RESOLVED
+    + """
+SELECT c.run_id, c.run_path, c.published_at
+FROM resolved r JOIN run_catalog c USING (run_id) WHERE c.published_at IS NOT NULL"""
+)
+
+PENDING_RUNS_SQL = (
+    _RESOLVED
+    + """
+SELECT f.run_id, count(*) AS fact_rows, max(f.loaded_at) AS last_loaded_at
+FROM resolved r JOIN run_catalog c USING (run_id) JOIN run_facts f ON f.run_id = r.run_id
+WHERE c.published_at IS NULL
+GROUP BY f.run_id"""
+)
+
+LATE_DELIVERIES_SQL = """
+SELECT f.run_id, c.published_at, count(*) AS late_rows,
+       count(DISTINCT (f.source_tech, f.zone_id, f.year, f.category)) AS late_keys,
+       max(f.loaded_at) AS last_loaded_at
+FROM run_facts f JOIN run_catalog c USING (run_id)
+WHERE c.published_at IS NOT NULL AND f.loaded_at > c.published_at
+GROUP BY f.run_id, c.published_at"""
+
+FACT_QUALITY_SQL = """
+WITH per_key AS (
+  SELECT run_id, source_tech, zone_id, year, category, count(DISTINCT (value, loaded_at)) AS distinct_rows
+  FROM run_facts GROUP BY ALL),
+per_run_keys AS (
+  SELECT run_id, sum(distinct_rows) AS distinct_rows, count(*) FILTER (WHERE distinct_rows > 1) AS corrected_keys
+  FROM per_key GROUP BY run_id)
+SELECT f.run_id, count(*) AS rows, count(*) - any_value(k.distinct_rows) AS exact_repeats,
+       any_value(k.corrected_keys) AS corrected_keys,
+       count(*) FILTER (WHERE f.value IS NULL OR isnan(f.value)) AS missing_values,
+       count(*) FILTER (WHERE lower(f.source_tech) NOT IN (SELECT source_tech FROM tech_map)) AS unmapped_tech_rows,
+       count(*) FILTER (WHERE f.zone_id NOT IN (SELECT zone_id FROM zone_regions)) AS unmapped_zone_rows,
+       count(*) FILTER (WHERE regexp_full_match(f.year, '[0-9]+') AND TRY_CAST(f.year AS INTEGER) < 2016)
+         AS early_rows,
+       count(*) FILTER (WHERE f.source_tech <> lower(f.source_tech) OR f.category <> lower(f.category))
+         AS mixed_case_rows
+FROM run_facts f JOIN per_run_keys k USING (run_id)
+GROUP BY f.run_id"""
+
+RUN_OVERVIEW_SQL = (
+    through_prepared()
+    + """
+SELECT c.run_id, c.published_at IS NOT NULL AS published,
+       coalesce((SELECT count(*) FROM run_facts f WHERE f.run_id = c.run_id), 0) AS raw_rows,
+       coalesce((SELECT count(*) FROM cur WHERE cur.run_id = c.run_id), 0) AS current_rows,
+       (SELECT CAST(min(year) AS INTEGER) FROM prep WHERE prep.run_id = c.run_id) AS first_year,
+       (SELECT CAST(max(year) AS INTEGER) FROM prep WHERE prep.run_id = c.run_id) AS last_year,
+       coalesce((SELECT list_sort(list(DISTINCT tech)) FROM prep WHERE prep.run_id = c.run_id), [])
+         AS techs,
+       coalesce((SELECT list_sort(list(DISTINCT reason)) FROM rejected WHERE rejected.run_id = c.run_id), [])
+         AS rejected
+FROM run_catalog c"""
+)
+
 
 def sql_statements() -> dict[str, str]:
     return {
@@ -401,4 +474,10 @@ def sql_statements() -> dict[str, str]:
         "om_adjustment": OM_ADJUSTMENT_SQL,
         "unit_capital_cost": UNIT_CAPITAL_COST_SQL,
         "unit_fixed_om": UNIT_FIXED_OM_SQL,
+        "resolve_requested_runs": RESOLVED_RUNS_SQL,
+        "already_published_runs": PUBLISHED_REQUESTED_SQL,
+        "pending_runs": PENDING_RUNS_SQL,
+        "late_deliveries": LATE_DELIVERIES_SQL,
+        "fact_quality_profile": FACT_QUALITY_SQL,
+        "run_overview": RUN_OVERVIEW_SQL,
     }
