@@ -431,6 +431,140 @@ SELECT c.run_id, c.published_at IS NOT NULL AS published,
 FROM run_catalog c"""
 )
 
+_BOUNDS = """,
+bounds AS (SELECT run_id, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year
+           FROM prep GROUP BY run_id),
+series AS (SELECT DISTINCT run_id, tech, region FROM prep),
+dense AS (
+  SELECT s.run_id, s.tech, s.region, CAST(y.year AS INTEGER) AS year, (y.year - b.first_year) % 2 = 0 AS is_solve
+  FROM series s JOIN bounds b USING (run_id),
+       LATERAL (SELECT unnest(range(b.first_year, b.last_year + 1)) AS year) y),
+solve AS (
+  SELECT d.run_id, d.tech, d.region, d.year, coalesce(p.capacity_new, 0) AS v_new,
+         coalesce(p.capacity_cumulative, 0) AS v_cum
+  FROM dense d LEFT JOIN prep p ON p.run_id = d.run_id AND p.tech = d.tech AND p.region = d.region
+   AND p.year = d.year
+  WHERE d.is_solve)"""
+
+YEAR_GRID_SQL = (
+    through_prepared()
+    + _BOUNDS
+    + """
+SELECT b.run_id, CAST(y.year AS INTEGER) AS year, (y.year - b.first_year) % 2 = 0 AS is_solve
+FROM bounds b, LATERAL (SELECT unnest(range(b.first_year, b.last_year + 1)) AS year) y"""
+)
+
+ZERO_FILLED_SQL = through_prepared() + _BOUNDS + "\nSELECT run_id, tech, region, year, v_cum AS value FROM solve"
+
+CONSTRUCTION_SPREAD_SQL = (
+    through_prepared()
+    + _BOUNDS
+    + """
+SELECT d.run_id, d.tech, d.region, d.year,
+       CASE WHEN d.is_solve THEN s0.v_new / 2 ELSE s1.v_new / 2 END AS value
+FROM dense d
+LEFT JOIN solve s0 ON s0.run_id = d.run_id AND s0.tech = d.tech AND s0.region = d.region AND s0.year = d.year
+LEFT JOIN solve s1 ON s1.run_id = d.run_id AND s1.tech = d.tech AND s1.region = d.region AND s1.year = d.year + 1"""
+)
+
+OPERATION_INTERPOLATED_SQL = (
+    through_prepared()
+    + _BOUNDS
+    + """
+SELECT d.run_id, d.tech, d.region, d.year,
+       CASE WHEN d.is_solve THEN s0.v_cum ELSE (sp.v_cum + sn.v_cum) / 2 END AS value
+FROM dense d
+LEFT JOIN solve s0 ON s0.run_id = d.run_id AND s0.tech = d.tech AND s0.region = d.region AND s0.year = d.year
+LEFT JOIN solve sp ON sp.run_id = d.run_id AND sp.tech = d.tech AND sp.region = d.region AND sp.year = d.year - 1
+LEFT JOIN solve sn ON sn.run_id = d.run_id AND sn.tech = d.tech AND sn.region = d.region AND sn.year = d.year + 1"""
+)
+
+ANNUALISED_SERIES_SQL = (
+    through_prepared()
+    + _BOUNDS
+    + """,
+vals AS (
+  SELECT run_id, tech, region, 'construction' AS phase, year, capacity_new AS v FROM prep
+  WHERE capacity_new IS NOT NULL
+  UNION ALL
+  SELECT run_id, tech, region, 'operation', year, capacity_cumulative FROM prep
+  WHERE capacity_cumulative IS NOT NULL),
+spread AS (
+  SELECT v.run_id, v.tech, v.region, v.phase, v.year + d.dy AS year, sum(v.v * d.w) AS value
+  FROM vals v JOIN (VALUES ('construction', -1, 0.5::DOUBLE), ('construction', 0, 0.5::DOUBLE),
+                           ('operation', -1, 0.5::DOUBLE), ('operation', 0, 1.0::DOUBLE),
+                           ('operation', 1, 0.5::DOUBLE)) d(phase, dy, w) ON d.phase = v.phase
+  GROUP BY ALL)
+SELECT s.run_id, s.tech, s.region, s.phase, CAST(s.year AS INTEGER) AS year, s.value
+FROM spread s JOIN bounds b USING (run_id)
+WHERE s.year BETWEEN b.first_year AND b.last_year AND s.value <> 0"""
+)
+
+REGIONS_IN_USE_SQL = (
+    through_prepared()
+    + """,
+pairs AS (SELECT tech, region, count(DISTINCT run_id) AS runs FROM prep GROUP BY tech, region),
+needed AS (SELECT DISTINCT tech, wage_param FROM cost_structure WHERE wage_param IS NOT NULL)
+SELECT p.tech, p.region, p.runs,
+       NOT EXISTS (SELECT 1 FROM needed n WHERE n.tech = p.tech AND NOT EXISTS (
+         SELECT 1 FROM regional_values v WHERE v.tech = p.tech AND v.region = p.region
+         AND v.param = n.wage_param)) AS has_wages
+FROM pairs p"""
+)
+
+TECH_SPECS_ATTACHED_SQL = (
+    through_prepared()
+    + """
+SELECT p.run_id, 'high' AS scenario, p.tech, p.region, CAST(p.year AS INTEGER) AS year, s.project_size,
+       s.model_name, s.construction_vars, s.operation_vars
+FROM prep p JOIN tech_specs s USING (tech)"""
+)
+
+CLASSIFIED_OUTPUTS_SQL = (
+    _EVALUATED
+    + """
+SELECT run_id, scenario, tech, region, CAST(year AS INTEGER) AS year, phase, output, metric, effect, raw_value
+FROM evaluated"""
+)
+
+_BOUND = """,
+bound AS (
+  SELECT run_id, tech, region, CAST(year AS INTEGER) AS year, 'construction' AS phase, v AS param,
+         CASE v WHEN 'cap_cost' THEN cap_cost WHEN 'om_cost' THEN om_cost WHEN 'var_om_cost' THEN var_om_cost
+                WHEN 'fuel_cost' THEN fuel_cost WHEN 'heat_rate' THEN heat_rate
+                WHEN 'capacity_factor' THEN capacity_factor END AS value
+  FROM (SELECT *, unnest(construction_vars) AS v FROM um WHERE projects_built IS NOT NULL) c
+  UNION ALL
+  SELECT run_id, tech, region, CAST(year AS INTEGER), 'operation', v,
+         CASE v WHEN 'cap_cost' THEN cap_cost WHEN 'om_cost' THEN om_cost WHEN 'var_om_cost' THEN var_om_cost
+                WHEN 'fuel_cost' THEN fuel_cost WHEN 'heat_rate' THEN heat_rate
+                WHEN 'capacity_factor' THEN capacity_factor END
+  FROM (SELECT *, unnest(operation_vars) AS v FROM um WHERE projects_operating IS NOT NULL) o)"""
+
+BOUND_VARIABLES_SQL = through_metrics() + _BOUND + "\nSELECT * FROM bound"
+
+INVALID_MODEL_ROWS_SQL = (
+    through_metrics()
+    + _BOUND
+    + """
+SELECT run_id, tech, region, year, phase, list_sort(list(param)) AS nulls
+FROM bound WHERE value IS NULL GROUP BY run_id, tech, region, year, phase"""
+)
+
+
+def _operating_metric(name: str) -> str:
+    return (
+        through_metrics()
+        + f"\nSELECT run_id, tech, region, CAST(year AS INTEGER) AS year, {name} FROM um"
+        + " WHERE capacity_cumulative IS NOT NULL"
+    )
+
+
+UNIT_VARIABLE_OM_SQL = _operating_metric("var_om_cost")
+UNIT_FUEL_COST_SQL = _operating_metric("fuel_cost")
+HEAT_RATE_SQL = _operating_metric("heat_rate")
+CAPACITY_FACTOR_SQL = _operating_metric("capacity_factor")
+
 
 def sql_statements() -> dict[str, str]:
     return {
@@ -480,4 +614,18 @@ def sql_statements() -> dict[str, str]:
         "late_deliveries": LATE_DELIVERIES_SQL,
         "fact_quality_profile": FACT_QUALITY_SQL,
         "run_overview": RUN_OVERVIEW_SQL,
+        "year_grid": YEAR_GRID_SQL,
+        "zero_fill": ZERO_FILLED_SQL,
+        "spread_construction": CONSTRUCTION_SPREAD_SQL,
+        "interpolate_operation": OPERATION_INTERPOLATED_SQL,
+        "annualise_series": ANNUALISED_SERIES_SQL,
+        "regions_in_use": REGIONS_IN_USE_SQL,
+        "attach_tech_specs": TECH_SPECS_ATTACHED_SQL,
+        "classify_outputs": CLASSIFIED_OUTPUTS_SQL,
+        "bind_variables": BOUND_VARIABLES_SQL,
+        "invalid_model_rows": INVALID_MODEL_ROWS_SQL,
+        "unit_variable_om": UNIT_VARIABLE_OM_SQL,
+        "unit_fuel_cost": UNIT_FUEL_COST_SQL,
+        "heat_rate": HEAT_RATE_SQL,
+        "capacity_factor": CAPACITY_FACTOR_SQL,
     }
