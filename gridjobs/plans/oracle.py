@@ -565,6 +565,134 @@ UNIT_FUEL_COST_SQL = _operating_metric("fuel_cost")
 HEAT_RATE_SQL = _operating_metric("heat_rate")
 CAPACITY_FACTOR_SQL = _operating_metric("capacity_factor")
 
+REBASED_FACTS_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT run_id, source_tech, zone_id, year, category,
+       CASE WHEN lower(category) IN ('cost_capital', 'cost_om', 'cost_fuel', 'cost_var_om')
+            THEN value / 0.796636801524834 ELSE value END AS value
+FROM cur"""
+)
+
+IN_SCOPE_REGION_FACTS_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT c.run_id, c.source_tech, c.zone_id, c.year, c.category, c.value, z.region
+FROM cur c JOIN zone_regions z ON c.zone_id = z.zone_id WHERE z.region <> 'ABROAD'"""
+)
+
+FACTS_FROM_YEAR_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT run_id, source_tech, zone_id, year_num AS year, category, value FROM (
+  SELECT *, CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year_num FROM cur) t
+WHERE year_num >= 2016"""
+)
+
+MODELLED_FACTS_SQL = (
+    with_stages(CURRENT)
+    + """
+SELECT c.run_id, m.tech, c.zone_id, c.year, lower(c.category) AS category, c.value
+FROM cur c JOIN tech_map m ON lower(c.source_tech) = m.source_tech
+WHERE m.tech IN (SELECT tech FROM tech_specs)"""
+)
+
+SCENARIO_COPIES_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, s.scenario, tech, region, CAST(year AS INTEGER) AS year, capacity_new, cost_capital,
+       capacity_cumulative, cost_om, generation, fuel_use, cost_fuel, cost_var_om
+FROM prep, (VALUES ('low'), ('high')) s(scenario)"""
+)
+
+YEAR_COLUMNS_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, tech, region,
+       max(capacity_cumulative) FILTER (WHERE year = 2016) AS y2016,
+       max(capacity_cumulative) FILTER (WHERE year = 2018) AS y2018,
+       max(capacity_cumulative) FILTER (WHERE year = 2020) AS y2020,
+       max(capacity_cumulative) FILTER (WHERE year = 2022) AS y2022,
+       max(capacity_cumulative) FILTER (WHERE year = 2024) AS y2024,
+       max(capacity_cumulative) FILTER (WHERE year = 2026) AS y2026,
+       max(capacity_cumulative) FILTER (WHERE year = 2028) AS y2028,
+       max(capacity_cumulative) FILTER (WHERE year = 2030) AS y2030,
+       max(capacity_cumulative) FILTER (WHERE year = 2032) AS y2032,
+       max(capacity_cumulative) FILTER (WHERE year = 2034) AS y2034,
+       max(capacity_cumulative) FILTER (WHERE year = 2036) AS y2036,
+       max(capacity_cumulative) FILTER (WHERE year = 2038) AS y2038,
+       max(capacity_cumulative) FILTER (WHERE year = 2040) AS y2040,
+       max(capacity_cumulative) FILTER (WHERE year = 2042) AS y2042,
+       max(capacity_cumulative) FILTER (WHERE year = 2044) AS y2044,
+       max(capacity_cumulative) FILTER (WHERE year = 2046) AS y2046,
+       max(capacity_cumulative) FILTER (WHERE year = 2048) AS y2048,
+       max(capacity_cumulative) FILTER (WHERE year = 2050) AS y2050
+FROM prep GROUP BY run_id, tech, region HAVING count(capacity_cumulative) > 0"""
+)
+
+YEAR_ROWS_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, tech, region, CAST(year AS INTEGER) AS year, capacity_cumulative AS value
+FROM prep WHERE capacity_cumulative IS NOT NULL AND year BETWEEN 2016 AND 2050 AND year % 2 = 0"""
+)
+
+REGION_MODE_SQL = (
+    through_prepared()
+    + """
+SELECT run_id, 'high' AS scenario, tech, region, CAST(year AS INTEGER) AS year,
+       'NATIONAL' AS model_region, region AS value_region
+FROM prep"""
+)
+
+REGIONAL_VALUES_ATTACHED_SQL = (
+    through_prepared()
+    + """
+SELECT p.run_id, 'high' AS scenario, p.tech, p.region, CAST(p.year AS INTEGER) AS year, v.param, v.value
+FROM prep p JOIN (SELECT DISTINCT * FROM regional_values) v ON v.tech = p.tech AND v.region = p.region"""
+)
+
+_ALIGNED = """,
+aligned AS (
+  SELECT p.run_id, 'high' AS scenario, p.tech, p.region, CAST(p.year AS INTEGER) AS year,
+       max(e.value) FILTER (WHERE e.output = 'construction_jobs_direct') AS construction_jobs_direct,
+       max(e.value) FILTER (WHERE e.output = 'construction_jobs_indirect') AS construction_jobs_indirect,
+       max(e.value) FILTER (WHERE e.output = 'construction_jobs_induced') AS construction_jobs_induced,
+       max(e.value) FILTER (WHERE e.output = 'construction_earnings_direct') AS construction_earnings_direct,
+       max(e.value) FILTER (WHERE e.output = 'construction_earnings_indirect') AS construction_earnings_indirect,
+       max(e.value) FILTER (WHERE e.output = 'construction_earnings_induced') AS construction_earnings_induced,
+       max(e.value) FILTER (WHERE e.output = 'construction_output_direct') AS construction_output_direct,
+       max(e.value) FILTER (WHERE e.output = 'construction_output_indirect') AS construction_output_indirect,
+       max(e.value) FILTER (WHERE e.output = 'construction_output_induced') AS construction_output_induced,
+       max(e.value) FILTER (WHERE e.output = 'construction_value_add_direct') AS construction_value_add_direct,
+       max(e.value) FILTER (WHERE e.output = 'construction_value_add_indirect') AS construction_value_add_indirect,
+       max(e.value) FILTER (WHERE e.output = 'construction_value_add_induced') AS construction_value_add_induced,
+       max(e.value) FILTER (WHERE e.output = 'operation_jobs_direct') AS operation_jobs_direct,
+       max(e.value) FILTER (WHERE e.output = 'operation_jobs_indirect') AS operation_jobs_indirect,
+       max(e.value) FILTER (WHERE e.output = 'operation_jobs_induced') AS operation_jobs_induced,
+       max(e.value) FILTER (WHERE e.output = 'operation_earnings_direct') AS operation_earnings_direct,
+       max(e.value) FILTER (WHERE e.output = 'operation_earnings_indirect') AS operation_earnings_indirect,
+       max(e.value) FILTER (WHERE e.output = 'operation_earnings_induced') AS operation_earnings_induced,
+       max(e.value) FILTER (WHERE e.output = 'operation_output_direct') AS operation_output_direct,
+       max(e.value) FILTER (WHERE e.output = 'operation_output_indirect') AS operation_output_indirect,
+       max(e.value) FILTER (WHERE e.output = 'operation_output_induced') AS operation_output_induced,
+       max(e.value) FILTER (WHERE e.output = 'operation_value_add_direct') AS operation_value_add_direct,
+       max(e.value) FILTER (WHERE e.output = 'operation_value_add_indirect') AS operation_value_add_indirect,
+       max(e.value) FILTER (WHERE e.output = 'operation_value_add_induced') AS operation_value_add_induced
+  FROM prep p LEFT JOIN evaluated e ON e.run_id = p.run_id AND e.tech = p.tech AND e.region = p.region
+   AND e.year = p.year AND e.scenario = 'high'
+  GROUP BY p.run_id, p.tech, p.region, p.year)"""
+
+ALIGNED_OUTPUTS_SQL = _EVALUATED + _ALIGNED + "\nSELECT * FROM aligned"
+
+OUTPUT_ROWS_SQL = (
+    _EVALUATED
+    + _ALIGNED
+    + """
+SELECT run_id, scenario, tech, region, year, output, value
+FROM aligned UNPIVOT INCLUDE NULLS (value FOR output IN (construction_jobs_direct, construction_jobs_indirect, construction_jobs_induced, construction_earnings_direct, construction_earnings_indirect, construction_earnings_induced, construction_output_direct, construction_output_indirect, construction_output_induced, construction_value_add_direct, construction_value_add_indirect, construction_value_add_induced, operation_jobs_direct, operation_jobs_indirect, operation_jobs_induced, operation_earnings_direct, operation_earnings_indirect, operation_earnings_induced, operation_output_direct, operation_output_indirect, operation_output_induced, operation_value_add_direct, operation_value_add_indirect, operation_value_add_induced))"""
+)
+
 
 def sql_statements() -> dict[str, str]:
     return {
@@ -628,4 +756,15 @@ def sql_statements() -> dict[str, str]:
         "unit_fuel_cost": UNIT_FUEL_COST_SQL,
         "heat_rate": HEAT_RATE_SQL,
         "capacity_factor": CAPACITY_FACTOR_SQL,
+        "rebase_currency": REBASED_FACTS_SQL,
+        "exclude_regions": IN_SCOPE_REGION_FACTS_SQL,
+        "from_year": FACTS_FROM_YEAR_SQL,
+        "keep_technologies": MODELLED_FACTS_SQL,
+        "expand_scenarios": SCENARIO_COPIES_SQL,
+        "pivot_years": YEAR_COLUMNS_SQL,
+        "unpivot_years": YEAR_ROWS_SQL,
+        "apply_region_mode": REGION_MODE_SQL,
+        "attach_regional_values": REGIONAL_VALUES_ATTACHED_SQL,
+        "align_outputs": ALIGNED_OUTPUTS_SQL,
+        "unpivot_outputs": OUTPUT_ROWS_SQL,
     }
