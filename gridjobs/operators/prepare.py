@@ -143,12 +143,20 @@ class PreparedBatch:
         checks that look at every in-scope fact.
     rejected: one row per refused run and reason.
     unmapped: facts of mapped technologies whose zone has no region.
+    refused: the run-id sets of each reason, kept apart so that dropping
+        refused runs is one anti-join per reason rather than a join against
+        their union.
     """
 
     inputs: DataFrame
     sums: DataFrame
     rejected: DataFrame
     unmapped: DataFrame
+    refused: tuple[DataFrame, ...] = ()
+
+    def without_rejected(self, df: DataFrame) -> DataFrame:
+        """Rows of df whose run is not refused for any reason."""
+        return drop_refused(df, self.refused)
 
     def expanded(self, scenarios) -> DataFrame:
         return expand_scenarios(self.inputs, scenarios).select(
@@ -156,6 +164,12 @@ class PreparedBatch:
         )
 
 
+def drop_refused(df: DataFrame, refused) -> DataFrame:
+    for ids in refused:
+        df = df.join(ids, "run_id", "left_anti")
+    return df
+
+
 def scoped_current_facts(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
     """Current facts of modelled technologies in in-scope regions and years.
 
@@ -198,14 +212,16 @@ def prepare_batch(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = Impac
         F.count(F.when(cat.isin(list(CATEGORIES)), 1)).alias("_known"),
     )
     unmapped = unmapped_zone_facts(raw, cfg.tech_map, cfg.zone_regions)
-    rejected = unmapped_zone_runs(unmapped).unionByName(
-        grid_problems(sums.select("run_id", "year").distinct())
-    )
-    accepted = sums.filter(F.col("_known") > 0).join(rejected.select("run_id"), "run_id", "left_anti")
+    by_zone = unmapped_zone_runs(unmapped)
+    by_grid = grid_problems(sums.select("run_id", "year").distinct())
+    rejected = by_zone.unionByName(by_grid)
+    refused = (by_zone.select("run_id"), by_grid.select("run_id"))
+    accepted = drop_refused(sums.filter(F.col("_known") > 0), refused)
     inputs = rebase_columns(accepted.select(*GROUP, *CATEGORIES), opts.deflator)
     if opts.only_regions is not None:
         inputs = only_regions(inputs, opts.only_regions)
-    return PreparedBatch(inputs=inputs, sums=sums.drop("_known"), rejected=rejected, unmapped=unmapped)
+    return PreparedBatch(inputs=inputs, sums=sums.drop("_known"), rejected=rejected, unmapped=unmapped,
+                         refused=refused)
 
 
 def rejected_runs(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = ImpactOptions()) -> DataFrame:

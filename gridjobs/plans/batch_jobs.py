@@ -112,7 +112,7 @@ def sum_to_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Long regional sums of accepted runs, not rebased."""
     b = _b(spark, folder)
     long = pr.regional_sums_long(pr.scoped_current_facts(b.raw, b.cfg, b.opts))
-    return long.join(b.prepared.rejected.select("run_id"), "run_id", "left_anti")
+    return b.prepared.without_rejected(long)
 
 
 def _rebased_long(spark, folder) -> DataFrame:

@@ -693,6 +693,109 @@ SELECT run_id, scenario, tech, region, year, output, value
 FROM aligned UNPIVOT INCLUDE NULLS (value FOR output IN (construction_jobs_direct, construction_jobs_indirect, construction_jobs_induced, construction_earnings_direct, construction_earnings_indirect, construction_earnings_induced, construction_output_direct, construction_output_indirect, construction_output_induced, construction_value_add_direct, construction_value_add_indirect, construction_value_add_induced, operation_jobs_direct, operation_jobs_indirect, operation_jobs_induced, operation_earnings_direct, operation_earnings_indirect, operation_earnings_induced, operation_output_direct, operation_output_indirect, operation_output_induced, operation_value_add_direct, operation_value_add_indirect, operation_value_add_induced))"""
 )
 
+IMPACT_AUDIT_SQL = (
+    _EVALUATED
+    + _ALIGNED
+    + """
+SELECT a.run_id, a.scenario, a.tech, a.region, a.year, p.capacity_new, p.cost_capital, p.capacity_cumulative, p.cost_om, p.generation, p.fuel_use, p.cost_fuel, p.cost_var_om,
+       a.construction_jobs_direct, a.construction_jobs_indirect, a.construction_jobs_induced, a.construction_earnings_direct, a.construction_earnings_indirect, a.construction_earnings_induced, a.construction_output_direct, a.construction_output_indirect, a.construction_output_induced, a.construction_value_add_direct, a.construction_value_add_indirect, a.construction_value_add_induced, a.operation_jobs_direct, a.operation_jobs_indirect, a.operation_jobs_induced, a.operation_earnings_direct, a.operation_earnings_indirect, a.operation_earnings_induced, a.operation_output_direct, a.operation_output_indirect, a.operation_output_induced, a.operation_value_add_direct, a.operation_value_add_indirect, a.operation_value_add_induced
+FROM aligned a JOIN prep p ON p.run_id = a.run_id AND p.tech = a.tech AND p.region = a.region
+ AND p.year = a.year"""
+)
+
+CONSTRUCTION_RECONCILIATION_SQL = (
+    _ANNUAL
+    + """
+SELECT e.run_id, e.scenario, e.metric, e.effect, sum(e.value) AS solve_total,
+       sum(e.value) FILTER (WHERE e.year = b.first_year) / 2 AS first_year_half,
+       coalesce(any_value(a.annual_total), 0) AS annual_total
+FROM evaluated e JOIN bounds b USING (run_id)
+LEFT JOIN (SELECT run_id, scenario, metric, effect, sum(value) AS annual_total FROM annual
+           WHERE phase = 'construction' GROUP BY ALL) a
+  ON a.run_id = e.run_id AND a.scenario = e.scenario AND a.metric = e.metric AND a.effect = e.effect
+WHERE e.phase = 'construction'
+GROUP BY e.run_id, e.scenario, e.metric, e.effect"""
+)
+
+UNIT_COST_OUTLIERS_SQL = (
+    through_metrics()
+    + """,
+cc AS (SELECT run_id, tech, region, CAST(year AS INTEGER) AS year, cap_cost FROM um
+       WHERE capacity_new IS NOT NULL AND cap_cost IS NOT NULL),
+med AS (SELECT tech, year, median(cap_cost) AS m FROM cc GROUP BY tech, year),
+mad AS (SELECT c.tech, c.year, any_value(m.m) AS m, median(abs(c.cap_cost - m.m)) AS mad
+        FROM cc c JOIN med m USING (tech, year) GROUP BY c.tech, c.year)
+SELECT c.run_id, c.tech, c.region, c.year, c.cap_cost, d.m AS median, d.mad, (c.cap_cost - d.m) / d.mad AS score
+FROM cc c JOIN mad d USING (tech, year)
+WHERE d.mad > 0 AND abs(c.cap_cost - d.m) > 5 * d.mad"""
+)
+
+_SENSITIVITY_PARTS = "\nUNION ALL\n".join(
+    f"""SELECT * FROM ({through_annual(("low", "high"), mode)}
+SELECT r.run_id, s.scenario, '{mode}' AS mode,
+       coalesce((SELECT sum(value) FROM annual a WHERE a.run_id = r.run_id AND a.scenario = s.scenario
+                 AND a.metric = 'jobs'), 0) AS total_jobs,
+       coalesce((SELECT sum(value) FROM annual a WHERE a.run_id = r.run_id AND a.scenario = s.scenario
+                 AND a.metric = 'value_add'), 0) AS total_value_add
+FROM (SELECT DISTINCT run_id FROM prep) r, (VALUES ('low'), ('high')) s(scenario)) t{i}"""
+    for i, mode in enumerate(("regional", "regional_wages", "national"))
+)
+
+IMPACT_SENSITIVITY_SQL = _SENSITIVITY_PARTS
+
+RUN_COMPARISON_SQL = (
+    _ANNUAL
+    + """,
+pair AS (SELECT list(run_id ORDER BY run_id)[1] AS a, list(run_id ORDER BY run_id)[2] AS b
+         FROM (SELECT run_id FROM bounds ORDER BY run_id LIMIT 2) t),
+ka AS (SELECT x.* FROM annual x, pair WHERE x.run_id = pair.a),
+kb AS (SELECT x.* FROM annual x, pair WHERE x.run_id = pair.b)
+SELECT coalesce(ka.scenario, kb.scenario) AS scenario, coalesce(ka.tech, kb.tech) AS tech,
+       coalesce(ka.region, kb.region) AS region, coalesce(ka.phase, kb.phase) AS phase,
+       coalesce(ka.metric, kb.metric) AS metric, coalesce(ka.effect, kb.effect) AS effect,
+       coalesce(ka.year, kb.year) AS year, ka.value AS value_a, kb.value AS value_b,
+       coalesce(kb.value, 0) - coalesce(ka.value, 0) AS diff
+FROM ka FULL OUTER JOIN kb ON ka.scenario = kb.scenario AND ka.tech = kb.tech AND ka.region = kb.region
+ AND ka.phase = kb.phase AND ka.metric = kb.metric AND ka.effect = kb.effect AND ka.year = kb.year"""
+)
+
+UNMATCHED_REQUESTS_SQL = """
+SELECT request_path, requested_at FROM run_requests r
+WHERE NOT EXISTS (
+  SELECT 1 FROM run_catalog c
+  WHERE c.run_path = CASE WHEN ends_with(r.request_path, '/') THEN r.request_path[:-2] ELSE r.request_path END
+     OR c.batch_path = CASE WHEN ends_with(r.request_path, '/') THEN r.request_path[:-2] ELSE r.request_path END)"""
+
+PUBLISHED_RESULTS_SQL = (
+    through_annual()
+    + """,
+req AS (
+  SELECT CASE WHEN ends_with(request_path, '/') THEN request_path[:-2] ELSE request_path END AS path
+  FROM run_requests),
+resolved AS (
+  SELECT c.run_id FROM req r JOIN run_catalog c ON c.run_path = r.path
+  UNION
+  SELECT c.run_id FROM req r JOIN run_catalog c ON c.batch_path = r.path
+  WHERE NOT EXISTS (SELECT 1 FROM run_catalog x WHERE x.run_path = r.path))
+SELECT * FROM annual WHERE run_id IN (SELECT run_id FROM resolved)"""
+)
+
+DAILY_DELIVERY_VOLUME_SQL = """
+SELECT run_id, CAST(loaded_at AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT (source_tech, zone_id, year, category)) AS keys,
+       count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS missing
+FROM run_facts GROUP BY run_id, CAST(loaded_at AS DATE)"""
+
+ONLY_REGIONS_SQL = PREPARED_INPUTS_SQL + "\nWHERE region IN ('ALVERA')"
+
+REFRESHED_RESULTS_SQL = (
+    through_annual()
+    + """
+SELECT * FROM annual WHERE run_id IN (
+  SELECT f.run_id FROM run_facts f JOIN run_catalog c USING (run_id)
+  WHERE c.published_at IS NOT NULL AND f.loaded_at > c.published_at)"""
+)
+
 
 def sql_statements() -> dict[str, str]:
     return {
@@ -767,4 +870,20 @@ def sql_statements() -> dict[str, str]:
         "attach_regional_values": REGIONAL_VALUES_ATTACHED_SQL,
         "align_outputs": ALIGNED_OUTPUTS_SQL,
         "unpivot_outputs": OUTPUT_ROWS_SQL,
+        "impact_audit": IMPACT_AUDIT_SQL,
+        "construction_reconciliation": CONSTRUCTION_RECONCILIATION_SQL,
+        "unit_cost_outliers": UNIT_COST_OUTLIERS_SQL,
+        "impact_sensitivity": IMPACT_SENSITIVITY_SQL,
+        "run_comparison": RUN_COMPARISON_SQL,
+        "unmatched_requests": UNMATCHED_REQUESTS_SQL,
+        "publish_results": PUBLISHED_RESULTS_SQL,
+        "write_prepared_inputs": PREPARED_INPUTS_SQL,
+        "write_annual_table": ANNUAL_IMPACTS_SQL,
+        "stream_fact_upserts": CURRENT_FACTS_SQL,
+        "stream_rejected_runs": REJECTED_RUNS_SQL,
+        "stream_annual_impacts": ANNUAL_IMPACTS_SQL,
+        "stream_late_deliveries": LATE_DELIVERIES_SQL,
+        "stream_delivery_volume": DAILY_DELIVERY_VOLUME_SQL,
+        "only_regions": ONLY_REGIONS_SQL,
+        "refresh_stale_results": REFRESHED_RESULTS_SQL,
     }

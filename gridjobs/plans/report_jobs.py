@@ -88,7 +88,7 @@ def zone_capacity_leaders(spark: SparkSession, folder: str) -> DataFrame:
     b = _b(spark, folder)
     scoped = scoped_current_facts(b.raw, b.cfg, b.opts)
     leaders = rp.zone_capacity_leaders(scoped)
-    return leaders.join(b.prepared.rejected.select("run_id"), "run_id", "left_anti")
+    return b.prepared.without_rejected(leaders)
 
 
 def unit_cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
