@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Reads wall-clock timestamps (Parquet without a time zone) as Spark
+    timestamps, so every job reports one timestamp type and stored times can
+    be compared with times the jobs stamp themselves."""
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    if not ntz:
+        return df
+    return df.withColumns({c: F.col(c).cast(TimestampType()) for c in ntz})
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads one table of a folder of Parquet tables."""
-    df = spark.read.parquet(table_path(folder, name))
+    df = as_instants(spark.read.parquet(table_path(folder, name)))
     if name in _COPIED_TABLES:
         df = df.dropDuplicates()
     return df
@@ -52,7 +63,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw fact deliveries: repeats, corrections, NaN and mixed case included."""
-    return spark.read.parquet(table_path(folder, "run_facts")).select(
+    return as_instants(spark.read.parquet(table_path(folder, "run_facts"))).select(
         "run_id", "source_tech", "zone_id", "year", "category", "value", "loaded_at"
     )
 
@@ -92,7 +103,7 @@ def scan_facts(spark: SparkSession, paths, fmt: str = "parquet", rename: dict[st
             schema = RAW_FACTS
         df = scan_csv(spark, paths, schema)
     elif fmt == "parquet":
-        df = spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))
+        df = as_instants(spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths))))
     else:
         raise ValueError(f"unknown fact format {fmt!r}; use 'parquet' or 'csv'")
     if rename:
