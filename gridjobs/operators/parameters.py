@@ -86,9 +86,12 @@ def invalid_model_rows(bound: DataFrame) -> DataFrame:
 
 
 def resolved_layers(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
-    """Configuration-side resolution of layers 1-5 per (tech, region, scenario, phase, param).
+    """Configuration-side resolution of the region-free layers 1, 2, 3 and 5
+    per (tech, scenario, phase, param).
 
     Layer-5 entries carry no value; the fact side takes it from the row.
+    Parameters that only regional values supply get a layer-0 placeholder, so
+    the fact side still sees them when the row's region has them.
     """
     typed = typed_parameters(cfg.model_constants)
     l1 = typed.filter(~F.col("om_item")).select("tech", "param", F.lit(1).alias("layer"), "num_value", "text_value")
@@ -96,19 +99,12 @@ def resolved_layers(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
     shares = local_share_values(cfg.local_shares, opts.scenarios)
     l3 = shares.select("tech", "param", "scenario", F.lit(3).alias("layer"),
                        F.col("share").alias("num_value"), "text_value")
-    regions = cfg.regional_values.select("tech", "region").distinct()
     scen = F.explode(F.array(*[F.lit(s) for s in opts.scenarios])).alias("scenario")
-    per_tech = (
-        l1.unionByName(l2)
-        .select("*", scen)
-        .unionByName(l3)
-        .join(regions, "tech")
-    )
-    l4 = cfg.regional_values.select(
-        "tech", "region", "param", F.lit(4).alias("layer"), F.col("value").alias("num_value"),
+    l0 = cfg.regional_values.select(
+        "tech", "param", F.lit(0).alias("layer"), F.lit(None).cast("double").alias("num_value"),
         F.lit(None).cast("string").alias("text_value"),
-    ).select("*", scen)
-    phase_free = per_tech.unionByName(l4)
+    ).distinct()
+    phase_free = l0.unionByName(l1).unionByName(l2).select("*", scen).unionByName(l3)
     phases = F.explode(F.array(F.lit("construction"), F.lit("operation"))).alias("phase")
     phased = phase_free.select("*", phases)
     declared = cfg.tech_specs.select(
@@ -118,22 +114,28 @@ def resolved_layers(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
             F.struct(F.lit("operation").alias("phase"), F.col("operation_vars").alias("vars")),
         )).alias("_d"),
     ).select("tech", F.col("_d.phase").alias("phase"), F.explode("_d.vars").alias("param"))
-    l5 = declared.join(regions, "tech").select(
-        "tech", "region", "param", F.lit(5).alias("layer"), F.lit(None).cast("double").alias("num_value"),
+    l5 = declared.select(
+        "tech", "param", F.lit(5).alias("layer"), F.lit(None).cast("double").alias("num_value"),
         F.lit(None).cast("string").alias("text_value"), scen, "phase",
     )
-    all_layers = phased.unionByName(l5)
     best = F.max_by(F.struct("layer", "num_value", "text_value"), "layer")
     return (
-        all_layers.groupBy("tech", "region", "scenario", "phase", "param")
+        phased.unionByName(l5)
+        .groupBy("tech", "scenario", "phase", "param")
         .agg(best.alias("_b"))
-        .select("tech", "region", "scenario", "phase", "param", F.col("_b.layer").alias("layer"),
+        .select("tech", "scenario", "phase", "param", F.col("_b.layer").alias("layer"),
                 F.col("_b.num_value").alias("num_value"), F.col("_b.text_value").alias("text_value"))
     )
 
 
 def resolve_parameters(metrics: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
-    """All parameters of every row, scenario and active phase, highest layer winning."""
+    """All parameters of every row, scenario and active phase, highest layer winning.
+
+    Two broadcast joins and no shuffle of the rows: the region-free layers by
+    (tech, scenario, phase), then the regional values (layer 4) of the row's
+    own region by (tech, region, param), which override layers 1-3 but not a
+    bound variable.
+    """
     keys = ("run_id", "scenario", "tech", "region", "year")
     rows = metrics
     if "scenario" not in rows.columns:
@@ -141,9 +143,25 @@ def resolve_parameters(metrics: DataFrame, cfg: ConfigTables, opts: ImpactOption
     phased = rows.select(*keys, *UNIT_VARIABLES, F.explode(_active_phase_vars()).alias("_p")).select(
         *keys, *UNIT_VARIABLES, F.col("_p.phase").alias("phase"))
     layers = small(resolved_layers(cfg, opts))
-    joined = phased.join(layers, ["tech", "region", "scenario", "phase"], "inner")
-    num = F.when(F.col("layer") == 5, _metric_of("param")).otherwise(F.col("num_value"))
-    return joined.select(*keys, "phase", "param", "layer", num.alias("num_value"), "text_value")
+    regional = small(cfg.regional_values.select(
+        "tech", "region", "param", F.col("value").alias("_regional"), F.lit(True).alias("_has_regional")))
+    joined = (
+        phased.join(layers, ["tech", "scenario", "phase"], "inner")
+        .join(regional, ["tech", "region", "param"], "left")
+    )
+    base = F.col("layer")
+    regional_wins = F.col("_has_regional").isNotNull() & (base < 4)
+    layer = F.when(regional_wins, F.lit(4)).otherwise(base)
+    num = (
+        F.when(base == 5, _metric_of("param"))
+        .when(regional_wins, F.col("_regional"))
+        .otherwise(F.col("num_value"))
+    )
+    text = F.when(regional_wins, F.lit(None).cast("string")).otherwise(F.col("text_value"))
+    return (
+        joined.filter((base > 0) | F.col("_has_regional").isNotNull())
+        .select(*keys, "phase", "param", layer.alias("layer"), num.alias("num_value"), text.alias("text_value"))
+    )
 
 
 def regions_in_use(inputs: DataFrame, cfg: ConfigTables) -> DataFrame:

@@ -797,6 +797,44 @@ SELECT * FROM annual WHERE run_id IN (
 )
 
 
+_CONSTANT_NUMBER = """CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)%')
+                 THEN TRY_CAST(rtrim(trim(value), '%') AS DOUBLE) / 100
+            WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                 THEN TRY_CAST(trim(value) AS DOUBLE) END"""
+
+RESOLVED_PARAMETERS_SQL = (
+    through_metrics()
+    + _BOUND
+    + ",\n"
+    + SHARES.strip()
+    + f""",
+row_phases AS (
+  SELECT run_id, tech, region, CAST(year AS INTEGER) AS year, 'construction' AS phase
+  FROM um WHERE projects_built IS NOT NULL
+  UNION ALL
+  SELECT run_id, tech, region, CAST(year AS INTEGER), 'operation' FROM um WHERE projects_operating IS NOT NULL),
+consts AS (SELECT DISTINCT tech, param, om_item, value FROM model_constants),
+layers AS (
+  SELECT r.*, c.param, CASE WHEN c.om_item THEN 2 ELSE 1 END AS layer,
+         {_CONSTANT_NUMBER} AS num_value, c.value AS text_value
+  FROM row_phases r JOIN consts c USING (tech)
+  UNION ALL
+  SELECT r.*, s.param, 3, s.share, s.text_value
+  FROM row_phases r JOIN sh s ON s.tech = r.tech AND s.scenario = 'high'
+  UNION ALL
+  SELECT r.*, v.param, 4, v.value, NULL
+  FROM row_phases r JOIN (SELECT DISTINCT * FROM regional_values) v ON v.tech = r.tech AND v.region = r.region
+  UNION ALL
+  SELECT run_id, tech, region, year, phase, param, 5, value, NULL FROM bound)
+SELECT run_id, 'high' AS scenario, tech, region, year, phase, param,
+       max(layer) AS layer,
+       arg_max_null(num_value, layer) AS num_value,
+       arg_max_null(text_value, layer) AS text_value
+FROM layers
+GROUP BY run_id, tech, region, year, phase, param"""
+)
+
+
 def sql_statements() -> dict[str, str]:
     return {
         "ingest_run_facts": CURRENT_FACTS_SQL,
@@ -854,6 +892,7 @@ def sql_statements() -> dict[str, str]:
         "attach_tech_specs": TECH_SPECS_ATTACHED_SQL,
         "classify_outputs": CLASSIFIED_OUTPUTS_SQL,
         "bind_variables": BOUND_VARIABLES_SQL,
+        "resolve_parameters": RESOLVED_PARAMETERS_SQL,
         "invalid_model_rows": INVALID_MODEL_ROWS_SQL,
         "unit_variable_om": UNIT_VARIABLE_OM_SQL,
         "unit_fuel_cost": UNIT_FUEL_COST_SQL,

@@ -206,3 +206,55 @@ def test_rename_columns_rejects_missing_names(spark):
     assert rename_columns(df, {"a": "b"}).columns == ["b"]
     with pytest.raises(ValueError):
         rename_columns(df, {"zz": "b"})
+
+
+def test_resolve_parameters_layers_and_regions_without_values(spark):
+    from gridjobs.operators.parameters import resolve_parameters
+    from gridjobs.options import ImpactOptions
+    from gridjobs.sources.tables import ConfigTables
+
+    def df(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    empty = df([], "a string")
+    cfg = ConfigTables(
+        tech_map=empty, zone_regions=empty, tech_outputs=empty, cost_structure=empty, impact_multipliers=empty,
+        tech_specs=df([("wind", 100.0, "m", ["cap_cost"], ["om_cost", "capacity_factor"])],
+                      "tech string, project_size double, model_name string, construction_vars array<string>, "
+                      "operation_vars array<string>"),
+        model_constants=df([("wind", "land_lease", "0", False), ("wind", "land_lease", "300000", True),
+                            ("wind", "dollar_year", "2015", False), ("wind", "om_cost", "9", False),
+                            ("wind", "wage_operation", "1", False)],
+                           "tech string, param string, value string, om_item boolean"),
+        local_shares=df([("wind", "turbine", "10%", "80%"), ("wind", "flag", "Y", "N")],
+                        "tech string, param string, low string, high string"),
+        regional_values=df([("wind", "EAST", "wage_operation", 30.0), ("wind", "EAST", "wage_construction", 20.0)],
+                           "tech string, region string, param string, value double"),
+    )
+    metrics = df(
+        [("r1", "wind", "EAST", 2020, 5.0, 7.0, None, None, None, 0.3, 1.0, 2.0, ["cap_cost"],
+          ["om_cost", "capacity_factor"]),
+         ("r1", "wind", "WEST", 2020, None, None, None, None, None, None, 1.0, None, ["cap_cost"],
+          ["om_cost", "capacity_factor"])],
+        "run_id string, tech string, region string, year int, cap_cost double, om_cost double, "
+        "var_om_cost double, fuel_cost double, heat_rate double, capacity_factor double, "
+        "projects_built double, projects_operating double, construction_vars array<string>, "
+        "operation_vars array<string>")
+    got = {(r.region, r.phase, r.param): (r.layer, r.num_value, r.text_value)
+           for r in resolve_parameters(metrics, cfg, ImpactOptions()).collect()}
+    # Region-free layers reach a region that holds no regional values.
+    assert got[("WEST", "construction", "land_lease")] == (2, 300000.0, "300000")
+    assert got[("WEST", "construction", "turbine")] == (3, 0.8, "80%")
+    assert got[("WEST", "construction", "cap_cost")] == (5, None, None)
+    assert got[("WEST", "construction", "wage_operation")] == (1, 1.0, "1")
+    assert ("WEST", "construction", "wage_construction") not in got
+    assert ("WEST", "operation", "om_cost") not in got
+    # Regional values override constants but not bound variables.
+    assert got[("EAST", "operation", "wage_operation")] == (4, 30.0, None)
+    assert got[("EAST", "operation", "wage_construction")] == (4, 20.0, None)
+    assert got[("EAST", "operation", "om_cost")] == (5, 7.0, None)
+    assert got[("EAST", "construction", "om_cost")] == (1, 9.0, "9")
+    assert got[("EAST", "operation", "flag")] == (3, None, "N")
+    assert got[("EAST", "operation", "dollar_year")] == (1, 2015.0, "2015")
+    assert len([k for k in got if k[0] == "WEST"]) == 7
+    assert len([k for k in got if k[0] == "EAST"]) == 2 * 8
