@@ -188,11 +188,18 @@ def unit_cost_outliers(costs: DataFrame, threshold: float = 5.0) -> DataFrame:
                       ((F.col("cap_cost") - F.col("median")) / F.col("mad")).alias("score"))
 
 
-def approx_quantiles(values: DataFrame, keys, column: str, qs, names, accuracy: int = 10000) -> DataFrame:
+def approx_quantiles(values: DataFrame, keys, column: str, qs, names, accuracy: int = 10000,
+                     extra=None) -> DataFrame:
     """Exact counts and approximate percentiles (Greenwald-Khanna sketches,
-    merged map-side) per group."""
+    merged map-side) per group.
+
+    extra maps output names to further aggregate columns computed in the same
+    pass, placed between n and the percentiles.
+    """
+    extra = extra or {}
     aggs = [F.count(F.lit(1)).cast("bigint").alias("n")]
+    aggs += [c.alias(n) for n, c in extra.items()]
     p = F.percentile_approx(column, list(qs), accuracy)
     aggs.append(p.alias("_p"))
     g = values.groupBy(*keys).agg(*aggs)
-    return g.select(*keys, "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    return g.select(*keys, "n", *extra, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])

@@ -107,9 +107,9 @@ def approx_category_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     cur = current_facts(b.raw).filter(F.col("value").isNotNull())
     rows = cur.withColumn("_src", F.lower("source_tech")).join(techs, "_src").withColumn(
         "category", F.lower("category"))
-    q = rp.approx_quantiles(rows, ("tech", "category"), "value", (0.5, 0.99), ("p50", "p99"), accuracy=20000)
-    zeros = rows.groupBy("tech", "category").agg(F.count(F.when(F.col("value") == 0, 1)).cast("bigint").alias("zeros"))
-    return q.join(zeros, ["tech", "category"]).select("tech", "category", "n", "zeros", "p50", "p99")
+    zeros = F.count(F.when(F.col("value") == 0, 1)).cast("bigint")
+    return rp.approx_quantiles(rows, ("tech", "category"), "value", (0.5, 0.99), ("p50", "p99"), accuracy=20000,
+                               extra={"zeros": zeros})
 
 
 def construction_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

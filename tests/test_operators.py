@@ -258,3 +258,64 @@ def test_resolve_parameters_layers_and_regions_without_values(spark):
     assert got[("EAST", "operation", "dollar_year")] == (1, 2015.0, "2015")
     assert len([k for k in got if k[0] == "WEST"]) == 7
     assert len([k for k in got if k[0] == "EAST"]) == 2 * 8
+
+
+def test_validate_configuration_lists_every_violation(spark):
+    from gridjobs.operators.validation import validate_configuration
+    from gridjobs.sources.tables import ConfigTables
+
+    def df(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    cfg = ConfigTables(
+        tech_map=df([("wind-ons", "wind"), ("wind-ons", "upv"), ("coal-new", "coal")],
+                    "source_tech string, tech string"),
+        tech_specs=df([("wind", 100.0, "m", [], []), ("coal", 0.0, "m", [], []), ("gas", None, "m", [], [])],
+                      "tech string, project_size double, model_name string, construction_vars array<string>, "
+                      "operation_vars array<string>"),
+        zone_regions=df([("z1", "EAST"), ("z1", "WEST"), ("z2", "ABROAD"), ("z3", "EAST")],
+                        "zone_id string, region string"),
+        model_constants=df([], "tech string, param string, value string, om_item boolean"),
+        local_shares=df([("wind", "turbine", "10%", "20%"), ("wind", "turbine", "30%", "40%")],
+                        "tech string, param string, low string, high string"),
+        tech_outputs=df([("wind", "c_jobs_direct", "construction", "jobs", "direct", 1.0),
+                         ("wind", "c_jobs_direct", "construction", "jobs", "direct", 2.0)],
+                        "tech string, output string, phase string, metric string, effect string, scale double"),
+        cost_structure=df([("wind", "capital", "turbine", "manufacturing", 0.5, None),
+                           ("wind", "capital", "labour", "construction", 0.4, "wage_construction")],
+                          "tech string, basis string, param string, sector string, cost_share double, "
+                          "wage_param string"),
+        impact_multipliers=df([("NATIONAL", "manufacturing", "jobs", "direct", 3.0)],
+                              "region string, sector string, metric string, effect string, multiplier double"),
+        regional_values=df([("wind", "NATIONAL", "wage_construction", 50.0)],
+                           "tech string, region string, param string, value double"),
+    )
+    got = {(r.rule, r.table_name, r.subject) for r in validate_configuration(cfg).collect()}
+    want = {
+        ("duplicate_key", "tech_map", "wind-ons"),
+        ("duplicate_key", "zone_regions", "z1"),
+        ("duplicate_key", "local_shares", "wind|turbine"),
+        ("duplicate_key", "tech_outputs", "wind|c_jobs_direct"),
+        ("bad_project_size", "tech_specs", "coal"),
+        ("bad_project_size", "tech_specs", "gas"),
+        ("share_sum", "cost_structure", "wind|capital"),
+        ("missing_share", "local_shares", "wind|labour"),
+        ("missing_multiplier", "impact_multipliers", "NATIONAL|construction|jobs|direct"),
+        ("missing_multiplier", "impact_multipliers", "EAST|manufacturing|jobs|direct"),
+        ("missing_multiplier", "impact_multipliers", "EAST|construction|jobs|direct"),
+        ("missing_multiplier", "impact_multipliers", "WEST|manufacturing|jobs|direct"),
+        ("missing_multiplier", "impact_multipliers", "WEST|construction|jobs|direct"),
+        ("missing_wage", "regional_values", "wind|EAST|wage_construction"),
+        ("missing_wage", "regional_values", "wind|WEST|wage_construction"),
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ("sf0.001", "odd"))
+def test_shipped_configuration_is_valid(spark, folder):
+    from gridjobs.plans.batch_jobs import validate_configuration
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    assert validate_configuration(spark, path).collect() == []
