@@ -16,28 +16,29 @@ from ..schemas import RAW_KEY
 from ..sources.tables import small
 
 
-def latest_delivery(value="value", loaded_at="loaded_at"):
-    """Aggregate picking the current delivery of a key.
-
-    The struct orders by loaded_at, then by whether a value is present, then by
-    the value. Its max is associative, so Spark combines it map-side before the
-    shuffle (exact repeats and corrections collapse early).
-    """
-    v = nan_to_null(value)
-    return F.max(F.struct(F.col(loaded_at).alias("t"), v.isNotNull().alias("has"), v.alias("v")))
-
-
 def current_facts(raw: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per raw key holding its latest delivery; NaN becomes null.
 
+    The facts are shuffled once, on the raw key (its finest grain, so a hot
+    zone or a very large run spreads over many tasks). Within each task two
+    hash aggregations follow without another shuffle: the greatest value per
+    (key, loaded_at), nulls lowest, and then the value at the latest
+    loaded_at, which is unique per key by then, so ties are settled exactly.
+    Both aggregations keep only primitive buffers and stay hash-based; a max
+    over a (time, value) struct would fall back to a sort-based aggregate.
+
     extra_keys are columns that depend only on the raw key (such as a mapped
-    technology); grouping by them too changes no group but lets a caller keep
-    an existing partitioning on them.
+    technology); grouping by them too changes no group.
     """
     keys = [*RAW_KEY, *extra_keys]
-    return raw.groupBy(*keys).agg(latest_delivery().alias("_cur")).select(
-        *keys, F.col("_cur.v").alias("value"), F.col("_cur.t").alias("loaded_at")
+    per_time = (
+        raw.repartition(*RAW_KEY)
+        .groupBy(*keys, "loaded_at")
+        .agg(F.max(nan_to_null("value")).alias("value"))
     )
+    return per_time.groupBy(*keys).agg(
+        F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at")
+    ).select(*keys, "value", "loaded_at")
 
 
 def lowercase_keys(facts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ before their own, much smaller, shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -198,21 +199,60 @@ def regional_sums_long(scoped_current: DataFrame) -> DataFrame:
     )
 
 
-def prepare_batch(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = ImpactOptions()) -> PreparedBatch:
-    """Facts of a batch of runs to prepared inputs, refusing rejected runs.
+def fact_groups(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
+    """The single pass over the facts: current facts summed per (run_id,
+    tech, region, year), for in-scope facts and for facts of mapped
+    technologies whose zone has no region (those groups have a null region).
 
-    The facts are shuffled once on their raw key; the sums are shuffled after a
-    map-side partial aggregation. Run-level checks run on the small summed rows, except the unmapped-zone check, which needs facts
-    outside the scope and is a map-side-combined distinct over run ids.
+    Both kinds are chosen by the raw key alone, so they are filtered before
+    the shuffle that picks the current delivery; out-of-scope facts with a
+    region never leave the scan.
     """
-    scoped = scoped_current_facts(raw, cfg, opts)
+    modelled = cfg.tech_specs.select("tech", F.lit(True).alias("_modelled"))
+    techs = small(
+        cfg.tech_map.join(modelled, "tech", "left")
+        .select(F.col("source_tech").alias("_src"), "tech", F.coalesce("_modelled", F.lit(False)).alias("_modelled"))
+    )
+    zones = small(cfg.zone_regions.select("zone_id", "region"))
+    region = F.col("region")
+    in_scope = (
+        F.col("_modelled") & region.isNotNull() & ~isin_or_false(region, opts.excluded_regions)
+        & (F.col("year_num") >= opts.first_year)
+    )
+    keyed = (
+        raw.withColumn("_src", F.lower("source_tech"))
+        .join(techs, "_src", "inner")
+        .join(zones, "zone_id", "left")
+        .withColumn("year_num", digits_to_int("year"))
+        .filter(in_scope | region.isNull())
+    )
+    cur = current_facts(keyed, extra_keys=("tech", "region", "year_num"))
     cat = F.lower("category")
-    sums = scoped.groupBy("run_id", "tech", "region", F.col("year_num").alias("year")).agg(
+    return cur.groupBy("run_id", "tech", "region", F.col("year_num").alias("year")).agg(
         *[F.sum(F.when(cat == c, F.col("value"))).alias(c) for c in CATEGORIES],
         F.count(F.when(cat.isin(list(CATEGORIES)), 1)).alias("_known"),
     )
+
+
+def prepare_batch(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = ImpactOptions(),
+                  cut: Callable[[DataFrame], DataFrame] | None = None) -> PreparedBatch:
+    """Facts of a batch of runs to prepared inputs, refusing rejected runs.
+
+    The facts are scanned once (``fact_groups``): shuffled on their raw key to
+    pick the current delivery, then summed after a map-side partial
+    aggregation. Run-level checks, the unmapped-zone check included, run on
+    those small summed rows.
+
+    cut, when given, materialises the summed rows (far smaller than the
+    facts). Every later stage (the inputs, both checks, the year bounds) then
+    reads them instead of scanning and shuffling the facts again.
+    """
+    groups = fact_groups(raw, cfg, opts)
+    if cut is not None:
+        groups = cut(groups)
+    sums = groups.filter(F.col("region").isNotNull())
+    by_zone = unmapped_zone_runs(groups.filter(F.col("region").isNull()))
     unmapped = unmapped_zone_facts(raw, cfg.tech_map, cfg.zone_regions)
-    by_zone = unmapped_zone_runs(unmapped)
     by_grid = grid_problems(sums.select("run_id", "year").distinct())
     rejected = by_zone.unionByName(by_grid)
     refused = (by_zone.select("run_id"), by_grid.select("run_id"))

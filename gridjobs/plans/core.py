@@ -21,8 +21,12 @@ from ..operators.prepare import PreparedBatch, prepare_batch
 from ..operators.timeline import annualise, year_bounds
 from ..options import CATEGORIES, ImpactOptions
 from ..schemas import SERIES_KEY
+from ..session import checkpoint_root
 from ..sources.tables import ConfigTables, load_config, read_raw_facts
 
+# Options that change the prepared inputs; others reuse them.
+_PREPARATION_OPTIONS = {"deflator", "first_year", "excluded_regions", "only_regions"}
+
 SOLVE_COLUMNS = ("run_id", "scenario", "tech", "region", "year", "phase", "metric", "effect", "output", "value")
 ANNUAL_COLUMNS = (*SERIES_KEY, "year", "value")
 
@@ -35,6 +39,9 @@ class ImpactBatch:
     folder: str
     opts: ImpactOptions = field(default_factory=ImpactOptions)
     raw_facts: DataFrame | None = None
+    # Whether the regional sums are stored in the checkpoint folder once, so
+    # that every later stage reads them rather than the facts.
+    materialise: bool = True
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -51,7 +58,12 @@ class ImpactBatch:
 
     @cached_property
     def prepared(self) -> PreparedBatch:
-        return prepare_batch(self.raw, self.cfg, self.opts)
+        return prepare_batch(self.raw, self.cfg, self.opts, cut=self._cut if self.materialise else None)
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Stores df in the session's checkpoint folder and cuts its lineage."""
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     @property
     def inputs(self) -> DataFrame:
@@ -88,9 +100,11 @@ class ImpactBatch:
 
     def with_options(self, **changes) -> "ImpactBatch":
         """The same tables under other options; facts and config are shared."""
-        other = ImpactBatch(self.spark, self.folder, self.opts.but(**changes), self.raw_facts)
+        other = ImpactBatch(self.spark, self.folder, self.opts.but(**changes), self.raw_facts, self.materialise)
         other.__dict__["raw"] = self.raw
         other.__dict__["cfg"] = self.cfg
+        if not set(changes) & _PREPARATION_OPTIONS:
+            other.__dict__["prepared"] = self.prepared
         return other
 
 

@@ -119,7 +119,7 @@ def annual_impacts_into(spark: SparkSession, source: str, config_folder: str, st
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/annual")
     out = dv.read_keyed(spark, impacts_table)
     if out is None:
-        return ImpactBatch(spark, config_folder, opts).annual_impacts().limit(0)
+        return ImpactBatch(spark, config_folder, opts, materialise=False).annual_impacts().limit(0)
     return out.select(*ANNUAL_COLUMNS)
 
 
