@@ -154,10 +154,11 @@ class PreparedBatch:
     rejected: DataFrame
     unmapped: DataFrame
     refused: tuple[DataFrame, ...] = ()
+    runs_fit: bool = False
 
     def without_rejected(self, df: DataFrame) -> DataFrame:
         """Rows of df whose run is not refused for any reason."""
-        return drop_refused(df, self.refused)
+        return drop_refused(df, self.refused, self.runs_fit)
 
     def expanded(self, scenarios) -> DataFrame:
         return expand_scenarios(self.inputs, scenarios).select(
@@ -165,9 +166,16 @@ class PreparedBatch:
         )
 
 
-def drop_refused(df: DataFrame, refused) -> DataFrame:
+# Most runs whose per-run rows (refused ids, year bounds) are broadcast to
+# every task; a few dozen bytes each.
+PER_RUN_BROADCAST_ROWS = 500_000
+
+
+def drop_refused(df: DataFrame, refused, broadcast: bool = False) -> DataFrame:
+    """Anti-joins df with each set of refused run ids; broadcast only when the
+    caller counted the runs."""
     for ids in refused:
-        df = df.join(ids, "run_id", "left_anti")
+        df = df.join(F.broadcast(ids) if broadcast else ids, "run_id", "left_anti")
     return df
 
 
@@ -234,6 +242,21 @@ def fact_groups(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataF
     )
 
 
+def spread_rows(inputs: DataFrame) -> DataFrame:
+    """Hash-partitions prepared rows on (run_id, tech, region) into the
+    session's shuffle partition count.
+
+    Every later stage multiplies these rows (scenarios, phases, outputs and
+    the years a value is spread over) with narrow operations, so partitions
+    sized for the small prepared rows would turn into very large tasks. A
+    fixed count spreads that work, and a large run still spreads over its
+    technologies and regions. The yearly sums are grouped by keys that
+    include these columns, so the multiplied rows are not shuffled again.
+    """
+    n = int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return inputs.repartition(n, "run_id", "tech", "region")
+
+
 def prepare_batch(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = ImpactOptions(),
                   cut: Callable[[DataFrame], DataFrame] | None = None) -> PreparedBatch:
     """Facts of a batch of runs to prepared inputs, refusing rejected runs.
@@ -245,23 +268,27 @@ def prepare_batch(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = Impac
 
     cut, when given, materialises the summed rows (far smaller than the
     facts). Every later stage (the inputs, both checks, the year bounds) then
-    reads them instead of scanning and shuffling the facts again.
+    reads them instead of scanning and shuffling the facts again, and one
+    count of their runs decides whether per-run rows may be broadcast.
     """
     groups = fact_groups(raw, cfg, opts)
+    runs_fit = False
     if cut is not None:
         groups = cut(groups)
+        runs_fit = groups.select("run_id").distinct().count() <= PER_RUN_BROADCAST_ROWS
     sums = groups.filter(F.col("region").isNotNull())
     by_zone = unmapped_zone_runs(groups.filter(F.col("region").isNull()))
     unmapped = unmapped_zone_facts(raw, cfg.tech_map, cfg.zone_regions)
     by_grid = grid_problems(sums.select("run_id", "year").distinct())
     rejected = by_zone.unionByName(by_grid)
     refused = (by_zone.select("run_id"), by_grid.select("run_id"))
-    accepted = drop_refused(sums.filter(F.col("_known") > 0), refused)
+    accepted = drop_refused(sums.filter(F.col("_known") > 0), refused, runs_fit)
     inputs = rebase_columns(accepted.select(*GROUP, *CATEGORIES), opts.deflator)
     if opts.only_regions is not None:
         inputs = only_regions(inputs, opts.only_regions)
+    inputs = spread_rows(inputs)
     return PreparedBatch(inputs=inputs, sums=sums.drop("_known"), rejected=rejected, unmapped=unmapped,
-                         refused=refused)
+                         refused=refused, runs_fit=runs_fit)
 
 
 def rejected_runs(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = ImpactOptions()) -> DataFrame:

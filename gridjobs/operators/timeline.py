@@ -93,18 +93,21 @@ def _spread_weights():
     return F.when(F.col("phase") == "construction", construction).when(F.col("phase") == "operation", operation)
 
 
-def annualise(values: DataFrame, keys, bounds: DataFrame, drop_zero: bool = True) -> DataFrame:
+def annualise(values: DataFrame, keys, bounds: DataFrame, drop_zero: bool = True,
+              broadcast_bounds: bool = False) -> DataFrame:
     """Sparse solve-year values of (keys.., phase, year, value) to sparse yearly sums.
 
     keys must contain run_id and phase. The result is grouped by keys and
     year; when the input is already partitioned by a subset of the keys, the
-    aggregation needs no shuffle.
+    aggregation needs no shuffle. broadcast_bounds, for callers that checked
+    the number of runs, keeps the per-run year bounds from shuffling the sums.
     """
     spread = values.select(*keys, "year", "value", F.explode(_spread_weights()).alias("_s")).select(
         *keys, (F.col("year") + F.col("_s.dy")).alias("year"), (F.col("value") * F.col("_s.w")).alias("value")
     )
     summed = spread.groupBy(*keys, "year").agg(F.sum("value").alias("value"))
-    kept = summed.join(bounds.select("run_id", "first_year", "last_year"), "run_id").filter(
+    b = bounds.select("run_id", "first_year", "last_year")
+    kept = summed.join(F.broadcast(b) if broadcast_bounds else b, "run_id").filter(
         F.col("year").between(F.col("first_year"), F.col("last_year"))
     )
     if drop_zero:

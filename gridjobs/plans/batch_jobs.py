@@ -168,7 +168,7 @@ def annualise_series(spark: SparkSession, folder: str) -> DataFrame:
     values = mx.active_phases(b.prepared.inputs).select(
         "run_id", "tech", "region", "phase", "year", F.col("capacity").alias("value")
     ).filter(F.col("value").isNotNull())
-    return tl.annualise(values, (*SERIES, "phase"), b.bounds)
+    return tl.annualise(values, (*SERIES, "phase"), b.bounds, broadcast_bounds=b.bounds_fit)
 
 
 def pivot_years(spark: SparkSession, folder: str) -> DataFrame:

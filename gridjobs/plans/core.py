@@ -96,7 +96,13 @@ class ImpactBatch:
 
     def annual_impacts(self) -> DataFrame:
         keyed = self.evaluated.select(*SERIES_KEY, "year", "value")
-        return annualise(keyed, SERIES_KEY, self.bounds).select(*ANNUAL_COLUMNS)
+        return annualise(keyed, SERIES_KEY, self.bounds, broadcast_bounds=self.bounds_fit).select(*ANNUAL_COLUMNS)
+
+    @property
+    def bounds_fit(self) -> bool:
+        """Whether the per-run year bounds are few enough to broadcast, as
+        counted on the stored sums."""
+        return self.prepared.runs_fit
 
     def with_options(self, **changes) -> "ImpactBatch":
         """The same tables under other options; facts and config are shared."""
