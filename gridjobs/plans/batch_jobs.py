@@ -319,11 +319,13 @@ def impact_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def annual_impacts(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with default options: yearly regional impacts of every
-    accepted run. The configuration is validated first."""
+    accepted run. The configuration is validated first; refused runs and
+    prepared rows that cannot be evaluated are reported in the log."""
     from ..operators.validation import assert_valid_configuration
 
     b = _b(spark, folder)
     assert_valid_configuration(b.cfg, b.opts)
+    b.report()
     return b.annual_impacts()
 
 

@@ -7,6 +7,7 @@ result. Stages are DataFrames; nothing runs until a result is used.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -17,6 +18,7 @@ from ..errors import ConfigurationError, RejectedRunsError
 from ..operators.facts import current_facts
 from ..operators.metrics import METRIC_COLUMNS, tech_parameters, with_unit_metrics
 from ..operators.model import evaluate_phases, impact_coefficients
+from ..operators.parameters import bind_variables, invalid_model_rows
 from ..operators.prepare import PreparedBatch, prepare_batch
 from ..operators.timeline import annualise, year_bounds
 from ..options import CATEGORIES, ImpactOptions
@@ -27,6 +29,8 @@ from ..sources.tables import ConfigTables, load_config, read_raw_facts
 # Options that change the prepared inputs; others reuse them.
 _PREPARATION_OPTIONS = {"deflator", "first_year", "excluded_regions", "only_regions"}
 
+log = logging.getLogger(__name__)
+
 SOLVE_COLUMNS = ("run_id", "scenario", "tech", "region", "year", "phase", "metric", "effect", "output", "value")
 ANNUAL_COLUMNS = (*SERIES_KEY, "year", "value")
 
@@ -104,6 +108,23 @@ class ImpactBatch:
         counted on the stored sums."""
         return self.prepared.runs_fit
 
+    def report(self, examples: int = 20) -> None:
+        """Logs the refused runs and the rows whose phase cannot be evaluated:
+        counts per reason and per phase, plus a few examples of each (small
+        jobs over the stored sums; nothing unbounded reaches the driver)."""
+        rejected = self.prepared.rejected
+        for r in rejected.groupBy("reason").count().collect():
+            log.warning("%d runs refused for %s", r["count"], r["reason"])
+        for r in rejected.orderBy("run_id", "reason").limit(examples).collect():
+            log.warning("refused run %s: %s %s", r.run_id, r.reason, list(r.bad_years or []))
+        invalid = invalid_model_rows(bind_variables(self.metrics))
+        for r in invalid.groupBy("phase").count().collect():
+            log.warning("%d prepared rows cannot be evaluated for %s: a variable it uses is null",
+                        r["count"], r.phase)
+        for r in invalid.orderBy("run_id", "tech", "region", "year", "phase").limit(examples).collect():
+            log.warning("not evaluated: %s %s %s %s %s, null %s", r.run_id, r.tech, r.region, r.year, r.phase,
+                        list(r.nulls))
+
     def with_options(self, **changes) -> "ImpactBatch":
         """The same tables under other options; facts and config are shared."""
         other = ImpactBatch(self.spark, self.folder, self.opts.but(**changes), self.raw_facts, self.materialise)

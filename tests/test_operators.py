@@ -319,3 +319,20 @@ def test_shipped_configuration_is_valid(spark, folder):
     if not os.path.isdir(path):
         pytest.skip(f"no tables at {path}")
     assert validate_configuration(spark, path).collect() == []
+
+
+def test_annual_impacts_reports_refused_runs(spark, caplog):
+    import logging
+
+    from gridjobs.plans import batch_jobs
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    with caplog.at_level(logging.WARNING, logger="gridjobs.plans.core"):
+        batch_jobs.annual_impacts(spark, path)
+    refused = batch_jobs.rejected_runs(spark, path).collect()
+    assert refused
+    first = min(refused, key=lambda r: (r.run_id, r.reason))
+    assert f"refused run {first.run_id}: {first.reason}" in caplog.text
+    for reason in {r.reason for r in refused}:
+        n = sum(1 for r in refused if r.reason == reason)
+        assert f"{n} runs refused for {reason}" in caplog.text
