@@ -336,3 +336,34 @@ def test_annual_impacts_reports_refused_runs(spark, caplog):
     for reason in {r.reason for r in refused}:
         n = sum(1 for r in refused if r.reason == reason)
         assert f"{n} runs refused for {reason}" in caplog.text
+
+
+def echo_capital_cost(batch):
+    """A user model for the test: one output per row and phase holding the
+    unit capital cost it was given."""
+    out = batch[["run_id", "scenario", "tech", "region", "year", "phase"]].copy()
+    out["output"] = "unit_capital_cost"
+    out["raw_value"] = batch["cap_cost"].astype("float64")
+    return out
+
+
+def test_custom_model_sees_each_row_and_phase_once(spark):
+    from gridjobs.plans import batch_jobs
+    from gridjobs.plans.oracle import UNIT_CAPITAL_COST_SQL
+
+    from .helpers import duck
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = batch_jobs.evaluate_custom_model(spark, path, model=echo_capital_cost)
+    built = [r for r in got.collect() if r.phase == "construction"]
+    keys = [(r.run_id, r.tech, r.region, r.year) for r in built]
+    assert len(keys) == len(set(keys))
+    assert {r.scenario for r in built} == {"high"}
+    want = {(r[0], r[1], r[2], r[3]): r[4] for r in duck(path).sql(UNIT_CAPITAL_COST_SQL).fetchall()}
+    assert set(keys) == set(want)
+    for r in built:
+        w = want[(r.run_id, r.tech, r.region, r.year)]
+        if w is None or (isinstance(w, float) and math.isnan(w)):
+            assert r.raw_value is None or math.isnan(r.raw_value)
+        else:
+            assert math.isclose(r.raw_value, w, rel_tol=1e-9)
