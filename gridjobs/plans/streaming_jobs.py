@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.prepare import prepare_batch
 from ..options import ImpactOptions
 from ..schemas import RAW_FACTS
-from ..session import work_dir
+from ..session import read_parquet_or_none, work_dir
 from ..sources.tables import load_config, read_table, table_path
 from ..streaming import deliveries as dv
 from .core import ANNUAL_COLUMNS, ImpactBatch
@@ -57,7 +57,9 @@ def late_deliveries_into(spark: SparkSession, source: str, catalog: DataFrame, s
             first = first.join(earlier.select("run_id"), "run_id", "left_anti")
         alerts = first.join(published, "run_id").withColumn("alert", F.lit("result is stale"))
         dv.write_partial(alerts, alerts_root, batch_id)
-        for r in alerts.collect():
+        stored = read_parquet_or_none(spark, f"{alerts_root}/batch_id={batch_id:012d}")
+        shown = [] if stored is None else stored.select("run_id").orderBy("run_id").limit(100).collect()
+        for r in shown:
             log.warning("run %s received deliveries after its result was published", r.run_id)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/late")
