@@ -86,6 +86,28 @@ def run_impact_totals(annual: DataFrame) -> DataFrame:
     )
 
 
+def phase_split(annual: DataFrame) -> DataFrame:
+    """Job-years of each run, technology and region split into construction
+    and operation, with each phase's share of the total.
+
+    One aggregation with conditional sums, combined map-side before the
+    shuffle on (run_id, scenario, tech, region), so a run holding most rows
+    still sends one partial row per group and task.
+    """
+    phase = F.col("phase")
+    jobs = annual.filter(F.col("metric") == "jobs")
+    g = jobs.groupBy("run_id", "scenario", "tech", "region").agg(
+        F.coalesce(F.sum(F.when(phase == "construction", F.col("value"))), F.lit(0.0)).alias("construction_job_years"),
+        F.coalesce(F.sum(F.when(phase == "operation", F.col("value"))), F.lit(0.0)).alias("operation_job_years"),
+        F.sum("value").alias("job_years"),
+    )
+    return g.select(
+        "run_id", "scenario", "tech", "region", "construction_job_years", "operation_job_years", "job_years",
+        safe_div("construction_job_years", "job_years").alias("construction_share"),
+        safe_div("operation_job_years", "job_years").alias("operation_share"),
+    )
+
+
 def peak_construction_year(annual: DataFrame) -> DataFrame:
     rows = annual.filter((F.col("phase") == "construction") & (F.col("metric") == "jobs")
                          & (F.col("effect") == "direct"))

@@ -138,6 +138,19 @@ SELECT run_id, scenario, tech, phase, metric, effect, sum(value) AS total,
 FROM annual GROUP BY run_id, scenario, tech, phase, metric, effect"""
 )
 
+PHASE_SPLIT_SQL = (
+    _ANNUAL
+    + """
+SELECT run_id, scenario, tech, region, c AS construction_job_years, o AS operation_job_years,
+       t AS job_years, CASE WHEN t <> 0 THEN c / t END AS construction_share,
+       CASE WHEN t <> 0 THEN o / t END AS operation_share
+FROM (SELECT run_id, scenario, tech, region,
+             coalesce(sum(value) FILTER (WHERE phase = 'construction'), 0) AS c,
+             coalesce(sum(value) FILTER (WHERE phase = 'operation'), 0) AS o,
+             sum(value) AS t
+      FROM annual WHERE metric = 'jobs' GROUP BY run_id, scenario, tech, region) s"""
+)
+
 TOP_JOB_REGIONS_SQL = (
     _ANNUAL
     + """
@@ -854,6 +867,7 @@ def sql_statements() -> dict[str, str]:
         "annual_impacts": ANNUAL_IMPACTS_SQL,
         "rollup_impacts": REGIONAL_AND_NATIONAL_TOTALS_SQL,
         "run_impact_totals": RUN_TOTALS_SQL,
+        "phase_split": PHASE_SPLIT_SQL,
         "top_regions_by_jobs": TOP_JOB_REGIONS_SQL,
         "capacity_by_year": NATIONAL_CAPACITY_SQL,
         "cumulative_jobs": CUMULATIVE_JOBS_SQL,

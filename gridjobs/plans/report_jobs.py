@@ -47,6 +47,10 @@ def run_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rp.run_impact_totals(_b(spark, folder).annual_impacts())
 
 
+def phase_split(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.phase_split(_b(spark, folder).annual_impacts())
+
+
 def peak_construction_year(spark: SparkSession, folder: str) -> DataFrame:
     return rp.peak_construction_year(_b(spark, folder).annual_impacts())
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridjobs.functions.columns import digits_to_int, number_text, percent_share
 from gridjobs.operators.facts import current_facts, lowercase_keys
 from gridjobs.operators.prepare import expand_scenarios, grid_problems
+from gridjobs.operators.reports import phase_split
 from gridjobs.operators.timeline import annualise, interpolate_operation, spread_construction, year_grid, zero_fill
 from gridjobs.schemas import RAW_FACTS
 from gridjobs.sources.tables import rename_columns, scan_facts
@@ -367,3 +368,39 @@ def test_custom_model_sees_each_row_and_phase_once(spark):
             assert r.raw_value is None or math.isnan(r.raw_value)
         else:
             assert math.isclose(r.raw_value, w, rel_tol=1e-9)
+
+
+def test_phase_split_against_plain_sums(spark):
+    cols = "run_id string, scenario string, tech string, region string, phase string, metric string, " \
+        "effect string, year int, value double"
+    rows = [
+        # both phases, several effects and years
+        ("r1", "high", "wind", "p1", "construction", "jobs", "direct", 2030, 3.0),
+        ("r1", "high", "wind", "p1", "construction", "jobs", "induced", 2031, 1.0),
+        ("r1", "high", "wind", "p1", "operation", "jobs", "direct", 2031, 4.0),
+        # earnings never count
+        ("r1", "high", "wind", "p1", "operation", "earnings", "direct", 2031, 99.0),
+        # only operation
+        ("r1", "high", "wind", "p2", "operation", "jobs", "direct", 2030, 2.0),
+        # phases cancel: total 0 gives null shares
+        ("r1", "low", "gas-cc", "p1", "construction", "jobs", "direct", 2030, 5.0),
+        ("r1", "low", "gas-cc", "p1", "operation", "jobs", "direct", 2030, -5.0),
+        # only earnings: no row
+        ("r2", "high", "wind", "p1", "construction", "earnings", "direct", 2030, 7.0),
+    ]
+    got = {(r.run_id, r.scenario, r.tech, r.region): r for r in phase_split(spark.createDataFrame(rows, cols)).collect()}
+    want = {}
+    for run, scen, tech, region, phase, metric, _e, _y, v in rows:
+        if metric != "jobs":
+            continue
+        c, o = want.get((run, scen, tech, region), (0.0, 0.0))
+        want[(run, scen, tech, region)] = (c + v, o) if phase == "construction" else (c, o + v)
+    assert set(got) == set(want)
+    for key, (c, o) in want.items():
+        r = got[key]
+        assert (r.construction_job_years, r.operation_job_years, r.job_years) == (c, o, c + o)
+        if c + o == 0:
+            assert r.construction_share is None and r.operation_share is None
+        else:
+            assert r.construction_share == pytest.approx(c / (c + o))
+            assert r.operation_share == pytest.approx(o / (c + o))
