@@ -199,6 +199,10 @@ def unit_fixed_om(spark: SparkSession, folder: str) -> DataFrame:
     return _metric(spark, folder, "om_cost", "capacity_cumulative")
 
 
+def capacity_weighted_unit_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return mx.capacity_weighted_unit_costs(_b(spark, folder).metrics)
+
+
 def unit_variable_om(spark: SparkSession, folder: str) -> DataFrame:
     return _metric(spark, folder, "var_om_cost", "capacity_cumulative")
 

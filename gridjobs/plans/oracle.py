@@ -83,6 +83,20 @@ SELECT run_id, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEG
 FROM prep GROUP BY run_id"""
 )
 
+CAPACITY_WEIGHTED_UNIT_COSTS_SQL = (
+    through_metrics()
+    + """
+SELECT tech, region, CAST(year AS INTEGER) AS year, runs, mw_built,
+       CASE WHEN mw_built <> 0 THEN cap_w / mw_built END AS cap_cost, mw_installed,
+       CASE WHEN mw_installed <> 0 THEN om_w / mw_installed END AS om_cost
+FROM (SELECT tech, region, year, count(DISTINCT run_id) AS runs,
+             sum(capacity_new) FILTER (WHERE cap_cost IS NOT NULL) AS mw_built,
+             sum(cap_cost * capacity_new) AS cap_w,
+             sum(capacity_cumulative) FILTER (WHERE om_cost IS NOT NULL) AS mw_installed,
+             sum(om_cost * capacity_cumulative) AS om_w
+      FROM um GROUP BY tech, region, year) g"""
+)
+
 UNIT_METRICS_SQL = (
     through_metrics()
     + """
@@ -861,6 +875,7 @@ def sql_statements() -> dict[str, str]:
         "prepare_inputs": PREPARED_INPUTS_SQL,
         "year_bounds": YEAR_BOUNDS_SQL,
         "unit_metrics": UNIT_METRICS_SQL,
+        "capacity_weighted_unit_costs": CAPACITY_WEIGHTED_UNIT_COSTS_SQL,
         "evaluate_impacts": ONE_PROJECT_IMPACTS_SQL,
         "scale_impacts": SCALED_IMPACTS_SQL,
         "solve_year_impacts": SOLVE_YEAR_IMPACTS_SQL,

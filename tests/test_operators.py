@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridjobs.functions.columns import digits_to_int, number_text, percent_share
 from gridjobs.operators.facts import current_facts, lowercase_keys
+from gridjobs.operators.metrics import capacity_weighted_unit_costs
 from gridjobs.operators.prepare import expand_scenarios, grid_problems
 from gridjobs.operators.reports import phase_split
 from gridjobs.operators.timeline import annualise, interpolate_operation, spread_construction, year_grid, zero_fill
@@ -404,3 +405,26 @@ def test_phase_split_against_plain_sums(spark):
         else:
             assert r.construction_share == pytest.approx(c / (c + o))
             assert r.operation_share == pytest.approx(o / (c + o))
+
+
+def test_capacity_weighted_unit_costs_against_plain_sums(spark):
+    cols = "run_id string, tech string, region string, year int, capacity_new double, cap_cost double, " \
+        "capacity_cumulative double, om_cost double"
+    rows = [
+        ("r1", "wind", "p1", 2030, 100.0, 2.0, 300.0, 0.5),
+        ("r2", "wind", "p1", 2030, 300.0, 1.0, 100.0, 1.5),
+        # no unit cost: its capacity is no weight
+        ("r3", "wind", "p1", 2030, 500.0, None, 900.0, None),
+        # weights cancel: means are null
+        ("r1", "gas-cc", "p2", 2040, 10.0, 4.0, 5.0, 1.0),
+        ("r2", "gas-cc", "p2", 2040, -10.0, 6.0, -5.0, 3.0),
+    ]
+    got = {(r.tech, r.region, r.year): r for r in
+           capacity_weighted_unit_costs(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {("wind", "p1", 2030), ("gas-cc", "p2", 2040)}
+    wind = got[("wind", "p1", 2030)]
+    assert (wind.runs, wind.mw_built, wind.mw_installed) == (3, 400.0, 400.0)
+    assert wind.cap_cost == pytest.approx((100 * 2.0 + 300 * 1.0) / 400)
+    assert wind.om_cost == pytest.approx((300 * 0.5 + 100 * 1.5) / 400)
+    gas = got[("gas-cc", "p2", 2040)]
+    assert (gas.runs, gas.mw_built, gas.cap_cost, gas.mw_installed, gas.om_cost) == (2, 0.0, None, 0.0, None)
