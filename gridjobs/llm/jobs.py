@@ -5,10 +5,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gridjobs.llm.copies import find_copies
+from gridjobs.llm.decontamination import find_contained_items
+from gridjobs.llm.mixing import mix_sources
 from gridjobs.llm.passages import remove_repeated_passages
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages of 35 words that repeat are removed."""
-    kept = remove_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"), window=35)
+    kept = remove_repeated_passages(_documents(spark, folder), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain test items of the benchmark, with the share they contain."""
+    return find_contained_items(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of every group of equal texts stays."""
+    return find_copies(_documents(spark, folder)).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a training mix takes from every document."""
+    return mix_sources(_documents(spark, folder))
