@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gridjobs.llm.copies import find_copies
 from gridjobs.llm.decontamination import find_contained_items
 from gridjobs.llm.mixing import mix_sources
+from gridjobs.llm.near_copies import link_near_copies
 from gridjobs.llm.passages import remove_repeated_passages
 
 
@@ -35,3 +36,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a training mix takes from every document."""
     return mix_sources(_documents(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 85% of their four-word shingles."""
+    return link_near_copies(_documents(spark, folder), shingle=4, threshold=0.85)
