@@ -70,6 +70,11 @@ def _ranges(values: np.ndarray, base: int, start: np.ndarray, end: np.ndarray) -
     return mix((sums[end] - sums[start]) * _powers(_inverse(base), len(values) + 1)[start] + (end - start).astype(np.uint64))
 
 
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes data[start:end] for each pair, whatever their position."""
+    return _ranges(_BYTE_VALUES[data], _BYTE_BASE, start, end)
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: np.ndarray = BLANKS) -> Words:
     """Words of the documents whose bytes are data[offsets[i]:offsets[i + 1]]."""
     if lower:
@@ -82,7 +87,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, separ
     begins[cuts] = inside[cuts]
     ends[offsets[1:][offsets[:-1] < offsets[1:]] - 1] = inside[offsets[1:][offsets[:-1] < offsets[1:]] - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, start, end, _ranges(_BYTE_VALUES[data], _BYTE_BASE, start, end), np.searchsorted(start, offsets))
+    return Words(data, start, end, hash_ranges(data, start, end), np.searchsorted(start, offsets))
 
 
 def window_hashes(words: Words, size: int, at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
