@@ -3,19 +3,27 @@ to its whole table. Texts are reported as digests where their content is not ask
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridjobs.llm.copies import find_copies
 from gridjobs.llm.decontamination import find_contained_items
 from gridjobs.llm.mixing import mix_sources
 from gridjobs.llm.near_copies import link_near_copies
 from gridjobs.llm.passages import remove_repeated_passages
+from gridjobs.llm.quality import score_quality, train_quality
+from gridjobs.llm.toxicity import score_toxicity, train_toxicity
+from gridjobs.llm.urls import judge_urls
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _fold(parts: int, part: int) -> Column:
+    """Whether a document belongs to one of `parts` fixed parts of the corpus."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages of 35 words that repeat are removed."""
     kept = remove_repeated_passages(_documents(spark, folder), window=35)
@@ -41,3 +49,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by sharing 85% of their four-word shingles."""
     return link_near_copies(_documents(spark, folder), shingle=4, threshold=0.85)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    documents = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    model = train_toxicity(documents, labels.where(~_fold(5, 0)))
+    return score_toxicity(documents, model).select(
+        "doc_id", _fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from good ones among three quarters of them."""
+    documents = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    model = train_quality(documents.where(~_fold(4, 2)), labels.where(~_fold(4, 2)))
+    return score_quality(documents.select("doc_id", "text"), model).select(
+        "doc_id", _fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is blocked, and the rule that says so."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
