@@ -28,6 +28,7 @@ sex-chat.test/free hot-adult.test/x xxx-adult.test/gallery escort-x.test/city nu
 spam-links.test/a link-farm.test/seo www.spam-blog.test/post blog.farm-links.test/de/6 seo-spam.test/backlinks
 ads-click.test/redirect m.ad-track.test/pixel track-ads.test/c blog.click-ads.test/go popup-ads.test/en/2
 tracker-ads.test/t adserver-track.test/b banner-ads.test/img free-download-crack.test/keygen warez-crack.test/serial
+spam-network.test/en/31 www.content-farm.test/en/2 web-spam.test/es/7 article-farm.test/de/40 m.track-clicks.test/es/6
 malware-download.test/exe phish-login.test/verify free-iphone.test/claim payday-loans.test/fast cheap-loans.test/apply
 """.split()
 KEPT_URLS = """
