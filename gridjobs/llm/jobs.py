@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridjobs.llm.copies import find_copies
 from gridjobs.llm.decontamination import find_contained_items
+from gridjobs.llm.language_model import score_texts, train_language_model
 from gridjobs.llm.mixing import mix_sources
 from gridjobs.llm.near_copies import link_near_copies
 from gridjobs.llm.passages import remove_repeated_passages
+from gridjobs.llm.personal_data import KINDS, locate_personal_data
 from gridjobs.llm.quality import score_quality, train_quality
 from gridjobs.llm.toxicity import score_toxicity, train_toxicity
 from gridjobs.llm.urls import judge_urls
@@ -72,3 +74,27 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is blocked, and the rule that says so."""
     return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and spans by kind."""
+    found = locate_personal_data(_documents(spark, folder))
+    counted = KINDS[:4]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in counted]
+    return found.select("doc_id", *counts, F.sha2(joined(of(*counted)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under models learned from six sevenths of them."""
+    documents = _documents(spark, folder)
+    model = train_language_model(documents.where(~_fold(7, 2)))
+    return score_texts(documents, model).select(
+        "doc_id", _fold(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
