@@ -11,9 +11,10 @@ period with both i + k and j + k in the set. Two equal windows of `window` words
 therefore always share an equal, aligned anchor of window - period + 1 words.
 Only around anchors that repeat are full windows hashed and compared.
 
-Hashes travel packed, one binary value per task and bucket. A hash that occurs
+Hashes travel packed, one row per task and receiving partition, and so do the
+positions found to repeat on their way back to their documents. A hash that occurs
 several times within a task is settled there and sent once, so the most frequent
-passage costs a bucket no more than one entry per task.
+passage costs a partition no more than one entry per task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from gridjobs.llm.words import find_words, text_slices, window_hashes
+from gridjobs.llm.words import find_words, mix, text_slices, window_hashes
 
 # Period -> residues whose differences take every value modulo the period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -51,10 +52,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
         F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.col("text").cast("binary").alias("text"))
     period, residues = cover_for(window)
 
-    anchors = texts.select("row_key", "text").mapInArrow(_anchor_packets(window, period, residues, 4 * partitions), PACKET)
+    anchors = texts.select("row_key", "text").mapInArrow(_anchor_packets(window, period, residues, partitions), PACKET)
     near = _repeated(anchors, partitions)
     windows = (texts.select("row_key", "doc_id", "text").join(near, "row_key")
-               .mapInArrow(_window_packets(window, period, 4 * partitions), PACKET))
+               .mapInArrow(_window_packets(window, period, partitions), PACKET))
     repeated = _repeated(windows, partitions)
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     return (texts.join(repeated, "row_key", "left")
@@ -63,8 +64,25 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
 
 def _repeated(packets: DataFrame, partitions: int) -> DataFrame:
     """(row_key, positions) of the hashes that occur more than once."""
-    found = packets.repartition(partitions, "bucket").mapInArrow(_match, "row_key bigint, positions array<int>")
-    return found.groupBy("row_key").agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    found = packets.repartitionById(partitions, "bucket").mapInArrow(_match(partitions), PACKET)
+    return found.repartitionById(partitions, "bucket").mapInArrow(_gather, "row_key bigint, positions array<int>")
+
+
+def _packed(buckets: int, by: np.ndarray, hashes: np.ndarray | None, keys: np.ndarray | None, positions: np.ndarray | None) -> Iterator[tuple]:
+    """A row for each bucket that `by` assigns entries to."""
+    bucket = (by % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for part in np.split(order, cuts[1:]) if len(order) else ():
+        yield (int(bucket[part[0]]), None if hashes is None else hashes[part].tobytes(),
+               # neighbours mostly share a document: differences compress well
+               None if keys is None else np.diff(keys[part], prepend=0).tobytes(),
+               None if keys is None else positions[part].tobytes())
+
+
+def _packet_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "hashes", "keys", "positions"])
 
 
 class _Packer:
@@ -90,52 +108,58 @@ class _Packer:
         several = np.zeros(len(hashes), dtype=bool)
         several[order] = np.repeat(counts > 1, counts)
         once, told = ~several, hashes[order][runs[counts > 1]]
-        rows = [*self._packed(hashes[once], hashes[once], keys[once], positions[once]),
-                *self._packed(told, told, None, None),
-                *self._packed(keys[several].view(np.uint64), None, keys[several], positions[several])]
-        names = ["bucket", "hashes", "keys", "positions"]
-        types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    def _packed(self, by, hashes, keys, positions):
-        bucket = (by % np.uint64(self.buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        for part in np.split(order, cuts[1:]) if len(order) else ():
-            yield (int(bucket[part[0]]), None if hashes is None else hashes[part].tobytes(),
-                   # neighbours mostly share a document: differences compress well
-                   None if keys is None else np.diff(keys[part], prepend=0).tobytes(),
-                   None if keys is None else positions[part].tobytes())
-
-
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within one bucket: positions whose hash another position or task also has."""
-    asked, told, settled = [], [], []
-    for batch in batches:
-        for h, k, p in zip(*(batch.column(c).to_pylist() for c in ("hashes", "keys", "positions"))):
-            hashes = None if h is None else np.frombuffer(h, dtype=np.uint64)
-            if k is None:
-                told.append(hashes)
-                continue
-            at = (np.cumsum(np.frombuffer(k, dtype=np.int64)), np.frombuffer(p, dtype=np.int32))
-            (settled if h is None else asked).append(at if h is None else (*at, hashes))
-    found = settled
-    if asked:
-        keys, positions, hashes = (np.concatenate(x) for x in zip(*asked))
-        everything = np.sort(np.concatenate([hashes, *told, *told]))
-        again = np.unique(everything[1:][everything[1:] == everything[:-1]])
-        if len(again):
-            hit = again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes
-            found = [*settled, (keys[hit], positions[hit])]
+        yield _packet_batch([*_packed(self.buckets, hashes[once], hashes[once], keys[once], positions[once]),
+                             *_packed(self.buckets, told, told, None, None),
+                             *_packed(self.buckets, mix(keys[several].view(np.uint64)), None, keys[several], positions[several])])
+
+
+def _unpacked(keys: bytes, positions: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(np.frombuffer(keys, dtype=np.int64)), np.frombuffer(positions, dtype=np.int32)
+
+
+def _match(buckets: int) -> Callable:
+    """Within one partition: positions whose hash another position or task also has,
+    packed by document."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, told, found = [], [], []
+        for batch in batches:
+            for h, k, p in zip(*(batch.column(c).to_pylist() for c in ("hashes", "keys", "positions"))):
+                hashes = None if h is None else np.frombuffer(h, dtype=np.uint64)
+                if k is None:
+                    told.append(hashes)
+                else:
+                    (found if h is None else asked).append(_unpacked(k, p) if h is None else (*_unpacked(k, p), hashes))
+        if asked:
+            keys, positions, hashes = (np.concatenate(x) for x in zip(*asked))
+            everything = np.sort(np.concatenate([hashes, *told, *told]))
+            again = np.unique(everything[1:][everything[1:] == everything[:-1]])
+            if len(again):
+                hit = again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes
+                found.append((keys[hit], positions[hit]))
+        if found:
+            keys, positions = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(keys, kind="stable")
+            keys, positions = keys[order], positions[order]
+            if len(keys):
+                yield _packet_batch(list(_packed(buckets, mix(keys.view(np.uint64)), None, keys, positions)))
+
+    return match
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per document with all its positions."""
+    found = [_unpacked(k, p) for batch in batches for k, p in zip(*(batch.column(c).to_pylist() for c in ("keys", "positions")))]
     if found:
         keys, positions = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(keys, kind="stable")
         keys, positions = keys[order], positions[order]
-        for i in range(0, len(keys), FLUSH_HASHES):
-            k, p = keys[i : i + FLUSH_HASHES], positions[i : i + FLUSH_HASHES]
-            runs = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(runs, len(k)), pa.int32()), pa.array(p, pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(k[runs], pa.int64()), lists], ["row_key", "positions"])
+        runs = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        ends = np.append(runs[1:], len(keys))
+        for i in range(0, len(runs), 5_000):
+            first, last = runs[i : i + 5_000], ends[i : i + 5_000]
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, last[-1]) - first[0], pa.int32()), pa.array(positions[first[0] : last[-1]], pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first], pa.int64()), lists], ["row_key", "positions"])
 
 
 def _anchor_packets(window: int, period: int, residues: tuple[int, ...], buckets: int) -> Callable:
