@@ -13,17 +13,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node. Repeated edges, loops and both directions are allowed."""
     checkpoint_root(edges.sparkSession)
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
-    while True:
+    while not _are_stars(edges):
         edges = _small_star(_large_star(edges)).checkpoint()
-        # In a graph of stars every edge leads to the smallest node and contraction changes nothing.
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger node has one neighbour, which has no smaller one itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    sums = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return sums.where("up > 1 or up = 1 and down > 0").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links the larger neighbours of each node to the smallest of all its neighbours."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -6,14 +6,14 @@ The join finds every pair with |A & B| / |A | B| >= threshold:
 2. All shingles are put into one order, rarest first, by a count table of fixed
    size that covers the whole corpus. Two similar sets must share a shingle among
    the first |A| - ceil(threshold * |A|) + 1 of each. Within the documents that
-   share such a shingle, neighbours by set size are chained, so a shingle with n
-   documents costs n rows and never all pairs. Connected chains are the blocks
-   outside which no document has a link.
+   share such a shingle, those whose sizes allow a link, directly or through others,
+   are tied to the smallest of them, so a shingle with n documents costs n rows and
+   never all pairs. Connected ties are the blocks outside which no document has a link.
 3. Within a block, a T-occurrence search over its inverted lists finds the links:
    a partner must occur in T of a document's lists. DivideSkip merges the short
    lists, in which it must occur T - L times, and probes the L longest ones by
    binary search. Partners that are already connected are not looked at again.
-   A block beyond BLOCK_SHINGLES is dealt into parts, and every pair of parts is
+   A block beyond BLOCK_SHINGLES is dealt into parts of that size, and every pair of parts is
    searched by a task of its own.
 """
 
@@ -71,11 +71,12 @@ def link_near_copies(documents: DataFrame, shingle: int = 5, threshold: float =
     texts = texts.where("doc_id is not null")
     first = texts.mapInArrow(_first_shingles(shingle, percent, counts), "shingle bigint, doc_id bigint, n int")
     by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
-    chains = (first.withColumn("before", F.lag("doc_id").over(by_size)).withColumn("n_before", F.lag("n").over(by_size))
-              .where(F.col("n_before") * 10_000 >= F.col("n") * percent).select(F.col("doc_id").alias("a"), F.col("before").alias("b")))
+    apart = F.coalesce(F.lag("n").over(by_size) * 10_000 < F.col("n") * percent, F.lit(True))
+    ties = (first.withColumn("apart", apart).select(F.col("doc_id").alias("a"), F.last(F.when(F.col("apart"), F.col("doc_id")), ignorenulls=True).over(by_size).alias("b"))
+            .where("a <> b"))
     # The documents that stand for others take their place before blocks are formed.
     standing = equal.select(F.col("stands_id").alias("doc_id"))
-    blocks = connected_components(chains).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
+    blocks = connected_components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     blocks = blocks.join(standing, "doc_id", "left_semi").join(sets.select("doc_id", "n_shingles"), "doc_id").distinct()
     sizes = blocks.groupBy("block").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
@@ -103,7 +104,10 @@ def _summaries(shingle: int) -> Callable:
             sizes, marks, places = [], [], []
             for _, _, data, offsets in text_slices(batch):
                 hashes, cuts = shingle_sets(data, offsets, shingle)
-                places.append((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64))
+                places.append((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int32))
+                if len(places) == 8:
+                    table += np.bincount(np.concatenate(places), minlength=len(table))
+                    places = [places[0][:0]]
                 # two sums of independent values tell sets apart
                 pair = np.stack([hashes, (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)], axis=1)
                 sums = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(pair, axis=0, dtype=np.uint64)])
@@ -208,43 +212,50 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     n_sets, sizes = len(sets), np.array([len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    values, owner = values[order], np.repeat(np.arange(n_sets), sizes)[order]
+    values, owner = values[order], np.repeat(np.arange(n_sets, dtype=np.int32), sizes)[order]
     starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
     lengths, keys = np.diff(np.append(starts, len(values))), values[starts]
     postings = np.repeat(np.arange(len(starts)), lengths) * n_sets + owner
     group, links = np.arange(n_sets), []
 
-    def linked(query: int, other: int, probed: np.ndarray, shared: int) -> bool:
-        """Adds the probed lists that hold `other` to those in which it was met."""
-        probes = probed * n_sets + other
+    def probe(lists: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """In how many of the lists each set occurs: by binary search, or by merging
+        the lists where that is less work."""
+        if len(lists) * len(others) * 4 > lengths[lists].sum():
+            merged = [owner[starts[k] : starts[k] + lengths[k]] for k in lists]
+            return np.bincount(np.concatenate([*merged, owner[:0]]), minlength=n_sets)[others]
+        probes = lists[None, :] * n_sets + others[:, None]
         at = np.minimum(np.searchsorted(postings, probes), len(postings) - 1)
-        shared += int(np.count_nonzero(postings[at] == probes))
-        if shared * 10_000 < percent * (sizes[query] + sizes[other] - shared):
-            return False
-        links.append((int(query), int(other)))
-        group[group == group[other]] = group[query]
-        return True
-
-    for query in np.argsort(sizes, kind="stable"):
-        n, lists = sizes[query], np.searchsorted(keys, sets[query])
+        return np.count_nonzero(postings[at] == probes, axis=1)
+
+    def link(query: int, others: np.ndarray, shared: np.ndarray) -> None:
+        for other in others[shared * 10_000 >= percent * (sizes[query] + sizes[others] - shared)]:
+            if group[other] != group[query]:
+                links.append((int(query), int(other)))
+                group[group == group[other]] = group[query]
+
+    by_size = np.argsort(sizes, kind="stable")
+    # Copies of one text are neighbours by size more often than not.
+    for other, query in zip(by_size, by_size[1:]):
+        link(query, np.array([other]), probe(np.searchsorted(keys, sets[query]), np.array([other])))
+    # A link between two groups shows from either side: the largest need not search.
+    largest = np.bincount(group).argmax()
+    for query in by_size:
+        if group[query] == group[largest]:
+            continue
+        lists = np.searchsorted(keys, sets[query])
         lists = lists[np.argsort(lengths[lists], kind="stable")]
         lists = lists[lengths[lists] > 1]
-        # Partners are no larger than the query here, so they share at least this much.
-        least = int(_needed(n, percent))
+        # Whatever its size, a partner shares at least this much.
+        least = int(_needed(sizes[query], percent))
         if len(lists) < least:
             continue
         short, long = lists[: len(lists) - least + 1], lists[len(lists) - least + 1 :]
         merged = np.concatenate([owner[starts[k] : starts[k] + lengths[k]] for k in short])
-        merged = merged[(sizes[merged] <= n) & (sizes[merged] >= least) & (group[merged] != group[query])]
-        # In a large group of copies the first partner mostly settles all others.
-        if len(merged) > n_sets and linked(query, merged[0], lists, 0):
-            merged = merged[group[merged] != group[query]]
-        found, times = np.unique(merged, return_counts=True)
-        order = np.argsort(-times, kind="stable")
-        found, times = found[order], times[order]
-        while len(found):
-            linked(query, found[0], long, int(times[0]))
-            rest = group[found] != group[query]
-            rest[0] = False
-            found, times = found[rest], times[rest]
+        merged = merged[group[merged] != group[query]]
+        merged = merged[(sizes[merged] >= least) & (_needed(sizes[merged], percent) <= sizes[query])]
+        times = np.bincount(merged, minlength=n_sets)
+        found = np.flatnonzero(times)
+        if len(found):
+            link(query, found, times[found] + probe(long, found))
     return links
