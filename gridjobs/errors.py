@@ -10,4 +10,8 @@ class RejectedRunsError(ValueError):
 
 
 class AlreadyPublishedError(RuntimeError):
-    """Some requested runs already have a published result."""
+    """Some requested runs already have a published result; ``runs`` holds them all."""
+
+    def __init__(self, message: str, runs=None):
+        super().__init__(message)
+        self.runs = runs

@@ -89,7 +89,7 @@ def validate_configuration(cfg: ConfigTables, opts: ImpactOptions = ImpactOption
 
 def assert_valid_configuration(cfg: ConfigTables, opts: ImpactOptions = ImpactOptions()) -> None:
     """Raises with every violation when the configuration breaks a rule."""
-    bad = validate_configuration(cfg, opts).limit(50).collect()
+    bad = validate_configuration(cfg, opts).collect()
     if bad:
         listed = "; ".join(f"{r.rule} {r.table_name} {r.subject}" for r in bad)
         raise ConfigurationError(f"configuration violations: {listed}")

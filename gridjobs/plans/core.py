@@ -108,20 +108,20 @@ class ImpactBatch:
         counted on the stored sums."""
         return self.prepared.runs_fit
 
-    def report(self, examples: int = 20) -> None:
+    def report(self) -> None:
         """Logs the refused runs and the rows whose phase cannot be evaluated:
-        counts per reason and per phase, plus a few examples of each (small
-        jobs over the stored sums; nothing unbounded reaches the driver)."""
+        counts per reason and per phase, then every one of them, streamed a
+        partition at a time from the stored sums."""
         rejected = self.prepared.rejected
         for r in rejected.groupBy("reason").count().collect():
             log.warning("%d runs refused for %s", r["count"], r["reason"])
-        for r in rejected.orderBy("run_id", "reason").limit(examples).collect():
+        for r in rejected.orderBy("run_id", "reason").toLocalIterator():
             log.warning("refused run %s: %s %s", r.run_id, r.reason, list(r.bad_years or []))
         invalid = invalid_model_rows(bind_variables(self.metrics))
         for r in invalid.groupBy("phase").count().collect():
             log.warning("%d prepared rows cannot be evaluated for %s: a variable it uses is null",
                         r["count"], r.phase)
-        for r in invalid.orderBy("run_id", "tech", "region", "year", "phase").limit(examples).collect():
+        for r in invalid.orderBy("run_id", "tech", "region", "year", "phase").toLocalIterator():
             log.warning("not evaluated: %s %s %s %s %s, null %s", r.run_id, r.tech, r.region, r.year, r.phase,
                         list(r.nulls))
 

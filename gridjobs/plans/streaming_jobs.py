@@ -58,7 +58,7 @@ def late_deliveries_into(spark: SparkSession, source: str, catalog: DataFrame, s
         alerts = first.join(published, "run_id").withColumn("alert", F.lit("result is stale"))
         dv.write_partial(alerts, alerts_root, batch_id)
         stored = read_parquet_or_none(spark, f"{alerts_root}/batch_id={batch_id:012d}")
-        shown = [] if stored is None else stored.select("run_id").orderBy("run_id").limit(100).collect()
+        shown = [] if stored is None else stored.select("run_id").orderBy("run_id").toLocalIterator()
         for r in shown:
             log.warning("run %s received deliveries after its result was published", r.run_id)
 

@@ -28,16 +28,6 @@ CONFIG_BROADCAST_ROWS = 1_000_000
 # Session setting that records whether the loaded configuration passed the check.
 BROADCAST_CONF = "gridjobs.config.broadcast"
 
-# Configuration tables whose rows may arrive as exact copies.
-_COPIED_TABLES = (
-    "model_constants",
-    "local_shares",
-    "tech_outputs",
-    "cost_structure",
-    "impact_multipliers",
-    "regional_values",
-)
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -55,10 +45,7 @@ def as_instants(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads one table of a folder of Parquet tables."""
-    df = as_instants(spark.read.parquet(table_path(folder, name)))
-    if name in _COPIED_TABLES:
-        df = df.dropDuplicates()
-    return df
+    return as_instants(spark.read.parquet(table_path(folder, name)))
 
 
 def read_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
