@@ -213,11 +213,24 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
     values, owner = values[order], np.repeat(np.arange(n_sets, dtype=np.int32), sizes)[order]
-    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    del order
+    # A value of one set alone links nothing and gets no list.
+    same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    shared = same[1:] | same[:-1]
+    starts = np.flatnonzero(~same[:-1][shared])
+    if not len(starts):
+        return []
+    values, owner = values[shared], owner[shared]
     lengths, keys = np.diff(np.append(starts, len(values))), values[starts]
-    postings = np.repeat(np.arange(len(starts)), lengths) * n_sets + owner
+    del values, same, shared
+    postings = np.repeat(np.arange(len(starts)) * n_sets, lengths)
+    postings += owner
     group, links = np.arange(n_sets), []
 
+    def lists_of(query: int) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, sets[query]), len(keys) - 1)
+        return at[keys[at] == sets[query]]
+
     def probe(lists: np.ndarray, others: np.ndarray) -> np.ndarray:
         """In how many of the lists each set occurs: by binary search, or by merging
         the lists where that is less work."""
@@ -237,15 +250,14 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     by_size = np.argsort(sizes, kind="stable")
     # Copies of one text are neighbours by size more often than not.
     for other, query in zip(by_size, by_size[1:]):
-        link(query, np.array([other]), probe(np.searchsorted(keys, sets[query]), np.array([other])))
+        link(query, np.array([other]), probe(lists_of(query), np.array([other])))
     # A link between two groups shows from either side: the largest need not search.
     largest = np.bincount(group).argmax()
     for query in by_size:
         if group[query] == group[largest]:
             continue
-        lists = np.searchsorted(keys, sets[query])
+        lists = lists_of(query)
         lists = lists[np.argsort(lengths[lists], kind="stable")]
-        lists = lists[lengths[lists] > 1]
         # Whatever its size, a partner shares at least this much.
         least = int(_needed(sizes[query], percent))
         if len(lists) < least:
