@@ -7,7 +7,7 @@ latest delivery, ties going to the greatest value with null lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import digits_to_int, nan_to_null
@@ -120,6 +120,20 @@ def late_deliveries(raw: DataFrame, run_catalog: DataFrame) -> DataFrame:
     )
 
 
+def fact_history(raw: DataFrame) -> DataFrame:
+    """Every value a raw key has had, with the time from which and to which it applied.
+
+    Of deliveries with one time the greatest value counts, null lowest; NaN is
+    null. A delivery that repeats the value before it starts no new version.
+    """
+    in_time = Window.partitionBy(*RAW_KEY).orderBy("loaded_at")
+    delivered = raw.groupBy(*RAW_KEY, "loaded_at").agg(F.max(nan_to_null("value")).alias("value"))
+    first = F.row_number().over(in_time) == 1
+    starts = delivered.withColumn("_new", first | ~F.col("value").eqNullSafe(F.lag("value").over(in_time))).filter("_new")
+    return starts.select(*RAW_KEY, F.row_number().over(in_time).alias("version"), "value",
+                         F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_time).alias("valid_to"))
+
+
 def approx_distinct_keys(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct raw keys and zones per run.
 

@@ -89,6 +89,11 @@ def fact_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return fx.fact_quality_profile(b.raw, b.cfg.tech_map, b.cfg.zone_regions, b.opts.first_year)
 
 
+def fact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value each fact has had and when it applied."""
+    return fx.fact_history(_b(spark, folder).raw)
+
+
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     return fx.approx_distinct_keys(_b(spark, folder).raw)
 

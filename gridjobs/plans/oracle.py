@@ -416,6 +416,22 @@ WHERE c.published_at IS NULL
 GROUP BY f.run_id"""
 )
 
+FACT_HISTORY_SQL = """
+WITH delivered AS (
+    SELECT run_id, source_tech, zone_id, year, category, loaded_at,
+           max(CASE WHEN NOT isnan(value) THEN value END) AS value
+    FROM run_facts GROUP BY ALL
+), marked AS (
+    SELECT *, row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w AS starts
+    FROM delivered
+    WINDOW w AS (PARTITION BY run_id, source_tech, zone_id, year, category ORDER BY loaded_at)
+)
+SELECT run_id, source_tech, zone_id, year, category, CAST(row_number() OVER w AS INTEGER) AS version, value,
+       loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+FROM marked WHERE starts
+WINDOW w AS (PARTITION BY run_id, source_tech, zone_id, year, category ORDER BY loaded_at)
+"""
+
 LATE_DELIVERIES_SQL = """
 SELECT f.run_id, c.published_at, count(*) AS late_rows,
        count(DISTINCT (f.source_tech, f.zone_id, f.year, f.category)) AS late_keys,
@@ -909,6 +925,7 @@ def sql_statements() -> dict[str, str]:
         "resolve_requested_runs": RESOLVED_RUNS_SQL,
         "already_published_runs": PUBLISHED_REQUESTED_SQL,
         "pending_runs": PENDING_RUNS_SQL,
+        "fact_history": FACT_HISTORY_SQL,
         "late_deliveries": LATE_DELIVERIES_SQL,
         "fact_quality_profile": FACT_QUALITY_SQL,
         "run_overview": RUN_OVERVIEW_SQL,

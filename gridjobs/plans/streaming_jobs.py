@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ..operators.prepare import prepare_batch
 from ..options import ImpactOptions
-from ..schemas import RAW_FACTS
+from ..schemas import ANNUAL_IMPACTS, RAW_FACTS, REJECTED_RUNS
 from ..session import read_parquet_or_none, work_dir
+from ..sources.sinks import read_runs, replace_runs
 from ..sources.tables import load_config, read_table, table_path
 from ..streaming import deliveries as dv
 from .core import ANNUAL_COLUMNS, ImpactBatch
@@ -26,8 +27,8 @@ from .core import ANNUAL_COLUMNS, ImpactBatch
 log = logging.getLogger(__name__)
 
 
-def _empty(spark: SparkSession, columns_like: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], columns_like.schema)
+LATE_PARTS = "run_id string, source_tech string, zone_id string, year string, category string, rows bigint, last_loaded_at timestamp"
+VOLUME_PARTS = "run_id string, day date, source_tech string, zone_id string, year string, category string, rows bigint, missing bigint"
 
 
 def upserts_into(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def upserts_into(spark: SparkSession, source: str, store: str, files_per_batch:
         dv.upsert_current_facts(batch, table)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/upserts")
-    return dv.read_keyed(spark, table).select(*RAW_FACTS.fieldNames())
+    return read_runs(spark, table, RAW_FACTS)
 
 
 def late_deliveries_into(spark: SparkSession, source: str, catalog: DataFrame, store: str,
@@ -51,7 +52,7 @@ def late_deliveries_into(spark: SparkSession, source: str, catalog: DataFrame, s
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = dv.late_partials(batch, published)
         dv.write_partial(part, parts_root, batch_id)
-        earlier = dv.read_partials(spark, parts_root, before=batch_id)
+        earlier = dv.read_partials(spark, parts_root, LATE_PARTS, before=batch_id)
         first = spark.read.parquet(f"{parts_root}/batch_id={batch_id:012d}").select("run_id").distinct()
         if earlier is not None:
             first = first.join(earlier.select("run_id"), "run_id", "left_anti")
@@ -63,7 +64,7 @@ def late_deliveries_into(spark: SparkSession, source: str, catalog: DataFrame, s
             log.warning("run %s received deliveries after its result was published", r.run_id)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/late")
-    parts = dv.read_partials(spark, parts_root)
+    parts = dv.read_partials(spark, parts_root, LATE_PARTS)
     if parts is None:
         return spark.createDataFrame([], "run_id string, published_at timestamp, late_rows bigint, "
                                          "late_keys bigint, last_loaded_at timestamp")
@@ -78,7 +79,7 @@ def delivery_volume_into(spark: SparkSession, source: str, store: str, files_per
         dv.write_partial(dv.volume_partials(batch), parts_root, batch_id)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/volume")
-    parts = dv.read_partials(spark, parts_root)
+    parts = dv.read_partials(spark, parts_root, VOLUME_PARTS)
     if parts is None:
         return spark.createDataFrame([], "run_id string, day date, rows bigint, keys bigint, missing bigint")
     return dv.volume_totals(parts.drop("batch_id"))
@@ -95,13 +96,10 @@ def rejected_runs_into(spark: SparkSession, source: str, config_folder: str, sto
         runs = dv.upsert_current_facts(batch, facts_table)
         current = dv.current_facts_of(spark, facts_table, runs)
         rejected = prepare_batch(current, cfg, opts).rejected
-        dv._replace_runs(dv.with_tombstones(rejected, runs), rejected_table)
+        replace_runs(rejected, rejected_table, runs)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/rejected")
-    out = dv.read_keyed(spark, rejected_table)
-    if out is None:
-        return spark.createDataFrame([], "run_id string, reason string, bad_years array<int>")
-    return out.select("run_id", "reason", "bad_years")
+    return read_runs(spark, rejected_table, REJECTED_RUNS)
 
 
 def annual_impacts_into(spark: SparkSession, source: str, config_folder: str, store: str,
@@ -116,13 +114,10 @@ def annual_impacts_into(spark: SparkSession, source: str, config_folder: str, st
         current = dv.current_facts_of(spark, facts_table, runs)
         job = ImpactBatch(spark, config_folder, opts, raw_facts=current)
         annual = job.annual_impacts().select(*ANNUAL_COLUMNS)
-        dv._replace_runs(dv.with_tombstones(annual, runs), impacts_table)
+        replace_runs(annual, impacts_table, runs)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/annual")
-    out = dv.read_keyed(spark, impacts_table)
-    if out is None:
-        return ImpactBatch(spark, config_folder, opts, materialise=False).annual_impacts().limit(0)
-    return out.select(*ANNUAL_COLUMNS)
+    return read_runs(spark, impacts_table, ANNUAL_IMPACTS)
 
 
 def stream_fact_upserts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ they are loaded (one small job); while every one is within
 ``CONFIG_BROADCAST_ROWS`` the joins of facts against them are broadcast,
 otherwise the hint is dropped and Spark plans an ordinary shuffled join
 (adaptive execution may still broadcast a side it measures to be small).
-Tables whose rows may be delivered as copies are de-duplicated on load.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 log = logging.getLogger(__name__)
 
@@ -33,24 +32,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def as_instants(df: DataFrame) -> DataFrame:
-    """Reads wall-clock timestamps (Parquet without a time zone) as Spark
-    timestamps, so every job reports one timestamp type and stored times can
-    be compared with times the jobs stamp themselves."""
-    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
-    if not ntz:
-        return df
-    return df.withColumns({c: F.col(c).cast(TimestampType()) for c in ntz})
+def read_instants(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet files with wall-clock times (stored without a time zone) read as
+    UTC, whatever the session's zone, so that they compare with the times that
+    the jobs stamp themselves and with those that streams read."""
+    schema = spark.read.parquet(*paths).schema
+    fields = [StructField(f.name, TimestampType(), f.nullable) if isinstance(f.dataType, TimestampNTZType) else f
+              for f in schema.fields]
+    return spark.read.schema(StructType(fields)).parquet(*paths)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads one table of a folder of Parquet tables."""
-    return as_instants(spark.read.parquet(table_path(folder, name)))
+    return read_instants(spark, table_path(folder, name))
 
 
 def read_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw fact deliveries: repeats, corrections, NaN and mixed case included."""
-    return as_instants(spark.read.parquet(table_path(folder, "run_facts"))).select(
+    return read_table(spark, folder, "run_facts").select(
         "run_id", "source_tech", "zone_id", "year", "category", "value", "loaded_at"
     )
 
@@ -83,14 +82,12 @@ def scan_facts(spark: SparkSession, paths, fmt: str = "parquet", rename: dict[st
     if fmt == "csv":
         if rename:
             source = [rename_back(rename).get(f.name, f.name) for f in RAW_FACTS.fields]
-            from pyspark.sql.types import StructField, StructType
-
             schema = StructType([StructField(n, f.dataType, True) for n, f in zip(source, RAW_FACTS.fields)])
         else:
             schema = RAW_FACTS
         df = scan_csv(spark, paths, schema)
     elif fmt == "parquet":
-        df = as_instants(spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths))))
+        df = read_instants(spark, *([paths] if isinstance(paths, str) else paths))
     else:
         raise ValueError(f"unknown fact format {fmt!r}; use 'parquet' or 'csv'")
     if rename:

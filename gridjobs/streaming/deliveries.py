@@ -13,9 +13,8 @@ unfinished batch, and every write below is idempotent under replay:
   counts under its own batch id, overwritten on replay, and are summed on
   read.
 
-A run whose keyed rows vanish (say it became rejected) keeps one tombstone
-row with ``_present = false`` so that its partition is replaced; readers
-drop tombstones.
+A run whose keyed rows vanish (say it became rejected) is stored as empty, so
+that its partition is replaced.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from ..operators.facts import current_facts
 from ..schemas import RAW_FACTS, RAW_KEY
 from ..session import checkpoint_root, read_parquet_or_none
+from ..sources.sinks import read_runs, replace_runs
 
 
 def fact_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,27 +67,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _replace_runs(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
-
-
-def with_tombstones(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """rows plus one tombstone per listed run without rows."""
-    present = rows.withColumn("_present", F.lit(True))
-    gone = runs.select("run_id").distinct().join(rows.select("run_id"), "run_id", "left_anti")
-    fillers = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "run_id"]
-    tomb = gone.select("run_id", *fillers, F.lit(False).alias("_present"))
-    return present.unionByName(tomb)
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    df = read_parquet_or_none(spark, path)
-    if df is None:
-        return None
-    return df.filter(F.col("_present")).drop("_present") if "_present" in df.columns else df
-
-
 # Current facts -----------------------------------------------------------------
 
 def upsert_current_facts(batch: DataFrame, table: str) -> DataFrame:
@@ -95,18 +74,14 @@ def upsert_current_facts(batch: DataFrame, table: str) -> DataFrame:
     table and returns the affected run ids."""
     spark = batch.sparkSession
     runs = _cut(batch.select("run_id").distinct())
-    existing = read_parquet_or_none(spark, table)
-    merged = batch.select(*RAW_FACTS.fieldNames())
-    if existing is not None:
-        merged = merged.unionByName(
-            existing.join(runs, "run_id", "left_semi").select(*RAW_FACTS.fieldNames()))
-    merged = _cut(current_facts(merged).select(*RAW_FACTS.fieldNames()))
-    _replace_runs(merged, table)
+    stored = read_runs(spark, table, RAW_FACTS).join(runs, "run_id", "left_semi")
+    merged = batch.select(*RAW_FACTS.fieldNames()).unionByName(stored)
+    replace_runs(_cut(current_facts(merged).select(*RAW_FACTS.fieldNames())), table)
     return runs
 
 
 def current_facts_of(spark: SparkSession, table: str, runs: DataFrame) -> DataFrame:
-    return spark.read.parquet(table).join(runs, "run_id", "left_semi").select(*RAW_FACTS.fieldNames())
+    return read_runs(spark, table, RAW_FACTS).join(runs, "run_id", "left_semi")
 
 
 # Per-batch partial counts ------------------------------------------------------------
@@ -116,8 +91,8 @@ def write_partial(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id:012d}")
 
 
-def read_partials(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    df = read_parquet_or_none(spark, root)
+def read_partials(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame | None:
+    df = read_parquet_or_none(spark, root, f"{schema}, batch_id bigint")
     if df is None:
         return None
     if before is not None:
