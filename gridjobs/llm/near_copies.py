@@ -101,13 +101,10 @@ def _summaries(shingle: int) -> Callable:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, names = np.zeros(1 << COUNT_BITS, dtype=np.int64), ["doc_id", "n_shingles", "set_hash", "part", "counts"]
         for batch in batches:
-            sizes, marks, places = [], [], []
+            sizes, marks = [], []
             for _, _, data, offsets in text_slices(batch):
                 hashes, cuts = shingle_sets(data, offsets, shingle)
-                places.append((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int32))
-                if len(places) == 8:
-                    table += np.bincount(np.concatenate(places), minlength=len(table))
-                    places = [places[0][:0]]
+                np.add.at(table, (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
                 # two sums of independent values tell sets apart
                 pair = np.stack([hashes, (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)], axis=1)
                 sums = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(pair, axis=0, dtype=np.uint64)])
@@ -115,7 +112,6 @@ def _summaries(shingle: int) -> Callable:
                 sizes.append(np.diff(cuts))
             n = len(marks)
             if n:
-                table += np.bincount(np.concatenate(places), minlength=len(table))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(np.concatenate(sizes), pa.int64()), pa.array(marks, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
         parts = [zlib.compress(p.astype(np.uint32).tobytes(), 1) for p in np.split(table, COUNT_PARTS)]
