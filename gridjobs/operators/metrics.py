@@ -83,11 +83,6 @@ def with_unit_metrics(inputs: DataFrame, tech_params: DataFrame) -> DataFrame:
     return inputs.join(small(tech_params), "tech", "inner").withColumns(_metric_columns())
 
 
-def unit_metrics(inputs: DataFrame, cfg: ConfigTables, adjust_om: bool = True) -> DataFrame:
-    keys = [c for c in ("run_id", "scenario", "tech", "region", "year") if c in inputs.columns]
-    return with_unit_metrics(inputs, tech_parameters(cfg, adjust_om)).select(*keys, *METRIC_COLUMNS)
-
-
 def capacity_weighted_unit_costs(metrics: DataFrame) -> DataFrame:
     """Capacity-weighted mean unit capital and fixed O&M cost per technology,
     region and year across all runs, to compare the cost inputs of runs.
@@ -96,18 +91,21 @@ def capacity_weighted_unit_costs(metrics: DataFrame) -> DataFrame:
     capacity, over the rows where that unit cost exists; each mean is a ratio
     of sums, so the aggregation combines map-side and a hot key never sends
     its rows to one task. A mean is null when its weights sum to 0.
+    ``metrics`` holds one row per run and key, so rows with a unit cost are
+    the runs behind its mean.
     """
     cap, om = F.col("cap_cost"), F.col("om_cost")
     g = metrics.groupBy("tech", "region", "year").agg(
-        F.count_distinct("run_id").cast("bigint").alias("runs"),
+        F.count(cap).alias("runs_built"),
+        F.count(om).alias("runs_installed"),
         F.sum(F.when(cap.isNotNull(), F.col("capacity_new"))).alias("mw_built"),
         F.sum(cap * F.col("capacity_new")).alias("_cap_w"),
         F.sum(F.when(om.isNotNull(), F.col("capacity_cumulative"))).alias("mw_installed"),
         F.sum(om * F.col("capacity_cumulative")).alias("_om_w"),
     )
     return g.select(
-        "tech", "region", "year", "runs", "mw_built", safe_div("_cap_w", "mw_built").alias("cap_cost"),
-        "mw_installed", safe_div("_om_w", "mw_installed").alias("om_cost"),
+        "tech", "region", "year", "runs_built", "mw_built", safe_div("_cap_w", "mw_built").alias("cap_cost"),
+        "runs_installed", "mw_installed", safe_div("_om_w", "mw_installed").alias("om_cost"),
     )
 
 

@@ -17,7 +17,7 @@ fact side then needs one broadcast join and a five-term sum.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,7 +27,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from ..functions.columns import literal_array, percent_share
 from ..options import BASIS_PHASE, BASIS_VARIABLES, HOURS_PER_YEAR, ImpactOptions
 from ..sources.tables import ConfigTables, small
-from .metrics import tech_parameters, with_unit_metrics
 
 BASES = tuple(BASIS_PHASE)
 
@@ -158,12 +157,6 @@ def evaluate_phases(metrics: DataFrame, coefficients: DataFrame) -> DataFrame:
     ).withColumn("value", F.col("projects") * F.col("raw_value") * F.col("scale"))
 
 
-def scaled_impacts(inputs: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
-    """From unexpanded prepared inputs to scaled impacts of every chosen scenario."""
-    metrics = with_unit_metrics(inputs, tech_parameters(cfg, opts.adjust_om))
-    return evaluate_phases(metrics, impact_coefficients(cfg, opts))
-
-
 def _ship_by_value(fn) -> None:
     """Lets Python workers run a model defined in this package even when the
     package is not installed on them."""
@@ -176,30 +169,38 @@ def _ship_by_value(fn) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def evaluate_custom_model(
-    metrics: DataFrame,
-    model: Callable[[pd.DataFrame], pd.DataFrame],
+def evaluate_custom_models(
+    parameters: DataFrame, tech_specs: DataFrame, models: Mapping[str, Callable[[pd.DataFrame], pd.DataFrame]],
 ) -> DataFrame:
-    """Runs a user-supplied vectorised impact model in place of the coefficient model.
-
-    ``metrics`` holds one row per (row, phase) with its resolved unit
-    variables; ``model`` receives pandas batches of such rows and returns, per
-    input row, rows of (run_id, scenario, tech, region, year, phase, output,
-    raw_value). Batches stream through Arrow in ``mapInPandas``; Spark keeps
-    the partitioning.
+    """Runs a user-supplied vectorised impact model per technology.
+
+    ``parameters`` are resolved parameters in long form. A technology's model
+    receives pandas batches with one row per (run_id, scenario, tech, region,
+    year, phase), the project_size, and a column for every resolved parameter:
+    unit variables, constants, local shares and regional values. It returns
+    rows of those keys, output and raw_value, the impact of one project before
+    scaling. Technologies without a model give no rows.
     """
+    keys = ("run_id", "scenario", "tech", "region", "year", "phase")
     out = StructType(
-        [StructField(c, StringType()) for c in ("run_id", "scenario", "tech", "region")]
-        + [StructField("year", metrics.schema["year"].dataType), StructField("phase", StringType()),
-           StructField("output", StringType()), StructField("raw_value", DoubleType())]
+        [StructField(c, parameters.schema[c].dataType) for c in keys]
+        + [StructField("output", StringType()), StructField("raw_value", DoubleType())]
     )
+    for model in models.values():
+        _ship_by_value(model)
 
-    _ship_by_value(model)
+    is_text = F.col("text_value").isNotNull() & F.col("num_value").isNull()
+    rows = parameters.filter(F.col("tech").isin(*models)).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.when(~is_text, F.struct("param", "num_value")))).alias("_numbers"),
+        F.map_from_entries(F.collect_list(F.when(is_text, F.struct("param", "text_value")))).alias("_texts"),
+    ).join(small(tech_specs.select("tech", "project_size")), "tech")
 
     def run(batches):
-        for pdf in batches:
-            res = model(pdf)
-            if len(res):
-                yield res[[f.name for f in out.fields]]
-
-    return metrics.mapInPandas(run, out)
+        for batch in batches:
+            for tech, part in batch.groupby("tech"):
+                part = part.reset_index(drop=True)
+                known = part[[*keys, "project_size"]]
+                values = pd.DataFrame([{**dict(t), **dict(n)} for t, n in zip(part["_texts"], part["_numbers"])])
+                yield models[tech](known.join(values.drop(columns=known.columns, errors="ignore")))[out.fieldNames()]
+
+    return rows.mapInPandas(run, out)

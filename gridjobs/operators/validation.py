@@ -87,6 +87,14 @@ def validate_configuration(cfg: ConfigTables, opts: ImpactOptions = ImpactOption
     return reduce(DataFrame.unionByName, checks).distinct()
 
 
+def missing_wages(inputs: DataFrame, cfg: ConfigTables) -> DataFrame:
+    """(tech, region, param) of every wage that prepared rows need and the
+    configuration lacks; at most one row per technology, region and wage."""
+    wages = cfg.cost_structure.filter("wage_param is not null").select("tech", F.col("wage_param").alias("param")).distinct()
+    return inputs.select("tech", "region").distinct().join(wages, "tech").join(
+        cfg.regional_values.select("tech", "region", "param"), ["tech", "region", "param"], "left_anti")
+
+
 def assert_valid_configuration(cfg: ConfigTables, opts: ImpactOptions = ImpactOptions()) -> None:
     """Raises with every violation when the configuration breaks a rule."""
     bad = validate_configuration(cfg, opts).collect()
@@ -95,4 +103,4 @@ def assert_valid_configuration(cfg: ConfigTables, opts: ImpactOptions = ImpactOp
         raise ConfigurationError(f"configuration violations: {listed}")
 
 
-__all__ = ["validate_configuration", "assert_valid_configuration", "VIOLATIONS"]
+__all__ = ["validate_configuration", "assert_valid_configuration", "missing_wages", "VIOLATIONS"]

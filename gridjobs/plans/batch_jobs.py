@@ -19,7 +19,9 @@ from ..operators import reshape as rs
 from ..operators import timeline as tl
 from ..operators.validation import validate_configuration as _validate
 from ..options import CATEGORIES, ImpactOptions
-from ..schemas import RAW_KEY
+from ..schemas import AUDIT, PREPARED_INPUTS, RAW_FACTS, RAW_KEY
+from ..session import work_dir
+from ..sources import sinks
 from .core import ImpactBatch
 
 FACT_COLUMNS = (*RAW_KEY, "value")
@@ -31,9 +33,15 @@ def _b(spark: SparkSession, folder: str, **options) -> ImpactBatch:
 
 # Facts ---------------------------------------------------------------------
 
-def ingest_run_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Current facts: the latest delivery of each raw key, NaN as null."""
-    return _b(spark, folder).current.select(*FACT_COLUMNS, "loaded_at")
+def ingest_run_facts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Current facts: the latest delivery of each raw key, NaN as null.
+
+    They are stored as a table partitioned by run and read back; loading runs
+    again replaces theirs and leaves the others. The default is a fresh folder
+    under the session's checkpoint folder."""
+    path = path or work_dir(spark, "current_facts")
+    sinks.replace_runs(_b(spark, folder).current.select(*FACT_COLUMNS, "loaded_at"), path)
+    return sinks.read_runs(spark, path, RAW_FACTS)
 
 
 def parse_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +108,14 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # Preparation ---------------------------------------------------------------
 
-def prepare_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared inputs of accepted runs, scenario 'high'."""
-    return _b(spark, folder).inputs
+def prepare_inputs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Prepared inputs of accepted runs, scenario 'high', stored as a table
+    partitioned by run and read back. Refused runs are reported in the log."""
+    path = path or work_dir(spark, "inputs")
+    b = _b(spark, folder)
+    b.report_refused()
+    sinks.replace_runs(b.inputs, path)
+    return sinks.read_runs(spark, path, PREPARED_INPUTS)
 
 
 def expand_scenarios(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,9 +334,13 @@ def unpivot_outputs(spark: SparkSession, folder: str) -> DataFrame:
     return rs.unpivot_outputs(align_outputs(spark, folder))
 
 
-def impact_audit(spark: SparkSession, folder: str) -> DataFrame:
+def impact_audit(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Prepared rows beside their impacts, stored as headed text files, one
+    folder per run, and read back."""
+    path = path or work_dir(spark, "impact_audit")
     b = _b(spark, folder)
-    return rs.impact_audit(b.inputs, b.solve_year_impacts())
+    sinks.write_runs_csv(rs.impact_audit(b.inputs, b.solve_year_impacts()), path)
+    return sinks.read_runs_csv(spark, path, AUDIT)
 
 
 def annual_impacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,53 +361,37 @@ __all__ = [n for n in dir() if not n.startswith("_")] + ["CATEGORIES"]
 def wage_bill_model(batch):
     """Example user model over resolved parameters (a pandas function).
 
-    Direct labour spending of the phase is the unit cost times the project's
-    kW times the local share of its labour item; direct jobs are that bill
-    divided by a year of work at the regional wage. Earnings are the bill.
+    Direct labour spending of the phase on one project is the unit cost times
+    the project's kW times the local share of its labour item; direct jobs are
+    that bill divided by a year of work at the regional wage. Earnings are the
+    bill, in millions.
     """
-    import numpy as np
     import pandas as pd
 
-    construction = batch["phase"] == "construction"
-    unit = np.where(construction, batch["cap_cost"], batch["om_cost"]).astype("float64")
-    share = np.where(construction, batch["share_installation_labour"], batch["share_om_labour"]).astype("float64")
-    wage = np.where(construction, batch["wage_construction"], batch["wage_operation"]).astype("float64")
-    projects = np.where(construction, batch["projects_built"], batch["projects_operating"]).astype("float64")
-    bill = unit * batch["project_size"].to_numpy(dtype="float64") * 1000.0 * share / 1e6
-    with np.errstate(divide="ignore", invalid="ignore"):
-        jobs = np.where(wage > 0, bill * 1e6 / (wage * 2080.0), np.nan)
-    phase = batch["phase"].to_numpy()
-    keys = batch[["run_id", "scenario", "tech", "region", "year"]]
-    frames = []
-    for metric, raw in (("jobs", jobs), ("earnings", bill)):
-        f = keys.copy()
-        f["phase"] = phase
-        f["output"] = pd.Series(phase).astype(str).str.cat([f"{metric}_direct"] * len(phase), sep="_").to_numpy()
-        f["raw_value"] = raw * projects
-        frames.append(f)
-    return pd.concat(frames, ignore_index=True) if frames else keys.assign(phase=[], output=[], raw_value=[])
-
-
-def evaluate_custom_model(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    """Runs a user-supplied vectorised model per technology on the resolved
-    parameters in place of the coefficient model.
-
-    The parameters of each (row, phase) are pivoted into columns (the unit
-    variables, the shares of the labour items and the regional wages), and
-    the model sees pandas batches of those rows through ``mapInPandas``.
-    The default model is ``wage_bill_model``.
+    # a parameter that no row of the batch has is missing from its columns
+    batch = batch.reindex(columns=batch.columns.union([
+        "cap_cost", "om_cost", "installation_labour", "om_labour", "wage_construction", "wage_operation"]))
+    building = batch["phase"] == "construction"
+
+    def of_phase(construction, operation):
+        return batch[construction].where(building, batch[operation]).astype("float64")
+
+    bill = of_phase("cap_cost", "om_cost") * batch["project_size"] * 1000.0 * of_phase("installation_labour", "om_labour") / 1e6
+    wage = of_phase("wage_construction", "wage_operation")
+    jobs = (bill * 1e6 / (wage * 2080.0)).where(wage > 0)
+    keys = batch[["run_id", "scenario", "tech", "region", "year", "phase"]]
+    return pd.concat([keys.assign(output=batch["phase"] + f"_{metric}_direct", raw_value=raw)
+                      for metric, raw in (("jobs", jobs), ("earnings", bill))], ignore_index=True)
+
+
+def evaluate_custom_model(spark: SparkSession, folder: str, models=None) -> DataFrame:
+    """Runs user-supplied vectorised models in place of the coefficient model.
+
+    ``models`` maps a technology to its function; technologies without one give
+    no rows. By default every technology uses ``wage_bill_model``. See
+    ``operators.model.evaluate_custom_models`` for what a function is given.
     """
     b = _b(spark, folder)
-    params = pm.resolve_parameters(b.metrics, b.cfg, b.opts)
-    wanted = ("share_installation_labour", "share_om_labour", "wage_construction", "wage_operation")
-    p = F.col("param")
-    wide = params.groupBy("run_id", "scenario", "tech", "region", "year", "phase").agg(
-        F.max(F.when(p == "installation_labour", F.col("num_value"))).alias(wanted[0]),
-        F.max(F.when(p == "om_labour", F.col("num_value"))).alias(wanted[1]),
-        F.max(F.when(p == "wage_construction", F.col("num_value"))).alias(wanted[2]),
-        F.max(F.when(p == "wage_operation", F.col("num_value"))).alias(wanted[3]),
-    )
-    metrics = b.metrics.select("run_id", "tech", "region", "year", "project_size", "cap_cost", "om_cost",
-                               "projects_built", "projects_operating")
-    rows = wide.join(metrics, ["run_id", "tech", "region", "year"])
-    return md.evaluate_custom_model(rows, model or wage_bill_model)
+    if models is None:
+        models = {r.tech: wage_bill_model for r in b.cfg.tech_specs.select("tech").collect()}
+    return md.evaluate_custom_models(pm.resolve_parameters(b.metrics, b.cfg, b.opts), b.cfg.tech_specs, models)

@@ -19,6 +19,7 @@ from ..operators.facts import current_facts
 from ..operators.metrics import METRIC_COLUMNS, tech_parameters, with_unit_metrics
 from ..operators.model import evaluate_phases, impact_coefficients
 from ..operators.parameters import bind_variables, invalid_model_rows
+from ..operators.validation import missing_wages
 from ..operators.prepare import PreparedBatch, prepare_batch
 from ..operators.timeline import annualise, year_bounds
 from ..options import CATEGORIES, ImpactOptions
@@ -92,7 +93,12 @@ class ImpactBatch:
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        """Raw and scaled impacts per row, valid phase, scenario and output."""
+        """Raw and scaled impacts per row, valid phase, scenario and output.
+
+        Fails when a region in use lacks a wage, which would leave its impacts out."""
+        missing = missing_wages(self.prepared.inputs, self.cfg).collect()
+        if missing:
+            raise ConfigurationError("regions in use without wages: " + ", ".join(f"{r.tech} {r.region} {r.param}" for r in missing))
         return evaluate_phases(self.metrics, impact_coefficients(self.cfg, self.opts))
 
     def solve_year_impacts(self) -> DataFrame:
@@ -108,15 +114,18 @@ class ImpactBatch:
         counted on the stored sums."""
         return self.prepared.runs_fit
 
-    def report(self) -> None:
-        """Logs the refused runs and the rows whose phase cannot be evaluated:
-        counts per reason and per phase, then every one of them, streamed a
-        partition at a time from the stored sums."""
+    def report_refused(self) -> None:
+        """Logs the refused runs: counts per reason, then every one of them,
+        streamed a partition at a time from the stored sums."""
         rejected = self.prepared.rejected
         for r in rejected.groupBy("reason").count().collect():
             log.warning("%d runs refused for %s", r["count"], r["reason"])
         for r in rejected.orderBy("run_id", "reason").toLocalIterator():
             log.warning("refused run %s: %s %s", r.run_id, r.reason, list(r.bad_years or []))
+
+    def report(self) -> None:
+        """Logs the refused runs and, likewise, the rows whose phase cannot be evaluated."""
+        self.report_refused()
         invalid = invalid_model_rows(bind_variables(self.metrics))
         for r in invalid.groupBy("phase").count().collect():
             log.warning("%d prepared rows cannot be evaluated for %s: a variable it uses is null",

@@ -86,10 +86,12 @@ FROM prep GROUP BY run_id"""
 CAPACITY_WEIGHTED_UNIT_COSTS_SQL = (
     through_metrics()
     + """
-SELECT tech, region, CAST(year AS INTEGER) AS year, runs, mw_built,
-       CASE WHEN mw_built <> 0 THEN cap_w / mw_built END AS cap_cost, mw_installed,
+SELECT tech, region, CAST(year AS INTEGER) AS year, runs_built, mw_built,
+       CASE WHEN mw_built <> 0 THEN cap_w / mw_built END AS cap_cost, runs_installed, mw_installed,
        CASE WHEN mw_installed <> 0 THEN om_w / mw_installed END AS om_cost
-FROM (SELECT tech, region, year, count(DISTINCT run_id) AS runs,
+FROM (SELECT tech, region, year,
+             count(DISTINCT run_id) FILTER (WHERE cap_cost IS NOT NULL) AS runs_built,
+             count(DISTINCT run_id) FILTER (WHERE om_cost IS NOT NULL) AS runs_installed,
              sum(capacity_new) FILTER (WHERE cap_cost IS NOT NULL) AS mw_built,
              sum(cap_cost * capacity_new) AS cap_w,
              sum(capacity_cumulative) FILTER (WHERE om_cost IS NOT NULL) AS mw_installed,

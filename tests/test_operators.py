@@ -356,7 +356,8 @@ def test_custom_model_sees_each_row_and_phase_once(spark):
     from .helpers import duck
 
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    got = batch_jobs.evaluate_custom_model(spark, path, model=echo_capital_cost)
+    techs = [t for t, in duck(path).sql("SELECT tech FROM tech_specs").fetchall()]
+    got = batch_jobs.evaluate_custom_model(spark, path, dict.fromkeys(techs, echo_capital_cost))
     built = [r for r in got.collect() if r.phase == "construction"]
     keys = [(r.run_id, r.tech, r.region, r.year) for r in built]
     assert len(keys) == len(set(keys))
@@ -423,8 +424,60 @@ def test_capacity_weighted_unit_costs_against_plain_sums(spark):
            capacity_weighted_unit_costs(spark.createDataFrame(rows, cols)).collect()}
     assert set(got) == {("wind", "p1", 2030), ("gas-cc", "p2", 2040)}
     wind = got[("wind", "p1", 2030)]
-    assert (wind.runs, wind.mw_built, wind.mw_installed) == (3, 400.0, 400.0)
+    assert (wind.runs_built, wind.runs_installed, wind.mw_built, wind.mw_installed) == (2, 2, 400.0, 400.0)
     assert wind.cap_cost == pytest.approx((100 * 2.0 + 300 * 1.0) / 400)
     assert wind.om_cost == pytest.approx((300 * 0.5 + 100 * 1.5) / 400)
     gas = got[("gas-cc", "p2", 2040)]
-    assert (gas.runs, gas.mw_built, gas.cap_cost, gas.mw_installed, gas.om_cost) == (2, 0.0, None, 0.0, None)
+    assert (gas.runs_built, gas.mw_built, gas.cap_cost, gas.mw_installed, gas.om_cost) == (2, 0.0, None, 0.0, None)
+
+
+def fuel_spending(batch):
+    """A user model for the test: operating fuel dollars per MWh."""
+    rows = batch[batch["phase"] == "operation"]
+    out = rows[["run_id", "scenario", "tech", "region", "year", "phase"]].copy()
+    out["output"] = "fuel_per_mwh"
+    out["raw_value"] = rows["fuel_cost"] * rows["heat_rate"] / 1000
+    return out
+
+
+def test_each_technology_runs_its_own_model(spark):
+    from gridjobs.plans import batch_jobs
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    metrics = {(r.run_id, r.tech, r.region, r.year): r for r in batch_jobs.unit_metrics(spark, path).collect()}
+    techs = sorted({k[1] for k in metrics})
+    gas, wind = (next(t for t in techs if t.startswith(name)) for name in ("gas", "wind"))
+    got = batch_jobs.evaluate_custom_model(spark, path, {gas: fuel_spending, wind: echo_capital_cost}).collect()
+    assert {(r.tech, r.output) for r in got} == {(gas, "fuel_per_mwh"), (wind, "unit_capital_cost")}
+    fuel = [r for r in got if r.tech == gas]
+    assert len(fuel) == sum(k[1] == gas and m.projects_operating is not None for k, m in metrics.items())
+    for r in fuel:
+        m = metrics[r.run_id, r.tech, r.region, r.year]
+        if m.fuel_cost is not None and m.heat_rate is not None:
+            assert r.raw_value == pytest.approx(m.fuel_cost * m.heat_rate / 1000)
+    assert any(r.raw_value for r in fuel)
+
+
+def test_impacts_fail_without_a_wage(spark):
+    from dataclasses import replace
+
+    from gridjobs.errors import ConfigurationError
+    from gridjobs.plans.core import ImpactBatch
+
+    batch = ImpactBatch(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    region = batch.prepared.inputs.agg({"region": "min"}).first()[0]
+    values = batch.cfg.regional_values
+    batch.__dict__["cfg"] = replace(batch.cfg, regional_values=values.filter(values.region != region))
+    with pytest.raises(ConfigurationError, match=region):
+        batch.solve_year_impacts()
+
+
+def test_loading_a_run_again_leaves_the_others(spark, tmp_path):
+    from gridjobs.plans import batch_jobs
+
+    table = str(tmp_path / "facts")
+    for folder, rows in (("first", [("007", 1.0), ("12", 2.0)]), ("second", [("12", 3.0)])):
+        facts = [(run, "wind-ons", "z1", "2030", "generation", value, T0) for run, value in rows]
+        _facts(spark, facts).write.parquet(str(tmp_path / folder / "run_facts.parquet"))
+        stored = batch_jobs.ingest_run_facts(spark, str(tmp_path / folder), table)
+    assert {(r.run_id, r.value) for r in stored.collect()} == {("007", 1.0), ("12", 3.0)}
