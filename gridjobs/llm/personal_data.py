@@ -71,7 +71,8 @@ def _email(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
 
 
 def _run(pattern: re.Pattern, allowed: frozenset, check: Callable[[str], bool]) -> Callable:
-    """Expands an anchor to the left over allowed characters and matches from there."""
+    """Expands an anchor over allowed characters and finds the first match there. A
+    run without one is passed over whole, so that no character is read for every anchor."""
 
     def parse(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
         start = at
@@ -81,7 +82,7 @@ def _run(pattern: re.Pattern, allowed: frozenset, check: Callable[[str], bool])
         while end < len(text) and text[end] in allowed:
             end += 1
         found = pattern.search(text, start, end)
-        return (*found.span(), check(found[0])) if found else None
+        return (*found.span(), check(found[0])) if found else (end, end, False)
 
     return parse
 
