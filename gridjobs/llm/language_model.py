@@ -1,16 +1,18 @@
-"""Scores texts with a probabilistic suffix tree over the characters of words, and
-with plain word frequencies.
+"""Scores texts with a probabilistic suffix tree over running text, and with plain
+word frequencies.
 
 The tree (Ron, Singer and Tishby, The Power of Amnesia, 1996) predicts each byte of
-a word from the longest retained run of bytes before it, back to the word's start. A
-context is retained when it is frequent enough and its next-byte distribution
-diverges enough from that of the context one byte shorter. Distributions are
-smoothed with those of shorter contexts, so every word has a probability above zero.
-A word that the corpus holds gets its own share as well: the whole word is the
-longest context of its end, smoothed like the others with what the tree spells.
-
-Word counts stay distributed. Only words that make up a fixed share of all tokens
-are sent to every task, which bounds their number; the others are joined.
+a text from the longest retained run of bytes before it, across words. A context is
+retained when it was seen LEAST_COUNT times and its next-byte distribution diverges
+enough from what the shorter ones predict. Distributions are smoothed with those of
+shorter contexts (Witten-Bell), so every text has a probability above zero.
+
+log P of a byte is a sum over the contexts before it: each one adds its back-off
+weight, and a gain if the byte was seen after it. A node of the tree is therefore a
+string, latest byte first, with a value that counts wherever the string occurs, and
+nodes can be looked up apart from each other. Only nodes and words that make up a
+fixed share of the corpus are sent to every task, which bounds their number; the
+others stay distributed and are joined.
 """
 
 from __future__ import annotations
@@ -22,54 +24,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from gridjobs.llm.words import find_words, text_slices
+from gridjobs.llm.words import BLANKS, Words, find_words, mix, text_slices
 from gridjobs.session import work_dir
 
-DEPTH = 5
-LEAST_SHARE = 2e-5
+DEPTH = 7
+SHALLOW = 3
+LEAST_COUNT = 1000
 LEAST_GAIN = 20.0
 FREQUENT = 1e-6
-SPACE, END = 0x20, 0x0A
-
-
-class SuffixTree(NamedTuple):
-    """Per context length: sorted contexts with their log weight of shorter ones, and
-    sorted contexts followed by a byte with the log probability of that byte."""
-
-    contexts: list[np.ndarray]
-    back: list[np.ndarray]
-    grams: list[np.ndarray]
-    log_p: list[np.ndarray]
-
-    def score(self, codes: list[np.ndarray], reach: np.ndarray) -> np.ndarray:
-        """log10 P of bytes: codes[k] packs the k bytes before each and itself, of which
-        reach are within the word."""
-        total, open_ = np.zeros(len(reach)), np.arange(len(reach))
-        for size in range(DEPTH, -1, -1):
-            at = open_[reach[open_] >= size]
-            state, held = _find(self.contexts[size], codes[size][at] >> 8)
-            at, state = at[held], state[held]
-            gram, seen = _find(self.grams[size], codes[size][at])
-            total[at] += np.where(seen, self.log_p[size][gram] if len(self.grams[size]) else 0, self.back[size][state] if len(state) else 0)
-            closed = np.zeros(len(reach), dtype=bool)
-            closed[at[seen]] = True
-            open_ = open_[~closed[open_]]
-        total[open_] -= np.log(256)
-        return total / np.log(10)
+MARK_BITS = 24
+TALLY_KEYS = 4_000_000
+SPACE, START, END = 0x20, 0x0D, 0x0A
+
+_TOP = np.array([0, *((1 << 64) - (1 << 8 * (7 - k)) for k in range(8))], dtype=np.uint64)
+_WIDTH = np.array([0, *(1 << 8 * (7 - k) for k in range(8))], dtype=np.uint64)
+_NODES = "hash bigint, key bigint, length int, n bigint, value double"
+
+
+class Nodes(NamedTuple):
+    """Strings of `length` bytes from the top of `key`, how often each counts, and its value."""
+
+    key: np.ndarray
+    length: np.ndarray
+    n: np.ndarray
+    value: np.ndarray
 
 
 class LanguageModel(NamedTuple):
-    counts: DataFrame
+    """`rare` holds hash, n of words and value of nodes that are not sent to every task;
+    `steps` sums the values of the other nodes over ranges of keys."""
+
+    rare: DataFrame
     n_tokens: int
     n_types: int
     n_texts: int
     frequent: tuple[np.ndarray, np.ndarray]
-    tree: SuffixTree
-
-    @property
-    def spelled(self) -> float:
-        """How many tokens the tree's spelling of a word counts for."""
-        return max(self.n_types, 1.0)
+    steps: tuple[np.ndarray, np.ndarray]
+    marks: np.ndarray
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,162 +71,259 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def byte_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """(codes, reach, word) of every byte of the words data[start:end] and of the
-    space after each: codes[k] packs the k bytes before it and itself; a space
-    stands before each word."""
-    sizes = end - start + 2
-    word, first = np.repeat(np.arange(len(start)), sizes), np.cumsum(sizes) - sizes
-    reach = np.arange(len(word)) - first[word]
-    inside = (reach > 0) & (reach < sizes[word] - 1)
-    letters = np.full(len(word), SPACE, dtype=np.int64)
-    letters[inside] = data[(start[word] + reach - 1)[inside]]
-    codes = [letters]
-    for size in range(1, DEPTH + 1):
-        before = np.concatenate([np.zeros(size, dtype=np.int64), letters])[: len(letters)]
-        codes.append(codes[-1] | before << 8 * size)
-    real = reach > 0
-    return [c[real] for c in codes], reach[real], word[real]
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each byte of the running texts, and where each document's begin.
+
+    A key packs the byte and the DEPTH bytes before it, latest first. A text is a
+    start, its words with one space between them, and an end."""
+    last = np.zeros(len(words.start), dtype=bool)
+    if len(last):
+        last[words.first[1:] - 1] = True
+    gaps = words.end[~last]
+    letters, inside = words.data.copy(), ~BLANKS[words.data]
+    letters[gaps], inside[gaps] = SPACE, True
+    sums = np.concatenate([[0], np.cumsum(words.end - words.start + ~last)])
+    ends = np.cumsum(np.diff(sums[words.first]) + 2)
+    first = np.concatenate([[0], ends[:-1]])
+    text, own = np.empty(ends[-1], dtype=np.uint8), np.ones(ends[-1], dtype=bool)
+    text[first], text[ends - 1] = START, END
+    own[first] = own[ends - 1] = False
+    text[own] = letters[inside]
+    keys = text.astype(np.uint64) << np.uint64(56)
+    for step in (1, 2, 4):
+        before = keys[:-step] >> np.uint64(8 * step)
+        keys[step:] |= before
+    for reach in range(DEPTH):
+        at = (first + reach)[first + reach < ends]
+        keys[at] &= _TOP[reach + 1]
+    return keys, first
+
+
+class Tally:
+    """Counts of keys, merged whenever TALLY_KEYS of them wait."""
+
+    def __init__(self) -> None:
+        self.waiting: list[np.ndarray] = []
+        self.keys, self.n = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def add(self, keys: np.ndarray) -> None:
+        self.waiting.append(keys)
+        if sum(map(len, self.waiting)) >= TALLY_KEYS:
+            self.merge()
+
+    def merge(self) -> None:
+        keys, n = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *self.waiting]), return_counts=True)
+        self.waiting = []
+        self.keys, self.n = _sum(np.concatenate([self.keys, keys]), np.concatenate([self.n, n]))
+
+    def rows(self, word: bool) -> Iterator[pa.RecordBatch]:
+        self.merge()
+        for i in range(0, len(self.keys), 100_000):
+            keys, n = self.keys[i : i + 100_000], self.n[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), word)), pa.array(keys.view(np.int64)), pa.array(n)], ["word", "key", "n"])
+        self.__init__()
+
+
+def _sum(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with their summed n."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[starts], np.add.reduceat(n[order], starts) if len(starts) else n
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of word hashes and of text keys."""
+    tallies = {True: Tally(), False: Tally()}
     for batch in batches:
         for _, _, data, offsets in text_slices(batch):
             words = find_words(data, offsets, lower=True)
-            hashes, at, counts = np.unique(words.hash, return_index=True, return_counts=True)
-            text, a, b = words.data.tobytes(), words.start[at].tolist(), words.end[at].tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array([text[i:j] for i, j in zip(a, b)], pa.binary()), pa.array(counts, pa.int64())], ["hash", "word", "n"])
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = batch.column("n").to_numpy()
-        for i, _, data, offsets in text_slices(batch, "word", 1 << 20):
-            codes, reach, word = byte_codes(data, offsets[:-1], offsets[1:])
-            for size, code in enumerate(codes):
-                fits = reach >= size
-                grams, place = np.unique(code[fits], return_inverse=True)
-                n = np.bincount(place, counts[i + word[fits]], len(grams)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), size, np.int32)), pa.array(grams), pa.array(n)], ["size", "gram", "n"])
-
-
-def train_language_model(documents: DataFrame) -> LanguageModel:
+            keys, first = text_keys(words)
+            tallies[True].add(words.hash)
+            tallies[False].add(np.delete(keys, first))
+            for word, tally in tallies.items():
+                if len(tally.keys) > 2 * TALLY_KEYS:
+                    yield from tally.rows(word)
+    for word, tally in tallies.items():
+        yield from tally.rows(word)
+
+
+def grow(keys: np.ndarray, n: np.ndarray, p: np.ndarray, sizes: range) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """Nodes of the contexts of these sizes, and the keys that longer contexts may
+    still follow, with the probability of their latest byte.
+
+    The keys are distinct and hold all that was seen after any of the contexts; p is
+    the probability of each latest byte after the shorter contexts."""
+    found = [Nodes(keys[:0], np.zeros(0, np.int32), n[:0], p[:0])]
+    for size in sizes:
+        grams, at, place = np.unique(keys & _TOP[size + 1], return_index=True, return_inverse=True)
+        seen, shorter = np.bincount(place, n, len(grams)), p[at]
+        contexts, owner, followers = np.unique(grams << np.uint64(8), return_inverse=True, return_counts=True)
+        total = np.bincount(owner, seen, len(contexts))
+        gain = np.bincount(owner, seen * np.log(seen / total[owner] / shorter), len(contexts))
+        often = total >= (LEAST_COUNT if size else 0)
+        kept = often & ((gain >= LEAST_GAIN) | (size == 0))
+        held, many = kept[owner], followers[owner]
+        found.append(Nodes(contexts[kept], np.full(kept.sum(), size, np.int32), total[kept].astype(np.int64), np.log(followers / (total + followers))[kept]))
+        found.append(Nodes(grams[held], np.full(held.sum(), size + 1, np.int32), seen[held].astype(np.int64), np.log1p(seen / (many * shorter))[held]))
+        p = np.where(held, (seen + many * shorter) / (total[owner] + many), shorter)[place]
+        live = often[owner][place]
+        keys, n, p = keys[live], n[live], p[live]
+    return Nodes(*map(np.concatenate, zip(*found))), keys, p
+
+
+def node_hashes(keys: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Hash of the first `length` bytes of each key."""
+    return mix((keys & _TOP[length]) ^ mix(np.atleast_1d(length).astype(np.uint64) + np.uint64(1)))
+
+
+def _grow_deep(keys: np.ndarray, p: np.ndarray) -> Callable:
+    """Grows the subtrees of a task's contexts from the shallow part of the tree."""
+
+    def deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            own = batch.column("key").to_numpy().view(np.uint64)
+            at, held = _find(keys, own & _TOP[SHALLOW + 1])
+            parts.append((own[held], batch.column("n").to_numpy()[held], p[at[held]]))
+        if parts:
+            nodes, *_ = grow(*map(np.concatenate, zip(*parts)), range(SHALLOW + 1, DEPTH + 1))
+            hashes = node_hashes(nodes.key, nodes.length).view(np.int64)
+            for i in range(0, len(hashes), 100_000):
+                columns = [hashes, nodes.key.view(np.int64), *nodes[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in columns], ["hash", "key", "length", "n", "value"])
+
+    return deep
+
+
+def sum_steps(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
+    """(edges, sums): a key from edges[i] on, below the next edge, begins with nodes
+    whose values add up to sums[i]."""
+    ends = nodes.key + _WIDTH[nodes.length]
+    closed = ends > nodes.key
+    edges, value = np.concatenate([nodes.key, ends[closed]]), np.concatenate([nodes.value, -nodes.value[closed]])
+    edges, value = _sum(edges, value)
+    return edges, np.cumsum(value)
+
+
+def train_language_model(documents: DataFrame, sent_share: float = 0.0) -> LanguageModel:
     """Learns from every text; only A-Z are lower-cased. Null texts count as empty.
-    Without documents all words are unknown and all bytes equally likely."""
+    Without documents all words are unknown and all bytes equally likely. Nodes of the
+    tree that count at `sent_share` of all bytes or more are sent to every task; scores
+    do not depend on it."""
     spark = documents.sparkSession
-    path = work_dir(spark, "word-counts")
+    path, tree_path = work_dir(spark, "text-counts"), work_dir(spark, "suffix-tree")
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_count_words, "hash bigint, word binary, n bigint").groupBy("hash", "word").agg(F.sum("n").alias("n")).write.parquet(path)
-    counts, n_texts = spark.read.parquet(path), texts.count()
-    n_types, n_words = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    texts.mapInArrow(_count, "word boolean, key bigint, n bigint").groupBy("word", "key").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    words, grams = counts.where("word").select(F.col("key").alias("hash"), "n"), counts.where("not word").select("key", "n")
+
+    top = grams.groupBy(F.col("key").bitwiseAND(F.lit(int(_TOP[SHALLOW + 1].view(np.int64)))).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    keys, n = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    shallow, keys, p = grow(keys, n, np.full(len(n), 1 / 256), range(SHALLOW + 1))
+    n_bytes, n_texts = int(n.sum()), int(n[top.column("key").to_numpy().view(np.uint64) >> np.uint64(56) == END].sum())
+    order = np.argsort(keys)
+    # contexts that end alike meet in one task, which then knows all that followed them
+    latest = F.shiftrightunsigned("key", 8 * (DEPTH - SHALLOW)).bitwiseAND(F.lit((1 << 8 * SHALLOW) - 1))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grams.repartition(partitions, latest).mapInArrow(_grow_deep(keys[order], p[order]), _NODES).write.parquet(tree_path)
+    deep = spark.read.parquet(tree_path)
+
+    often = F.col("n") >= F.lit(sent_share * n_bytes)
+    sent = deep.where(often).select("key", "length", "n", "value").toArrow()
+    key, length, n, value = (sent.column(c).to_numpy() for c in ("key", "length", "n", "value"))
+    # Every byte but the start is predicted, at first with equal chances.
+    whole = -np.log(256) + shallow.value[shallow.length == 0].sum()
+    below = shallow.length > 0
+    ends = Nodes(np.array([0, START << 56], np.uint64), np.array([0, 1], np.int32), np.zeros(2, np.int64), np.array([whole, -whole]))
+    steps = sum_steps(Nodes(*map(np.concatenate, zip(ends, [c[below] for c in shallow], (key.view(np.uint64), length, n, value)))))
+    nodes = deep.where(~often).groupBy("hash").agg(F.lit(0).cast("bigint").alias("n"), F.sum("value").alias("value"))
+    slots = deep.where(~often).select(F.shiftrightunsigned("hash", 64 - MARK_BITS).cast("int").alias("slot")).distinct().toArrow()
+    marks = np.zeros(1 << MARK_BITS if len(slots) else 0, dtype=bool)
+    marks[slots.column("slot").to_numpy()] = True
+
+    n_types, n_words = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     n_tokens = n_words + n_texts
-    frequent = counts.where(F.col("n") >= F.lit(max(FREQUENT * n_tokens, 1.0))).select("hash", "n").toArrow()
+    frequent = words.where(F.col("n") >= F.lit(max(FREQUENT * n_tokens, 1.0))).toArrow()
     hashes, n = (frequent.column(c).to_numpy() for c in ("hash", "n"))
     order = np.argsort(hashes)
-    return LanguageModel(counts.select("hash", "n"), n_tokens, n_types + (n_texts > 0), n_texts, (hashes[order], n[order]), _tree(counts, n_texts))
-
-
-def _tree(counts: DataFrame, n_texts: int) -> SuffixTree:
-    """Counts all contexts in Spark, keeps those that pass both tests, and smooths them."""
-    spark = counts.sparkSession
-    # a text ends where another word could begin
-    ends = spark.createDataFrame([(0, END, n_texts), (1, SPACE << 8 | END, n_texts)], "size int, gram bigint, n bigint")
-    grams = (counts.mapInArrow(_count_grams, "size int, gram bigint, n bigint").union(ends)
-             .groupBy("size", "gram").agg(F.sum("n").alias("n")).where("n > 0").withColumn("context", F.expr("shiftright(gram, 8)")))
-    totals = grams.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    whole = grams.where("size = 0").agg(F.sum("n")).first()[0] or 0
-    totals = totals.where(F.col("total") >= F.lit(LEAST_SHARE * whole))
-    known = grams.join(totals, ["size", "context"]).checkpoint()
-    shorter = known.select((F.col("size") + 1).alias("size"), F.col("gram").alias("tail"), (F.col("n") / F.col("total")).alias("p_shorter"))
-    tail = F.expr("gram & (shiftleft(1L, 8 * size) - 1)")
-    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("p_shorter")))
-    diverging = (known.withColumn("tail", tail).join(shorter, ["size", "tail"]).groupBy("size", "context").agg(gain.alias("gain"))
-                 .where(F.col("gain") >= LEAST_GAIN).select("size", "context"))
-    kept = known.where("size = 0").union(known.join(diverging, ["size", "context"], "left_semi").select(known.columns)).toArrow()
-    sizes, context, gram, n = (kept.column(c).to_numpy() for c in ("size", "context", "gram", "n"))
-    tree = SuffixTree([], [], [], [])
-    for size in range(DEPTH + 1):
-        order = np.flatnonzero(sizes == size)
-        order = order[np.argsort(gram[order])]
-        contexts, place, followers = np.unique(context[order], return_inverse=True, return_counts=True)
-        total = np.bincount(place, n[order], len(contexts))
-        # Witten-Bell: the more different bytes follow, the more the shorter context counts
-        shorter_p = np.exp(_shorter(tree, gram[order], size))
-        tree.contexts.append(contexts)
-        tree.back.append(np.log(followers / (total + followers)))
-        tree.grams.append(gram[order])
-        tree.log_p.append(np.log((n[order] + followers[place] * shorter_p) / (total + followers)[place]))
-    return tree
-
-
-def _shorter(tree: SuffixTree, grams: np.ndarray, size: int) -> np.ndarray:
-    """log P of the last byte of each gram given the longest retained shorter context."""
-    result, found = np.full(len(grams), -np.log(256)), np.zeros(len(grams), dtype=bool)
-    for k in range(size - 1, -1, -1):
-        at, held = _find(tree.grams[k], grams & ((1 << 8 * (k + 1)) - 1))
-        new = held & ~found
-        result[new] = tree.log_p[k][at[new]]
-        found |= held
-    return result
+    rare = words.select("hash", "n", F.lit(0.0).alias("value")).union(nodes)
+    return LanguageModel(rare, n_tokens, n_types + (n_texts > 0), n_texts, (hashes[order], n[order]), steps, np.packbits(marks))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of `documents`: doc_id, n_tokens, n_known, base_score, score.
 
     Tokens are the words and one end. base_score sums their log10 frequencies with one
-    added to each count; score is the log10 probability of the text under the model.
-    Null texts count as empty, repeated rows are each reported, other columns are
-    ignored."""
+    added to each count; score is the log10 probability of the running text, blanks
+    between words counting as one space. Null texts count as empty, repeated rows are
+    each reported, other columns are ignored."""
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     parts = texts.mapInArrow(_score(model), f"row_key bigint, doc_id {id_type}, hash bigint, rows bigint, n_tokens bigint, n_known bigint, base double, score double")
-    # Rare words come without their counts; a row per document carries the rest.
+    # Rare words come with how often they occur as n_tokens, rare nodes as score; a row per document carries the rest.
     count = F.coalesce("n", F.lit(0))
     rare = F.col("rows") == 0
-    joined = parts.join(model.counts, "hash", "left").select(
+    joined = parts.join(model.rare, "hash", "left").select(
         "row_key", "doc_id", "rows",
-        F.when(rare, F.col("n_tokens") * F.log10(count + model.spelled * F.pow(F.lit(10.0), "score"))).otherwise(F.col("score")).alias("score"),
+        F.when(rare, F.col("score") * F.coalesce("value", F.lit(0.0))).otherwise(F.col("score")).alias("score"),
         F.when(rare, 0).otherwise(F.col("n_tokens")).alias("n_tokens"),
         F.when(rare & (count > 0), F.col("n_tokens")).otherwise(F.col("n_known")).alias("n_known"),
         F.when(rare, F.col("n_tokens") * F.log10(count + F.lit(1.0))).otherwise(F.col("base")).alias("base"))
     summed = joined.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base", "score")))
     each = summed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-    whole, weight = float(np.log10(model.n_tokens + model.n_types + 1)), float(np.log10(model.n_tokens + model.spelled))
+    whole = float(np.log10(model.n_tokens + model.n_types + 1))
     n_tokens = (F.col("n_tokens") / F.col("rows")).cast("bigint")
     return each.select("doc_id", n_tokens.alias("n_tokens"), (F.col("n_known") / F.col("rows")).cast("bigint").alias("n_known"),
-                       (F.col("base") / F.col("rows") - n_tokens * F.lit(whole)).alias("base_score"), (F.col("score") / F.col("rows") - n_tokens * F.lit(weight)).alias("score"))
+                       (F.col("base") / F.col("rows") - n_tokens * F.lit(whole)).alias("base_score"),
+                       (F.col("score") / F.col("rows") / F.lit(float(np.log(10)))).alias("score"))
 
 
 def _score(model: LanguageModel) -> Callable:
-    (frequent, counts), tree, n_texts, spelled = model.frequent, model.tree, model.n_texts, model.spelled
+    (frequent, counts), (edges, sums), marks, n_texts = model.frequent, model.steps, model.marks, model.n_texts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row_key", "doc_id", "hash", "rows", "n_tokens", "n_known", "base", "score"]
-        end = tree.score([np.array([END if k == 0 else SPACE << 8 | END]) for k in range(DEPTH + 1)], np.array([1]))[0]
-        end = np.log10(n_texts + spelled * 10**end)
         for batch in batches:
             keys, ids = batch.column("row_key"), batch.column("doc_id")
+
+            def lookups(docs: np.ndarray, hashes: np.ndarray, n_tokens: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+                none = np.zeros(len(docs), dtype=np.int64)
+                return pa.RecordBatch.from_arrays(
+                    [keys.take(pa.array(docs)), pa.nulls(len(docs), ids.type), pa.array(hashes.view(np.int64)), pa.array(none),
+                     pa.array(n_tokens), pa.array(none), pa.array(none.astype(float)), pa.array(times.astype(float))], names)
+
             for i, j, data, offsets in text_slices(batch):
-                words = find_words(data, offsets, lower=True)
-                doc = np.repeat(np.arange(j - i), np.diff(words.first))
-                hashes, at, place = np.unique(words.hash, return_index=True, return_inverse=True)
-                codes, reach, word = byte_codes(words.data, words.start[at], words.end[at])
-                log_p = np.bincount(word, tree.score(codes, reach), len(hashes))
+                n, words = j - i, find_words(data, offsets, lower=True)
+                doc = np.repeat(np.arange(n), np.diff(words.first))
+                hashes, place = np.unique(words.hash, return_inverse=True)
                 entry, known = _find(frequent, hashes.view(np.int64))
-                count = np.where(known, counts[entry], 0) if len(counts) else np.zeros(len(hashes))
-                base, share = np.log10(count + 1.0), np.where(known, np.log10(count + spelled * 10**log_p), 0)
-                n = j - i
+                base = np.log10(np.where(known, counts[entry], 0) + 1.0) if len(counts) else np.zeros(len(hashes))
+
+                text, first = text_keys(words)
+                text, at, owner = _distinct(text, np.repeat(np.arange(n), np.diff(np.append(first, len(text)))))
+                log_p = sums[np.searchsorted(edges, text, side="right") - 1]
                 yield pa.RecordBatch.from_arrays(
                     [keys.slice(i, n), ids.slice(i, n), keys.slice(i, n), pa.array(np.ones(n, np.int64)), pa.array(np.diff(words.first) + 1),
                      pa.array(np.bincount(doc, known[place], n).astype(np.int64) + (n_texts > 0)),
-                     pa.array(np.bincount(doc, base[place], n) + np.log10(n_texts + 1)), pa.array(np.bincount(doc, share[place], n) + end)], names)
+                     pa.array(np.bincount(doc, base[place], n) + np.log10(n_texts + 1)), pa.array(np.bincount(owner, log_p[at], n))], names)
+
                 rare = ~known[place]
                 pairs, times = np.unique(doc[rare] * len(hashes) + place[rare], return_counts=True)
-                owner, which = np.divmod(pairs, max(len(hashes), 1))
-                m, none = len(pairs), np.zeros(len(pairs))
-                yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(i + owner)), pa.nulls(m, ids.type), pa.array(hashes[which].view(np.int64)), pa.array(none.astype(np.int64)),
-                     pa.array(times, pa.int64()), pa.array(none.astype(np.int64)), pa.array(none), pa.array(log_p[which])], names)
+                docs, which = np.divmod(pairs, max(len(hashes), 1))
+                yield lookups(i + docs, hashes[which], times, np.zeros(len(docs)))
+                for length in range(SHALLOW + 1, DEPTH + 2) if len(marks) else ():
+                    nodes = node_hashes(text, length)
+                    slot = nodes >> np.uint64(64 - MARK_BITS)
+                    marked = (marks[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1).astype(bool)[at]
+                    yield lookups(i + owner[marked], nodes[at[marked]], np.zeros(marked.sum(), np.int64), np.ones(marked.sum()))
 
     return score
+
+
+def _distinct(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, and for each given key its place among them and its owner."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    return keys[new], np.cumsum(new) - 1, owner[order]
