@@ -33,7 +33,7 @@ LEAST_COUNT = 1000
 LEAST_GAIN = 20.0
 FREQUENT = 1e-6
 MARK_BITS = 24
-TALLY_KEYS = 4_000_000
+TALLY_KEYS = 1_500_000
 SPACE, START, END = 0x20, 0x0D, 0x0A
 
 _TOP = np.array([0, *((1 << 64) - (1 << 8 * (7 - k)) for k in range(8))], dtype=np.uint64)
@@ -206,7 +206,7 @@ def sum_steps(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     return edges, np.cumsum(value)
 
 
-def train_language_model(documents: DataFrame, sent_share: float = 0.0) -> LanguageModel:
+def train_language_model(documents: DataFrame, sent_share: float = 1e-7) -> LanguageModel:
     """Learns from every text; only A-Z are lower-cased. Null texts count as empty.
     Without documents all words are unknown and all bytes equally likely. Nodes of the
     tree that count at `sent_share` of all bytes or more are sent to every task; scores
