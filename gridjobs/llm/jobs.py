@@ -13,6 +13,7 @@ from gridjobs.llm.near_copies import link_near_copies
 from gridjobs.llm.passages import remove_repeated_passages
 from gridjobs.llm.personal_data import KINDS, locate_personal_data
 from gridjobs.llm.quality import score_quality, train_quality
+from gridjobs.llm.sharding import shard_documents
 from gridjobs.llm.toxicity import score_toxicity, train_toxicity
 from gridjobs.llm.urls import judge_urls
 
@@ -98,3 +99,9 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", _fold(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score", "score")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards with equal numbers of documents, copies of a text kept together."""
+    return shard_documents(_documents(spark, folder), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
