@@ -7,7 +7,6 @@ result. Stages are DataFrames; nothing runs until a result is used.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -25,13 +24,12 @@ from ..operators.timeline import annualise, year_bounds
 from ..options import CATEGORIES, ImpactOptions
 from ..schemas import SERIES_KEY
 from ..session import checkpoint_root
+from ..sources.notices import report_rows
 from ..sources.tables import ConfigTables, load_config, read_raw_facts
 
 # Options that change the prepared inputs; others reuse them.
 _PREPARATION_OPTIONS = {"deflator", "first_year", "excluded_regions", "only_regions"}
 
-log = logging.getLogger(__name__)
-
 SOLVE_COLUMNS = ("run_id", "scenario", "tech", "region", "year", "phase", "metric", "effect", "output", "value")
 ANNUAL_COLUMNS = (*SERIES_KEY, "year", "value")
 
@@ -47,6 +45,8 @@ class ImpactBatch:
     # Whether the regional sums are stored in the checkpoint folder once, so
     # that every later stage reads them rather than the facts.
     materialise: bool = True
+    # A configuration from elsewhere, such as load_text_config; by default the folder's.
+    config: ConfigTables | None = None
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -54,7 +54,7 @@ class ImpactBatch:
 
     @cached_property
     def cfg(self) -> ConfigTables:
-        return load_config(self.spark, self.folder)
+        return self.config or load_config(self.spark, self.folder)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -115,24 +115,13 @@ class ImpactBatch:
         return self.prepared.runs_fit
 
     def report_refused(self) -> None:
-        """Logs the refused runs: counts per reason, then every one of them,
-        streamed a partition at a time from the stored sums."""
-        rejected = self.prepared.rejected
-        for r in rejected.groupBy("reason").count().collect():
-            log.warning("%d runs refused for %s", r["count"], r["reason"])
-        for r in rejected.orderBy("run_id", "reason").toLocalIterator():
-            log.warning("refused run %s: %s %s", r.run_id, r.reason, list(r.bad_years or []))
+        """Lists the refused runs with their reasons in a table named in the log."""
+        report_rows(self.prepared.rejected, "runs refused", by="reason")
 
     def report(self) -> None:
-        """Logs the refused runs and, likewise, the rows whose phase cannot be evaluated."""
+        """Reports the refused runs and the rows whose phase cannot be evaluated."""
         self.report_refused()
-        invalid = invalid_model_rows(bind_variables(self.metrics))
-        for r in invalid.groupBy("phase").count().collect():
-            log.warning("%d prepared rows cannot be evaluated for %s: a variable it uses is null",
-                        r["count"], r.phase)
-        for r in invalid.orderBy("run_id", "tech", "region", "year", "phase").toLocalIterator():
-            log.warning("not evaluated: %s %s %s %s %s, null %s", r.run_id, r.tech, r.region, r.year, r.phase,
-                        list(r.nulls))
+        report_rows(invalid_model_rows(bind_variables(self.metrics)), "prepared rows cannot be evaluated, a variable is null", by="phase")
 
     def with_options(self, **changes) -> "ImpactBatch":
         """The same tables under other options; facts and config are shared."""

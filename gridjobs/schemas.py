@@ -74,3 +74,27 @@ VIOLATIONS = StructType(
 )
 
 BOOL = BooleanType()
+
+# Columns of the configuration tables, and those that name a row.
+CONFIG_COLUMNS = {
+    "tech_map": "source_tech string, tech string",
+    "tech_specs": "tech string, project_size double, model_name string, construction_vars array<string>, operation_vars array<string>",
+    "zone_regions": "zone_id string, region string",
+    "model_constants": "tech string, param string, value string, om_item boolean",
+    "local_shares": "tech string, param string, low string, high string",
+    "tech_outputs": "tech string, output string, phase string, metric string, effect string, scale double",
+    "cost_structure": "tech string, basis string, param string, sector string, cost_share double, wage_param string",
+    "impact_multipliers": "region string, sector string, metric string, effect string, multiplier double",
+    "regional_values": "tech string, region string, param string, value double",
+}
+CONFIG_KEYS = {
+    "tech_map": ("source_tech",),
+    "tech_specs": ("tech",),
+    "zone_regions": ("zone_id",),
+    "model_constants": ("tech", "param", "om_item"),
+    "local_shares": ("tech", "param"),
+    "tech_outputs": ("tech", "output"),
+    "cost_structure": ("tech", "param"),
+    "impact_multipliers": ("region", "sector", "metric", "effect"),
+    "regional_values": ("tech", "region", "param"),
+}

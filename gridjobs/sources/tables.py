@@ -17,7 +17,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType, TimestampType
+
+from ..schemas import CONFIG_COLUMNS, CONFIG_KEYS, RAW_FACTS
+from ..session import checkpoint_root
+from .text_tables import FILE, read_text_table, text_cells
 
 log = logging.getLogger(__name__)
 
@@ -54,38 +58,16 @@ def read_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_csv(spark: SparkSession, paths, schema) -> DataFrame:
-    """Headed CSV files with a declared schema.
-
-    Quoted fields may hold commas and doubled quotes; a row that does not fit
-    the schema fails the scan instead of turning into nulls.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(paths)
-    )
-
-
 def scan_facts(spark: SparkSession, paths, fmt: str = "parquet", rename: dict[str, str] | None = None) -> DataFrame:
     """Raw facts of many runs in one scan, from Parquet or headed CSV.
 
     rename maps the source's column names to the canonical ones, for model
     versions that label them differently.
     """
-    from ..schemas import RAW_FACTS
-
     if fmt == "csv":
-        if rename:
-            source = [rename_back(rename).get(f.name, f.name) for f in RAW_FACTS.fields]
-            schema = StructType([StructField(n, f.dataType, True) for n, f in zip(source, RAW_FACTS.fields)])
-        else:
-            schema = RAW_FACTS
-        df = scan_csv(spark, paths, schema)
+        source = {v: k for k, v in (rename or {}).items()}
+        schema = StructType([StructField(source.get(f.name, f.name), f.dataType) for f in RAW_FACTS.fields])
+        df = read_text_table(spark, [paths] if isinstance(paths, str) else paths, schema)
     elif fmt == "parquet":
         df = read_instants(spark, *([paths] if isinstance(paths, str) else paths))
     else:
@@ -95,10 +77,6 @@ def scan_facts(spark: SparkSession, paths, fmt: str = "parquet", rename: dict[st
     return df.select(*[f.name for f in RAW_FACTS.fields])
 
 
-def rename_back(mapping: dict[str, str]) -> dict[str, str]:
-    return {v: k for k, v in mapping.items()}
-
-
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Gives source columns their canonical names; unknown names are an error."""
     missing = [c for c in mapping if c not in df.columns]
@@ -152,14 +130,48 @@ def load_config(spark: SparkSession, folder: str, check_sizes: bool = True) -> C
     names = ConfigTables.__dataclass_fields__.keys()
     tables = {n: read_table(spark, folder, n) for n in names}
     if check_sizes:
-        counts = config_row_counts(spark, folder, names)
-        too_big = {n: c for n, c in counts.items() if c > CONFIG_BROADCAST_ROWS}
-        if too_big:
-            log.warning("configuration tables over %d rows, joins will shuffle: %s", CONFIG_BROADCAST_ROWS, too_big)
-        spark.conf.set(BROADCAST_CONF, "false" if too_big else "true")
+        _allow_broadcast(spark, config_row_counts(spark, folder, names))
     return ConfigTables(**tables)
 
 
+def load_text_config(spark: SparkSession, folder: str) -> ConfigTables:
+    """The configuration from headed text files, <table>.csv, as users edit them.
+
+    Columns are found by their names in any order. Every table is read once, checked
+    against its declared columns and types, and stored in the checkpoint folder; a
+    missing column or a cell of the wrong type stops the load and is named."""
+    checkpoint_root(spark)
+    tables = {name: read_text_table(spark, [f"{folder.rstrip('/')}/{name}.csv"], StructType.fromDDL(columns)).drop(FILE).checkpoint()
+              for name, columns in CONFIG_COLUMNS.items()}
+    counts = reduce(DataFrame.unionAll, [t.select(F.lit(n).alias("name")) for n, t in tables.items()]).groupBy("name").count().collect()
+    _allow_broadcast(spark, {r["name"]: r["count"] for r in counts})
+    return ConfigTables(**tables)
+
+
+def _allow_broadcast(spark: SparkSession, counts: dict[str, int]) -> None:
+    too_big = {n: c for n, c in counts.items() if c > CONFIG_BROADCAST_ROWS}
+    if too_big:
+        log.warning("configuration tables over %d rows, joins will shuffle: %s", CONFIG_BROADCAST_ROWS, too_big)
+    spark.conf.set(BROADCAST_CONF, "false" if too_big else "true")
+
+
+def config_cells(config: ConfigTables) -> DataFrame:
+    """Every cell of the configuration as a row, to compare or search whole configurations.
+
+    table_name, row_key (the cells of the table's key, joined by '|'), column_name, and
+    the cell: num_value for numbers, text_value for all else."""
+    parts = []
+    for name, keys in CONFIG_KEYS.items():
+        table = getattr(config, name)
+        numbers = {f.name for f in table.schema.fields if f.dataType == DoubleType()}
+        texts = text_cells(table)
+        cells = F.array(*(F.struct(
+            F.lit(c).alias("column_name"), (F.lit(None) if c in numbers else F.col(c)).cast("string").alias("text_value"),
+            (F.col(c) if c in numbers else F.lit(None)).cast("double").alias("num_value")) for c in texts.columns))
+        parts.append(texts.select(F.lit(name).alias("table_name"), F.concat_ws("|", *keys).alias("row_key"), F.inline(cells)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def small(df: DataFrame) -> DataFrame:
     """A configuration-derived DataFrame, marked for broadcast when the loaded
     configuration passed the size check."""

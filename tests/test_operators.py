@@ -329,15 +329,15 @@ def test_annual_impacts_reports_refused_runs(spark, caplog):
     from gridjobs.plans import batch_jobs
 
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    with caplog.at_level(logging.WARNING, logger="gridjobs.plans.core"):
+    with caplog.at_level(logging.WARNING, logger="gridjobs.sources.notices"):
         batch_jobs.annual_impacts(spark, path)
     refused = batch_jobs.rejected_runs(spark, path).collect()
     assert refused
-    first = min(refused, key=lambda r: (r.run_id, r.reason))
-    assert f"refused run {first.run_id}: {first.reason}" in caplog.text
+    line = next(message for message in caplog.messages if "runs refused" in message)
     for reason in {r.reason for r in refused}:
-        n = sum(1 for r in refused if r.reason == reason)
-        assert f"{n} runs refused for {reason}" in caplog.text
+        assert f"{reason}: {sum(1 for r in refused if r.reason == reason)}" in line
+    listed = spark.read.parquet(line.rpartition(" ")[2]).collect()
+    assert sorted((r.run_id, r.reason) for r in listed) == sorted((r.run_id, r.reason) for r in refused)
 
 
 def echo_capital_cost(batch):
