@@ -27,6 +27,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from ..functions.columns import literal_array, percent_share
 from ..options import BASIS_PHASE, BASIS_VARIABLES, HOURS_PER_YEAR, ImpactOptions
 from ..sources.tables import ConfigTables, small
+from .timeline import annualise_columns
 
 BASES = tuple(BASIS_PHASE)
 
@@ -55,6 +56,31 @@ def impact_coefficients(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
     """One row per (tech, region, phase, scenario, output) with one
     coefficient per basis (0 when the basis has no items), plus the output's
     metric, effect and scale. Configuration-sized: it is broadcast."""
+    keys = ["tech", "region", "scenario", "phase", "metric", "effect"]
+    skeleton = (
+        cfg.tech_outputs.join(_region_dimension(cfg), "tech")
+        .select("*", F.explode(literal_array(opts.scenarios)).alias("scenario"))
+    )
+    return skeleton.join(_per_basis(_contributions(cfg, opts), keys), keys, "left").select(
+        "tech", "region", "phase", "scenario", "output", "metric", "effect", "scale",
+        *[F.coalesce(F.col(f"k_{b}"), F.lit(0.0)).alias(f"k_{b}") for b in BASES],
+    )
+
+
+def sector_coefficients(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
+    """The same coefficients, scaled, with the part of every sector on its own row."""
+    keys = ["tech", "region", "scenario", "phase", "metric", "effect", "sector"]
+    scales = cfg.tech_outputs.select("tech", "phase", "metric", "effect", "scale")
+    return _per_basis(_contributions(cfg, opts), keys).join(scales, ["tech", "phase", "metric", "effect"]).select(
+        *keys, *[(F.coalesce(F.col(f"k_{b}"), F.lit(0.0)) * F.col("scale")).alias(f"k_{b}") for b in BASES])
+
+
+def _per_basis(contributions: DataFrame, keys: list[str]) -> DataFrame:
+    return contributions.groupBy(*keys).agg(*[F.sum(F.when(F.col("basis") == b, F.col("c"))).alias(f"k_{b}") for b in BASES])
+
+
+def _contributions(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
+    """What a dollar of each basis adds to each impact through each sector."""
     nat = opts.national_region
     shares = local_share_values(cfg.local_shares, opts.scenarios).select("tech", "param", "scenario", "share")
     items = cfg.cost_structure.join(shares, ["tech", "param"], "inner")
@@ -79,22 +105,11 @@ def impact_coefficients(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
     else:
         w = F.lit(1.0)
     phase_of_basis = F.coalesce(*[F.when(F.col("basis") == b, F.lit(p)) for b, p in BASIS_PHASE.items()])
-    contrib = contrib.select(
-        "tech", "region", "scenario", "metric", "effect", "basis",
+    return contrib.select(
+        "tech", "region", "scenario", "metric", "effect", "basis", "sector",
         phase_of_basis.alias("phase"),
         (F.col("cost_share") * F.col("share") * F.col("multiplier") * w).alias("c"),
     )
-    per_output = contrib.groupBy("tech", "region", "scenario", "phase", "metric", "effect").agg(
-        *[F.sum(F.when(F.col("basis") == b, F.col("c"))).alias(f"k_{b}") for b in BASES]
-    )
-    skeleton = (
-        cfg.tech_outputs.join(_region_dimension(cfg), "tech")
-        .select("*", F.explode(literal_array(opts.scenarios)).alias("scenario"))
-    )
-    return skeleton.join(per_output, ["tech", "region", "scenario", "phase", "metric", "effect"], "left").select(
-        "tech", "region", "phase", "scenario", "output", "metric", "effect", "scale",
-        *[F.coalesce(F.col(f"k_{b}"), F.lit(0.0)).alias(f"k_{b}") for b in BASES],
-    )
 
 
 def _phase_rows(metrics: DataFrame) -> DataFrame:
@@ -157,6 +172,22 @@ def evaluate_phases(metrics: DataFrame, coefficients: DataFrame) -> DataFrame:
     ).withColumn("value", F.col("projects") * F.col("raw_value") * F.col("scale"))
 
 
+def industry_impacts(metrics: DataFrame, coefficients: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Yearly impacts of each region by the sector that receives the spending.
+
+    The model is linear in the dollars spent, so the few dollar amounts of a row are
+    spread over the years first and meet the coefficients of the sectors last, in
+    tasks that already hold all technologies of a run's region."""
+    spent = _phase_rows(metrics).select(
+        "run_id", "tech", "region", "year", F.col("_ph.phase").alias("phase"),
+        *[(F.col("_ph.projects") * F.col(f"_ph.d_{b}") / 1e6).alias(f"d_{b}") for b in BASES])
+    yearly = annualise_columns(spent, ["run_id", "tech", "region", "phase"], [f"d_{b}" for b in BASES], bounds)
+    joined = yearly.repartition("run_id", "region").join(small(coefficients), ["tech", "region", "phase"])
+    value = sum((F.col(f"d_{b}") * F.col(f"k_{b}") for b in BASES), F.lit(0.0))
+    summed = joined.groupBy("run_id", "scenario", "region", "sector", "metric", "effect", "year").agg(F.sum(value).alias("value"))
+    return summed.where("value <> 0")
+
+
 def _ship_by_value(fn) -> None:
     """Lets Python workers run a model defined in this package even when the
     package is not installed on them."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import safe_div
+from .medians import exact_medians
 
 
 def earnings_per_job(annual: DataFrame) -> DataFrame:
@@ -196,20 +197,35 @@ def zone_capacity_leaders(scoped_current: DataFrame) -> DataFrame:
 
 
 def unit_cost_outliers(costs: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Robust z-scores: distance from the (tech, year) median in MADs.
-
-    Exact medians with ``median`` (the mean of the two middle values for an
-    even count) over groups bounded by runs x regions per technology-year.
-    """
+    """Robust z-scores: distance from the (tech, year) median in median deviations."""
+    keys = ["tech", "year"]
     rows = costs.filter(F.col("cap_cost").isNotNull())
-    med = rows.groupBy("tech", "year").agg(F.median("cap_cost").alias("median"))
-    dev = rows.join(med, ["tech", "year"]).withColumn("_dev", F.abs(F.col("cap_cost") - F.col("median")))
-    mad = dev.groupBy("tech", "year").agg(F.median("_dev").alias("mad"))
-    out = dev.join(mad, ["tech", "year"]).filter((F.col("mad") > 0) & (F.col("_dev") > threshold * F.col("mad")))
+    dev = rows.join(exact_medians(rows, keys, "cap_cost"), keys).withColumn("_dev", F.abs(F.col("cap_cost") - F.col("median")))
+    out = dev.join(exact_medians(dev, keys, "_dev", "mad"), keys).filter((F.col("mad") > 0) & (F.col("_dev") > threshold * F.col("mad")))
     return out.select("run_id", "tech", "region", "year", "cap_cost", "median", "mad",
                       ((F.col("cap_cost") - F.col("median")) / F.col("mad")).alias("score"))
 
 
+def batch_impact_range(annual: DataFrame, bounds: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lowest, median and highest yearly total over the runs of a batch, by region and metric.
+
+    A run counts in every year between its bounds, with 0 where it has no impacts.
+    Only keys for which some run of the batch has impacts are reported. Runs and keys
+    of a batch meet year by year, so that a large batch spreads over its years."""
+    keys = ["batch_path", "scenario", "region", "metric", "year"]
+    runs = bounds.join(catalog.select("run_id", "batch_path"), "run_id").select(
+        "batch_path", "run_id", F.explode(F.sequence("first_year", "last_year")).alias("year"))
+    totals = (annual.groupBy("run_id", "scenario", "region", "metric", "year").agg(F.sum("value").alias("total"))
+              .join(catalog.select("run_id", "batch_path"), "run_id").select("run_id", *keys, "total"))
+    zeros = totals.select(*keys).distinct().join(runs, ["batch_path", "year"]).select("run_id", *keys, F.lit(0.0).alias("total"))
+    every = totals.unionByName(zeros).groupBy("run_id", *keys).agg(F.sum("total").alias("total"))
+    ends = every.groupBy(*keys).agg(
+        F.count("*").alias("runs"), F.min(F.struct("total", "run_id")).alias("low"), F.min(F.struct(-F.col("total"), "run_id")).alias("high"))
+    return ends.join(exact_medians(every, keys, "total"), keys).select(
+        *keys, "runs", F.col("low.total").alias("lowest"), "median", (-F.col("high.col1")).alias("highest"),
+        F.col("low.run_id").alias("lowest_run"), F.col("high.run_id").alias("highest_run"))
+
+
 def approx_quantiles(values: DataFrame, keys, column: str, qs, names, accuracy: int = 10000,
                      extra=None) -> DataFrame:
     """Exact counts and approximate percentiles (Greenwald-Khanna sketches,

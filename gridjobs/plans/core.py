@@ -93,13 +93,15 @@ class ImpactBatch:
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        """Raw and scaled impacts per row, valid phase, scenario and output.
+        """Raw and scaled impacts per row, valid phase, scenario and output."""
+        self.require_wages()
+        return evaluate_phases(self.metrics, impact_coefficients(self.cfg, self.opts))
 
-        Fails when a region in use lacks a wage, which would leave its impacts out."""
+    def require_wages(self) -> None:
+        """Fails when a region in use lacks a wage, which would leave its impacts out."""
         missing = missing_wages(self.prepared.inputs, self.cfg).collect()
         if missing:
             raise ConfigurationError("regions in use without wages: " + ", ".join(f"{r.tech} {r.region} {r.param}" for r in missing))
-        return evaluate_phases(self.metrics, impact_coefficients(self.cfg, self.opts))
 
     def solve_year_impacts(self) -> DataFrame:
         return self.evaluated.select(*SOLVE_COLUMNS)

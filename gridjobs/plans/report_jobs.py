@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import model as md
 from ..operators import reports as rp
 from ..operators.facts import current_facts
 from ..operators.prepare import scoped_current_facts
 from ..options import REGION_MODES, ImpactOptions
-from ..sources.tables import small
+from ..sources.tables import read_table, small
 from .core import ImpactBatch
 
 
@@ -43,6 +44,19 @@ def rollup_impacts(spark: SparkSession, folder: str) -> DataFrame:
     return rp.rollup_impacts(_b(spark, folder).annual_impacts())
 
 
+def industry_impacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly impacts of each region by the industry that receives the spending."""
+    b = _b(spark, folder)
+    b.require_wages()
+    return md.industry_impacts(b.metrics, md.sector_coefficients(b.cfg, b.opts), b.bounds)
+
+
+def batch_impact_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the runs of a batch lie apart in each region, metric and year."""
+    b = _b(spark, folder)
+    return rp.batch_impact_range(b.annual_impacts(), b.bounds, read_table(spark, folder, "run_catalog"))
+
+
 def run_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rp.run_impact_totals(_b(spark, folder).annual_impacts())
 
@@ -157,8 +171,6 @@ def impact_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One status line per catalogued run."""
-    from ..sources.tables import read_table
-
     b = _b(spark, folder)
     catalog = read_table(spark, folder, "run_catalog")
     raw = b.raw.groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))

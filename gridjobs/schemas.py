@@ -98,3 +98,11 @@ CONFIG_KEYS = {
     "impact_multipliers": ("region", "sector", "metric", "effect"),
     "regional_values": ("tech", "region", "param"),
 }
+
+# Columns of every table that the jobs read; times are instants, read as UTC.
+TABLE_COLUMNS = CONFIG_COLUMNS | {
+    "run_facts": RAW_FACTS,
+    "run_catalog": RUN_CATALOG,
+    "run_requests": "request_path string, requested_at timestamp",
+    "run_scenarios": "run_id string, family string, case_name string",
+}

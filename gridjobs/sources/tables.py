@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType, TimestampType
 
-from ..schemas import CONFIG_COLUMNS, CONFIG_KEYS, RAW_FACTS
+from ..schemas import CONFIG_COLUMNS, CONFIG_KEYS, RAW_FACTS, TABLE_COLUMNS
 from ..session import checkpoint_root
 from .text_tables import FILE, read_text_table, text_cells
 
@@ -47,8 +47,8 @@ def read_instants(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads one table of a folder of Parquet tables."""
-    return read_instants(spark, table_path(folder, name))
+    """Reads one table of a folder of Parquet tables, with its declared columns."""
+    return spark.read.schema(TABLE_COLUMNS[name]).parquet(table_path(folder, name))
 
 
 def read_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def config_row_counts(spark: SparkSession, folder: str, names) -> dict[str, int]
     memo = _COUNTED.get((folder, names))
     if memo is not None:
         return memo
-    parts = [spark.read.parquet(table_path(folder, n)).select(F.lit(n).alias("name")) for n in names]
+    parts = [read_table(spark, folder, n).select(F.lit(n).alias("name")) for n in names]
     counted = reduce(DataFrame.unionByName, parts).groupBy("name").count().collect()
     found = {r["name"]: r["count"] for r in counted}
     counts = {name: int(found.get(name, 0)) for name in names}
