@@ -23,8 +23,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 # The path, without scheme and host, of the file that a row comes from.
 FILE = "_file"
 
-# More columns than any file is expected to have.
-MOST_COLUMNS = 100
+# So many columns beyond the declared ones may stand in a file.
+FURTHER_COLUMNS = 12
 
 TEXT_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _GLOB = re.compile(r"([{}\[\]*?\\])")
@@ -42,7 +42,7 @@ def read_text_table(spark: SparkSession, paths: Sequence[str], schema: StructTyp
     does not fit its column's type are errors once they are read."""
     if not paths:
         return spark.createDataFrame([], StructType([*schema.fields, StructField(FILE, StringType())]))
-    cells = StructType([StructField(f"c{i}", StringType()) for i in range(MOST_COLUMNS)])
+    cells = StructType([StructField(f"c{i}", StringType()) for i in range(len(schema) + FURTHER_COLUMNS + 1)])
     # A file is read whole by one task (multiLine), its header first.
     # Only a mark for nulls that is not empty text keeps the two apart.
     rows = (spark.read.schema(cells).options(**TEXT_FORMAT, header=False, multiLine=True, nullValue="\0")
@@ -69,6 +69,8 @@ def _by_header(names: list[str]):
                     width = max((i for i, name in enumerate(header) if name is not None), default=-1) + 1
                     places = _places(file, header, names)
                     part = part.slice(1)
+                if width == part.num_columns - 1:
+                    raise ValueError(f"{file}: more than {FURTHER_COLUMNS} columns beyond {', '.join(names)}")
                 if any(part.column(i).null_count < len(part) for i in range(width + 1, part.num_columns)):
                     raise ValueError(f"{file}: a row has more cells than the header")
                 yield pa.RecordBatch.from_arrays([pa.array([file] * len(part), pa.string()), *(part.column(1 + i) for i in places)], [FILE, *names])
