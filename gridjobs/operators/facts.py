@@ -68,14 +68,14 @@ def fact_quality_profile(
 ) -> DataFrame:
     """Per run: volume, repeats, corrections, missing values, out-of-scope rows.
 
-    Two aggregations: one per distinct raw row (to count repeats and
-    corrections), then one per run. Lookups join the configuration tables.
+    The facts are shuffled once, on their raw key; repeats and corrections are
+    counted where they lie. Lookups join the configuration tables.
     """
     techs = small(tech_map.select(F.col("source_tech").alias("_src"), F.lit(True).alias("_tech_ok")))
     zones = small(zone_regions.select("zone_id", F.lit(True).alias("_zone_ok")))
     # NaN compares equal to NaN in Spark grouping, so a NaN key groups like any value.
     per_row = (
-        raw.groupBy(*RAW_KEY, "value", "loaded_at")
+        raw.repartition(*RAW_KEY).groupBy(*RAW_KEY, "value", "loaded_at")
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("_src", F.lower("source_tech"))
         .join(techs, "_src", "left")
@@ -127,7 +127,7 @@ def fact_history(raw: DataFrame) -> DataFrame:
     null. A delivery that repeats the value before it starts no new version.
     """
     in_time = Window.partitionBy(*RAW_KEY).orderBy("loaded_at")
-    delivered = raw.groupBy(*RAW_KEY, "loaded_at").agg(F.max(nan_to_null("value")).alias("value"))
+    delivered = raw.repartition(*RAW_KEY).groupBy(*RAW_KEY, "loaded_at").agg(F.max(nan_to_null("value")).alias("value"))
     first = F.row_number().over(in_time) == 1
     starts = delivered.withColumn("_new", first | ~F.col("value").eqNullSafe(F.lag("value").over(in_time))).filter("_new")
     return starts.select(*RAW_KEY, F.row_number().over(in_time).alias("version"), "value",

@@ -205,7 +205,7 @@ def evaluate_custom_models(
 ) -> DataFrame:
     """Runs a user-supplied vectorised impact model per technology.
 
-    ``parameters`` are resolved parameters in long form. A technology's model
+    ``parameters`` are resolved parameters as maps. A technology's model
     receives pandas batches with one row per (run_id, scenario, tech, region,
     year, phase), the project_size, and a column for every resolved parameter:
     unit variables, constants, local shares and regional values. It returns
@@ -220,18 +220,14 @@ def evaluate_custom_models(
     for model in models.values():
         _ship_by_value(model)
 
-    is_text = F.col("text_value").isNotNull() & F.col("num_value").isNull()
-    rows = parameters.filter(F.col("tech").isin(*models)).groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.when(~is_text, F.struct("param", "num_value")))).alias("_numbers"),
-        F.map_from_entries(F.collect_list(F.when(is_text, F.struct("param", "text_value")))).alias("_texts"),
-    ).join(small(tech_specs.select("tech", "project_size")), "tech")
+    rows = parameters.filter(F.col("tech").isin(*models)).join(small(tech_specs.select("tech", "project_size")), "tech")
 
     def run(batches):
         for batch in batches:
             for tech, part in batch.groupby("tech"):
                 part = part.reset_index(drop=True)
                 known = part[[*keys, "project_size"]]
-                values = pd.DataFrame([{**dict(t), **dict(n)} for t, n in zip(part["_texts"], part["_numbers"])])
+                values = pd.DataFrame([{**dict(t), **dict(n)} for t, n in zip(part["texts"], part["numbers"])])
                 yield models[tech](known.join(values.drop(columns=known.columns, errors="ignore")))[out.fieldNames()]
 
     return rows.mapInPandas(run, out)

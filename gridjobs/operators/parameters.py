@@ -164,6 +164,42 @@ def resolve_parameters(metrics: DataFrame, cfg: ConfigTables, opts: ImpactOption
     )
 
 
+def resolved_maps(metrics: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
+    """The same parameters with one row per row, scenario and active phase: the maps
+    numbers and texts hold every parameter that has such a value.
+
+    The layers of the configuration are merged to one map per technology, scenario
+    and phase before they meet the rows, so the rows are neither multiplied nor grouped."""
+    keys = ("run_id", "scenario", "tech", "region", "year")
+    scenarios = F.explode(F.array(*[F.lit(s) for s in opts.scenarios])).alias("scenario")
+    rows = metrics if "scenario" in metrics.columns else metrics.select("*", scenarios)
+    phased = rows.select(*keys, *UNIT_VARIABLES, F.explode(_active_phase_vars()).alias("_p")).withColumn("phase", F.col("_p.phase"))
+
+    def as_map(key: str, value) -> F.Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+    layers = resolved_layers(cfg, opts).groupBy("tech", "scenario", "phase").agg(
+        as_map("param", F.struct("layer", "num_value", "text_value")).alias("_layers"))
+    regional = cfg.regional_values.groupBy("tech", "region").agg(as_map("param", F.col("value").alias("value")).alias("_regional"))
+    joined = phased.join(small(layers), ["tech", "scenario", "phase"]).join(small(regional), ["tech", "region"], "left")
+
+    own = F.create_map(*(part for v in UNIT_VARIABLES for part in (F.lit(v), F.col(v))))
+    of_region = F.coalesce("_regional", F.create_map().cast("map<string,double>"))
+    kept = F.map_filter("_layers", lambda param, v: (v["layer"] > 0) | F.map_contains_key(of_region, param))
+
+    def number(param, v):
+        return (F.when(v["layer"] == 5, F.element_at(own, param))
+                .when(F.map_contains_key(of_region, param), F.element_at(of_region, param)).otherwise(v["num_value"]))
+
+    def is_text(param, v):
+        plain = (v["layer"] < 4) & ~F.map_contains_key(of_region, param)
+        return plain & v["text_value"].isNotNull() & v["num_value"].isNull()
+
+    return joined.select(
+        *keys, "phase", F.transform_values(F.map_filter(kept, lambda p, v: ~is_text(p, v)), number).alias("numbers"),
+        F.transform_values(F.map_filter(kept, is_text), lambda p, v: v["text_value"]).alias("texts"))
+
+
 def regions_in_use(inputs: DataFrame, cfg: ConfigTables) -> DataFrame:
     """Distinct (tech, region) pairs with their run counts and wage coverage."""
     needed = cfg.cost_structure.filter(F.col("wage_param").isNotNull()).select(

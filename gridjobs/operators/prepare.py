@@ -115,17 +115,36 @@ def grid_problems(run_years: DataFrame) -> DataFrame:
     run_years has one row per (run_id, year). bad_years holds the off-grid
     years present and the missing grid years, ascending.
     """
-    per_run = run_years.groupBy("run_id").agg(
-        F.array_sort(F.collect_set("year")).alias("years"),
-        F.min("year").alias("lo"), F.max("year").alias("hi"),
-    )
-    grid = F.sequence(F.col("lo"), F.col("hi"), F.lit(2))
-    bad = F.array_sort(F.array_union(F.array_except("years", grid), F.array_except(grid, "years")))
-    return (
-        per_run.select("run_id", bad.alias("bad_years"))
-        .filter(F.size("bad_years") > 0)
-        .select("run_id", F.lit("year_grid").alias("reason"), "bad_years")
-    )
+    return _off_grid(run_years.groupBy("run_id").agg(F.array_sort(F.collect_set("year")).alias("years")))
+
+
+def _off_grid(run_years: DataFrame) -> DataFrame:
+    """grid_problems of (run_id, years), the years ascending."""
+    years = F.col("years")
+    grid = F.sequence(F.array_min(years), F.array_max(years), F.lit(2))
+    bad = F.array_sort(F.array_union(F.array_except(years, grid), F.array_except(grid, years)))
+    return (run_years.where(F.size("years") > 0).select("run_id", F.lit("year_grid").alias("reason"), bad.alias("bad_years"))
+            .filter(F.size("bad_years") > 0))
+
+
+# Solve years share a 64-bit number, one bit each, in blocks of so many years.
+YEARS_PER_BLOCK = 63
+
+
+def refusals(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
+    """One row per refused run and reason, from one pass over the keys of the facts.
+
+    Every task combines its facts to one row per run and block of years (a bitmap of
+    the years seen), so no fact is shuffled. Whether a key is there does not depend
+    on which of its deliveries is current."""
+    year = F.col("year_num")
+    bit = F.when(F.col("_in_scope"), F.call_function("shiftleft", F.lit(1).cast("bigint"), (year % YEARS_PER_BLOCK).cast("int")))
+    blocks = _keyed(raw, cfg, opts).groupBy("run_id", F.floor(year / YEARS_PER_BLOCK).cast("int").alias("block")).agg(
+        F.bit_or(bit).alias("seen"), F.bool_or(F.col("region").isNull()).alias("unmapped"))
+    seen = F.filter(F.sequence(F.lit(0), F.lit(YEARS_PER_BLOCK - 1)), lambda i: F.getbit(F.coalesce("seen", F.lit(0).cast("bigint")), i) == 1)
+    runs = blocks.select("run_id", "unmapped", F.transform(seen, lambda i: i + F.col("block") * YEARS_PER_BLOCK).alias("years")).groupBy("run_id").agg(
+        F.bool_or("unmapped").alias("unmapped"), F.array_sort(F.flatten(F.collect_list("years"))).alias("years"))
+    return unmapped_zone_runs(runs.where("unmapped")).unionByName(_off_grid(runs.select("run_id", "years")))
 
 
 def unmapped_zone_runs(unmapped: DataFrame) -> DataFrame:
@@ -216,6 +235,16 @@ def fact_groups(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataF
     the shuffle that picks the current delivery; out-of-scope facts with a
     region never leave the scan.
     """
+    cur = current_facts(_keyed(raw, cfg, opts), extra_keys=("tech", "region", "year_num"))
+    cat = F.lower("category")
+    return cur.groupBy("run_id", "tech", "region", F.col("year_num").alias("year")).agg(
+        *[F.sum(F.when(cat == c, F.col("value"))).alias(c) for c in CATEGORIES],
+        F.count(F.when(cat.isin(list(CATEGORIES)), 1)).alias("_known"),
+    )
+
+
+def _keyed(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
+    """In-scope facts, and facts of mapped technologies whose zone has no region."""
     modelled = cfg.tech_specs.select("tech", F.lit(True).alias("_modelled"))
     techs = small(
         cfg.tech_map.join(modelled, "tech", "left")
@@ -227,18 +256,13 @@ def fact_groups(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions) -> DataF
         F.col("_modelled") & region.isNotNull() & ~isin_or_false(region, opts.excluded_regions)
         & (F.col("year_num") >= opts.first_year)
     )
-    keyed = (
+    return (
         raw.withColumn("_src", F.lower("source_tech"))
         .join(techs, "_src", "inner")
         .join(zones, "zone_id", "left")
         .withColumn("year_num", digits_to_int("year"))
-        .filter(in_scope | region.isNull())
-    )
-    cur = current_facts(keyed, extra_keys=("tech", "region", "year_num"))
-    cat = F.lower("category")
-    return cur.groupBy("run_id", "tech", "region", F.col("year_num").alias("year")).agg(
-        *[F.sum(F.when(cat == c, F.col("value"))).alias(c) for c in CATEGORIES],
-        F.count(F.when(cat.isin(list(CATEGORIES)), 1)).alias("_known"),
+        .withColumn("_in_scope", in_scope)
+        .filter(F.col("_in_scope") | region.isNull())
     )
 
 
@@ -289,7 +313,3 @@ def prepare_batch(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = Impac
     inputs = spread_rows(inputs)
     return PreparedBatch(inputs=inputs, sums=sums.drop("_known"), rejected=rejected, unmapped=unmapped,
                          refused=refused, runs_fit=runs_fit)
-
-
-def rejected_runs(raw: DataFrame, cfg: ConfigTables, opts: ImpactOptions = ImpactOptions()) -> DataFrame:
-    return prepare_batch(raw, cfg, opts).rejected

@@ -10,26 +10,20 @@ from ..options import CATEGORIES, OUTPUTS
 INPUT_KEY = ("run_id", "scenario", "tech", "region", "year")
 
 
-def align_outputs(inputs: DataFrame, impacts: DataFrame, outputs=OUTPUTS) -> DataFrame:
-    """Every output as a column beside each prepared row; unevaluated ones null.
-
-    Impacts are pivoted with a conditional sum per output (one aggregation
-    on the row key, null when no impact row exists) and left-joined to the
-    rows, which share that key and partitioning.
-    """
-    out = F.col("output")
-    wide = impacts.groupBy(*INPUT_KEY).agg(
-        *[F.sum(F.when(out == o, F.col("value"))).alias(o) for o in outputs]
-    )
-    return inputs.select(*INPUT_KEY).join(wide, list(INPUT_KEY), "left").select(*INPUT_KEY, *outputs)
+def impact_audit(inputs: DataFrame, impacts: DataFrame, outputs=OUTPUTS) -> DataFrame:
+    """Each prepared row, its eight inputs and its outputs side by side; outputs
+    that were not evaluated are null.
 
+    Inputs and impacts are stacked and brought together by one aggregation, which
+    first shrinks them to a row per key where they are."""
+    rows = inputs.select(*INPUT_KEY, *CATEGORIES).unionByName(impacts.select(*INPUT_KEY, "output", "value"), allowMissingColumns=True)
+    return rows.groupBy(*INPUT_KEY).agg(
+        *[F.max(c).alias(c) for c in CATEGORIES], *[F.sum(F.when(F.col("output") == o, F.col("value"))).alias(o) for o in outputs])
 
-def impact_audit(inputs: DataFrame, impacts: DataFrame, outputs=OUTPUTS) -> DataFrame:
-    """Each prepared row, its eight inputs and its outputs side by side."""
-    aligned = align_outputs(inputs, impacts, outputs)
-    return inputs.select(*INPUT_KEY, *CATEGORIES).join(aligned, list(INPUT_KEY), "left").select(
-        *INPUT_KEY, *CATEGORIES, *outputs
-    )
+
+def align_outputs(inputs: DataFrame, impacts: DataFrame, outputs=OUTPUTS) -> DataFrame:
+    """Every output as a column beside each prepared row; unevaluated ones null."""
+    return impact_audit(inputs, impacts, outputs).select(*INPUT_KEY, *outputs)
 
 
 def unpivot_columns(df: DataFrame, ids, columns, name: str, value: str = "value") -> DataFrame:

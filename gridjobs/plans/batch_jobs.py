@@ -89,7 +89,7 @@ def unmapped_zone_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return _b(spark, folder).prepared.rejected
+    return _b(spark, folder).refusals
 
 
 def fact_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def sum_to_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Long regional sums of accepted runs, not rebased."""
     b = _b(spark, folder)
     long = pr.regional_sums_long(pr.scoped_current_facts(b.raw, b.cfg, b.opts))
-    return b.prepared.without_rejected(long)
+    return b.accepted(long)
 
 
 def _rebased_long(spark, folder) -> DataFrame:
@@ -394,4 +394,4 @@ def evaluate_custom_model(spark: SparkSession, folder: str, models=None) -> Data
     b = _b(spark, folder)
     if models is None:
         models = {r.tech: wage_bill_model for r in b.cfg.tech_specs.select("tech").collect()}
-    return md.evaluate_custom_models(pm.resolve_parameters(b.metrics, b.cfg, b.opts), b.cfg.tech_specs, models)
+    return md.evaluate_custom_models(pm.resolved_maps(b.metrics, b.cfg, b.opts), b.cfg.tech_specs, models)

@@ -19,7 +19,7 @@ from ..operators.metrics import METRIC_COLUMNS, tech_parameters, with_unit_metri
 from ..operators.model import evaluate_phases, impact_coefficients
 from ..operators.parameters import bind_variables, invalid_model_rows
 from ..operators.validation import missing_wages
-from ..operators.prepare import PreparedBatch, prepare_batch
+from ..operators.prepare import PreparedBatch, prepare_batch, refusals
 from ..operators.timeline import annualise, year_bounds
 from ..options import CATEGORIES, ImpactOptions
 from ..schemas import SERIES_KEY
@@ -65,6 +65,16 @@ class ImpactBatch:
     def prepared(self) -> PreparedBatch:
         return prepare_batch(self.raw, self.cfg, self.opts, cut=self._cut if self.materialise else None)
 
+    @cached_property
+    def refusals(self) -> DataFrame:
+        """The refused runs, for jobs that do not prepare inputs anyway; same rows as
+        prepared.rejected."""
+        return refusals(self.raw, self.cfg, self.opts)
+
+    def accepted(self, df: DataFrame) -> DataFrame:
+        """Rows of df whose run is not refused."""
+        return df.join(self.refusals.select("run_id"), "run_id", "left_anti")
+
     def _cut(self, df: DataFrame) -> DataFrame:
         """Stores df in the session's checkpoint folder and cuts its lineage."""
         checkpoint_root(self.spark)

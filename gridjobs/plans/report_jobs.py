@@ -90,6 +90,8 @@ def run_comparison(spark: SparkSession, folder: str, run_a: str | None = None, r
     """Two runs key by key. Without names, the two smallest accepted run ids
     of the batch are compared (found with a bounded top-2 over run ids)."""
     b = _b(spark, folder)
+    if run_a is not None and run_b is not None:
+        b = ImpactBatch(spark, folder, b.opts, raw_facts=b.raw.where(F.col("run_id").isin(run_a, run_b)), config=b.cfg)
     annual = b.annual_impacts()
     if run_a is None or run_b is None:
         ids = [r.run_id for r in b.bounds.select("run_id").orderBy("run_id").limit(2).collect()]
@@ -106,7 +108,7 @@ def zone_capacity_leaders(spark: SparkSession, folder: str) -> DataFrame:
     b = _b(spark, folder)
     scoped = scoped_current_facts(b.raw, b.cfg, b.opts)
     leaders = rp.zone_capacity_leaders(scoped)
-    return b.prepared.without_rejected(leaders)
+    return b.accepted(leaders)
 
 
 def unit_cost_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.prepare import prepare_batch
+from ..operators.prepare import refusals
 from ..options import ImpactOptions
 from ..schemas import ANNUAL_IMPACTS, RAW_FACTS, REJECTED_RUNS
 from ..session import read_parquet_or_none, work_dir
@@ -95,8 +95,7 @@ def rejected_runs_into(spark: SparkSession, source: str, config_folder: str, sto
     def handle(batch: DataFrame, batch_id: int) -> None:
         runs = dv.upsert_current_facts(batch, facts_table)
         current = dv.current_facts_of(spark, facts_table, runs)
-        rejected = prepare_batch(current, cfg, opts).rejected
-        replace_runs(rejected, rejected_table, runs)
+        replace_runs(refusals(current, cfg, opts), rejected_table, runs)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/rejected")
     return read_runs(spark, rejected_table, REJECTED_RUNS)

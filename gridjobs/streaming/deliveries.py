@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..operators.facts import current_facts
 from ..schemas import RAW_FACTS, RAW_KEY
 from ..session import checkpoint_root, read_parquet_or_none
-from ..sources.sinks import read_runs, replace_runs
+from ..sources.sinks import read_some_runs, replace_runs
 
 
 def fact_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,14 +74,14 @@ def upsert_current_facts(batch: DataFrame, table: str) -> DataFrame:
     table and returns the affected run ids."""
     spark = batch.sparkSession
     runs = _cut(batch.select("run_id").distinct())
-    stored = read_runs(spark, table, RAW_FACTS).join(runs, "run_id", "left_semi")
+    stored = read_some_runs(spark, table, RAW_FACTS, runs)
     merged = batch.select(*RAW_FACTS.fieldNames()).unionByName(stored)
     replace_runs(_cut(current_facts(merged).select(*RAW_FACTS.fieldNames())), table)
     return runs
 
 
 def current_facts_of(spark: SparkSession, table: str, runs: DataFrame) -> DataFrame:
-    return read_runs(spark, table, RAW_FACTS).join(runs, "run_id", "left_semi")
+    return read_some_runs(spark, table, RAW_FACTS, runs)
 
 
 # Per-batch partial counts ------------------------------------------------------------
