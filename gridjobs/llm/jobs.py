@@ -89,7 +89,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in counted]
-    return found.select("doc_id", *counts, F.sha2(joined(of(*counted)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(joined(of(*counted)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("bigint").alias("n_spans"))
 
 
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:

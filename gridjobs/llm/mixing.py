@@ -24,7 +24,7 @@ def share_of_plain_text(text: Column) -> Column:
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
-                quality: Column | None = None, seed: int = 0) -> DataFrame:
+                quality: Column | None = None, seed: int = 0, draw_by: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """One row per row of `documents`: doc_id, source, size, source_size, target, taken.
 
     Sources in code-point order, null last, weigh `weights` in turn and share the
@@ -33,13 +33,14 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ma
     from a document, repeats included; the last document of a source is cut where
     the budget ends. `quality` is a positive column of `documents` that scales the
     sampling keys; by default the share of plain text. Null texts have no words. A
-    table without words gets targets of 0. The same rows give the same mix."""
+    table without words gets targets of 0. The same rows give the same mix; the
+    columns `draw_by` decide a document's luck."""
     checkpoint_root(documents.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     words = documents.select(
         "doc_id", "source", F.expr(f"cast(regexp_count(coalesce(text, ''), '{WORD}') as bigint)").alias("size"),
         (quality if quality is not None else share_of_plain_text(text)).cast("double").alias("quality"),
-        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
+        F.xxhash64(*draw_by, F.lit(seed)).alias("draw"),
     ).checkpoint()
 
     # Exponential keys: smaller is earlier, and a double weight halves the key.

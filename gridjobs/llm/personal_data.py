@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
@@ -71,18 +71,15 @@ def _email(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
 
 
 def _run(pattern: re.Pattern, allowed: frozenset, check: Callable[[str], bool]) -> Callable:
-    """Expands an anchor over allowed characters and finds the first match there. A
-    run without one is passed over whole, so that no character is read for every anchor."""
+    """Expands an anchor back over allowed characters and finds the first match from
+    there on. Later anchors go on behind it, so no character is read for every anchor."""
 
     def parse(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
         start = at
         while start > free and text[start - 1] in allowed:
             start -= 1
-        end = at
-        while end < len(text) and text[end] in allowed:
-            end += 1
-        found = pattern.search(text, start, end)
-        return (*found.span(), check(found[0])) if found else (end, end, False)
+        found = pattern.search(text, start)
+        return (*found.span(), check(found[0])) if found else (len(text), len(text), False)
 
     return parse
 

@@ -212,3 +212,15 @@ def test_url_rules_and_classifier(spark):
     pages = spark.createDataFrame(list(enumerate(cases)), "page_id bigint, url string")
     for row, want in zip(sorted(urls.judge_urls(pages).collect()), cases.values()):
         assert (row.host, row.path, row.rule) == want[:3] and want[3] in (None, row.verdict)
+
+
+def test_long_runs_of_numbers_are_read_once():
+    from time import perf_counter
+
+    def seconds(text: str) -> float:
+        began = perf_counter()
+        personal_data.find_personal_data(text)
+        return perf_counter() - began
+
+    for part in ("12  34  ", "1", "1.2.3.", "+1 "):
+        assert seconds(part * 40_000) < 20 * seconds(part * 10_000) + 1

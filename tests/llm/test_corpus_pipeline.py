@@ -42,3 +42,12 @@ def test_only_leaking_rows_go(spark, stored, tmp_path):
     spark.createDataFrame([(1, " ".join(WORDS[210:240]))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = stored([(None, LEAKING, "a"), (4, LEAKING, "a"), (4, ALONE, "a"), (None, COPIED, "b")])
     assert _rows(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == Counter([(4, ALONE), (None, COPIED)])
+
+
+def test_the_mix_holds_whole_texts(spark, stored):
+    docs = stored([(None, COPIED, "a"), (4, LEAKING, "a"), (4, ALONE, "a"), (None, COPIED, "b"), (5, None, None)])
+    mix = corpus_pipeline.take_target_shares(spark, docs, "")
+    assert mix.columns == ["doc_id", "text", "source", "size", "source_size", "target", "taken"]
+    assert _rows(mix) <= _rows(docs) and all(r.taken > 0 and r.size == 60 for r in mix.collect())
+    again = corpus_pipeline.take_target_shares(spark, docs, "")
+    assert sorted(mix.collect(), key=str) == sorted(again.collect(), key=str)
