@@ -68,8 +68,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def take_target_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The words that the mix takes from each document; documents it leaves out are gone."""
-    return mix_sources(docs).where("taken > 0")
+    """The documents of the mix, whole, with the number of words it takes from each (taken,
+    repeats counted), their size, and the size and target of their source."""
+    texts = _placed(docs).select(F.col("row_key").alias("doc_id"), F.col("doc_id").alias("own_id"), "text", "source")
+    mix = mix_sources(texts, draw_by=("own_id", "text")).where("taken > 0").select(F.col("doc_id").alias("row_key"), "size", "source_size", "target", "taken")
+    return _placed(docs).drop("size", "source_size", "target", "taken").join(mix, "row_key").drop("row_key")
 
 
 STAGES = [
