@@ -1,18 +1,19 @@
-"""Scores texts with a probabilistic suffix tree over running text, and with plain
-word frequencies.
-
-The tree (Ron, Singer and Tishby, The Power of Amnesia, 1996) predicts each byte of
-a text from the longest retained run of bytes before it, across words. A context is
-retained when it was seen LEAST_COUNT times and its next-byte distribution diverges
-enough from what the shorter ones predict. Distributions are smoothed with those of
-shorter contexts (Witten-Bell), so every text has a probability above zero.
-
-log P of a byte is a sum over the contexts before it: each one adds its back-off
-weight, and a gain if the byte was seen after it. A node of the tree is therefore a
-string, latest byte first, with a value that counts wherever the string occurs, and
-nodes can be looked up apart from each other. Only nodes and words that make up a
-fixed share of the corpus are sent to every task, which bounds their number; the
-others stay distributed and are joined.
+"""Scores texts with a probabilistic suffix tree over words, and with plain word
+frequencies.
+
+The tree (Ron, Singer and Tishby, The Power of Amnesia, 1996) predicts each word, and
+the end of the text, from the longest retained run of words before it. A context is
+retained when it was seen often enough and its next-word distribution diverges from
+what the shorter contexts predict. Each context's distribution is smoothed with that
+of the next shorter one, the shortest with the plain word frequencies, so every text
+has a probability above zero. Words that training never saw count as one word.
+
+log P of a word is its plain frequency plus a sum over the retained contexts before
+it: each adds its back-off weight, and a gain if the word was seen after it. These
+summands are the nodes of the tree, and can be looked up apart from each other. Nodes
+and words that make up a fixed share of the corpus are sent to every task, which
+bounds their number; the others stay distributed and are joined. A text of fixed
+share holds few of those.
 """
 
 from __future__ import annotations
@@ -22,308 +23,266 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from gridjobs.llm.words import BLANKS, Words, find_words, mix, text_slices
+from gridjobs.llm.words import Words, find_words, mix, text_slices
 from gridjobs.session import work_dir
 
-DEPTH = 7
-SHALLOW = 3
-LEAST_COUNT = 1000
-LEAST_GAIN = 20.0
-FREQUENT = 1e-6
-MARK_BITS = 24
-TALLY_KEYS = 1_500_000
-SPACE, START, END = 0x20, 0x0D, 0x0A
-
-_TOP = np.array([0, *((1 << 64) - (1 << 8 * (7 - k)) for k in range(8))], dtype=np.uint64)
-_WIDTH = np.array([0, *(1 << 8 * (7 - k) for k in range(8))], dtype=np.uint64)
-_NODES = "hash bigint, key bigint, length int, n bigint, value double"
-
-
-class Nodes(NamedTuple):
-    """Strings of `length` bytes from the top of `key`, how often each counts, and its value."""
-
-    key: np.ndarray
-    length: np.ndarray
-    n: np.ndarray
-    value: np.ndarray
+BOUNDARY = np.uint64(0x5BD1E9955BD1E995)
+TALLY_ROWS = 1_500_000
+MARKS_PER_ENTRY = 16
+MOST_MARK_BITS = 28
 
 
 class LanguageModel(NamedTuple):
-    """`rare` holds hash, n of words and value of nodes that are not sent to every task;
-    `steps` sums the values of the other nodes over ranges of keys."""
+    """Summands by hash: those sent to every task as arrays, the others as a table.
+
+    A summand has `known` (1 for a word), `base` (log10 of a word's count and one) and
+    `value` (what a node adds to the natural logarithm)."""
 
     rare: DataFrame
+    sent: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+    marks: np.ndarray
     n_tokens: int
     n_types: int
-    n_texts: int
-    frequent: tuple[np.ndarray, np.ndarray]
-    steps: tuple[np.ndarray, np.ndarray]
-    marks: np.ndarray
+    depth: int
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of keys in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
-def text_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each byte of the running texts, and where each document's begin.
-
-    A key packs the byte and the DEPTH bytes before it, latest first. A text is a
-    start, its words with one space between them, and an end."""
-    last = np.zeros(len(words.start), dtype=bool)
-    if len(last):
-        last[words.first[1:] - 1] = True
-    gaps = words.end[~last]
-    letters, inside = words.data.copy(), ~BLANKS[words.data]
-    letters[gaps], inside[gaps] = SPACE, True
-    sums = np.concatenate([[0], np.cumsum(words.end - words.start + ~last)])
-    ends = np.cumsum(np.diff(sums[words.first]) + 2)
-    first = np.concatenate([[0], ends[:-1]])
-    text, own = np.empty(ends[-1], dtype=np.uint8), np.ones(ends[-1], dtype=bool)
-    text[first], text[ends - 1] = START, END
-    own[first] = own[ends - 1] = False
-    text[own] = letters[inside]
-    keys = text.astype(np.uint64) << np.uint64(56)
-    for step in (1, 2, 4):
-        before = keys[:-step] >> np.uint64(8 * step)
-        keys[step:] |= before
-    for reach in range(DEPTH):
-        at = (first + reach)[first + reach < ends]
-        keys[at] &= _TOP[reach + 1]
-    return keys, first
-
-
-class Tally:
-    """Counts of keys, merged whenever TALLY_KEYS of them wait."""
-
-    def __init__(self) -> None:
-        self.waiting: list[np.ndarray] = []
-        self.keys, self.n = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-
-    def add(self, keys: np.ndarray) -> None:
-        self.waiting.append(keys)
-        if sum(map(len, self.waiting)) >= TALLY_KEYS:
-            self.merge()
-
-    def merge(self) -> None:
-        keys, n = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *self.waiting]), return_counts=True)
-        self.waiting = []
-        self.keys, self.n = _sum(np.concatenate([self.keys, keys]), np.concatenate([self.n, n]))
-
-    def rows(self, word: bool) -> Iterator[pa.RecordBatch]:
-        self.merge()
-        for i in range(0, len(self.keys), 100_000):
-            keys, n = self.keys[i : i + 100_000], self.n[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), word)), pa.array(keys.view(np.int64)), pa.array(n)], ["word", "key", "n"])
-        self.__init__()
-
-
-def _sum(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with their summed n."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[starts], np.add.reduceat(n[order], starts) if len(starts) else n
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of word hashes and of text keys."""
-    tallies = {True: Tally(), False: Tally()}
-    for batch in batches:
-        for _, _, data, offsets in text_slices(batch):
-            words = find_words(data, offsets, lower=True)
-            keys, first = text_keys(words)
-            tallies[True].add(words.hash)
-            tallies[False].add(np.delete(keys, first))
-            for word, tally in tallies.items():
-                if len(tally.keys) > 2 * TALLY_KEYS:
-                    yield from tally.rows(word)
-    for word, tally in tallies.items():
-        yield from tally.rows(word)
-
-
-def grow(keys: np.ndarray, n: np.ndarray, p: np.ndarray, sizes: range) -> tuple[Nodes, np.ndarray, np.ndarray]:
-    """Nodes of the contexts of these sizes, and the keys that longer contexts may
-    still follow, with the probability of their latest byte.
-
-    The keys are distinct and hold all that was seen after any of the contexts; p is
-    the probability of each latest byte after the shorter contexts."""
-    found = [Nodes(keys[:0], np.zeros(0, np.int32), n[:0], p[:0])]
-    for size in sizes:
-        grams, at, place = np.unique(keys & _TOP[size + 1], return_index=True, return_inverse=True)
-        seen, shorter = np.bincount(place, n, len(grams)), p[at]
-        contexts, owner, followers = np.unique(grams << np.uint64(8), return_inverse=True, return_counts=True)
-        total = np.bincount(owner, seen, len(contexts))
-        gain = np.bincount(owner, seen * np.log(seen / total[owner] / shorter), len(contexts))
-        often = total >= (LEAST_COUNT if size else 0)
-        kept = often & ((gain >= LEAST_GAIN) | (size == 0))
-        held, many = kept[owner], followers[owner]
-        found.append(Nodes(contexts[kept], np.full(kept.sum(), size, np.int32), total[kept].astype(np.int64), np.log(followers / (total + followers))[kept]))
-        found.append(Nodes(grams[held], np.full(held.sum(), size + 1, np.int32), seen[held].astype(np.int64), np.log1p(seen / (many * shorter))[held]))
-        p = np.where(held, (seen + many * shorter) / (total[owner] + many), shorter)[place]
-        live = often[owner][place]
-        keys, n, p = keys[live], n[live], p[live]
-    return Nodes(*map(np.concatenate, zip(*found))), keys, p
-
-
-def node_hashes(keys: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-    """Hash of the first `length` bytes of each key."""
-    return mix((keys & _TOP[length]) ^ mix(np.atleast_1d(length).astype(np.uint64) + np.uint64(1)))
-
-
-def _grow_deep(keys: np.ndarray, p: np.ndarray) -> Callable:
-    """Grows the subtrees of a task's contexts from the shallow part of the tree."""
-
-    def deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+def text_tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the texts' words with a boundary before and after each text, the place
+    of each in its text, and the index of the text."""
+    sizes = np.diff(words.first) + 2
+    first = np.cumsum(sizes) - sizes
+    tokens, own = np.full(sizes.sum(), BOUNDARY), np.ones(sizes.sum(), dtype=bool)
+    own[first] = own[first + sizes - 1] = False
+    tokens[own] = words.hash
+    return tokens, np.arange(len(tokens)) - np.repeat(first, sizes), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hash of a run of words, from those of the run without its last and without its first word."""
+    return mix(context * np.uint64(0xD6E8FEB86659FD93) + shorter)
+
+
+def context_node(context: np.ndarray) -> np.ndarray:
+    return mix(context ^ np.uint64(0xA0761D6478BD642F))
+
+
+def _before(runs: np.ndarray) -> np.ndarray:
+    """The run that ends one word earlier."""
+    return np.concatenate([runs[:1], runs[:-1]])
+
+
+def find_marks(hashes: DataFrame) -> np.ndarray:
+    """A filter of bounded size that holds all of the hashes and few others."""
+    bits = min(max(int(np.log2(MARKS_PER_ENTRY * hashes.count() + 1)) + 1, 12), MOST_MARK_BITS) - 6
+    own = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftrightunsigned(hash, 6) & 63))")
+    rows = hashes.groupBy(F.shiftrightunsigned("hash", 64 - bits).alias("at")).agg(F.bit_or(own).alias("marks")).toArrow()
+    marks = np.zeros(1 << bits, dtype=np.uint64)
+    marks[rows.column("at").to_numpy()] = rows.column("marks").to_numpy().view(np.uint64)
+    return marks
+
+
+def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    own = marks[hashes >> np.uint64(65 - len(marks).bit_length())]
+    return (own >> (hashes & np.uint64(63)) & own >> (hashes >> np.uint64(6) & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _tally(runs_of: Callable) -> Callable:
+    """Counts the (context, shorter) pairs that `runs_of` finds in each slice of texts;
+    whenever TALLY_ROWS wait, they are added up and leave the task."""
+
+    def added(waiting: list) -> Iterator[pa.RecordBatch]:
+        context, shorter = (np.concatenate(x) for x in zip(*waiting))
+        keys = joined(context, shorter)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        at, n = order[starts], np.diff(np.append(starts, len(keys)))
+        for i in range(0, len(at), 100_000):
+            own = at[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context[own].view(np.int64), shorter[own].view(np.int64), n[i : i + 100_000])], ["context", "shorter", "n"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
-            own = batch.column("key").to_numpy().view(np.uint64)
-            at, held = _find(keys, own & _TOP[SHALLOW + 1])
-            parts.append((own[held], batch.column("n").to_numpy()[held], p[at[held]]))
-        if parts:
-            nodes, *_ = grow(*map(np.concatenate, zip(*parts)), range(SHALLOW + 1, DEPTH + 1))
-            hashes = node_hashes(nodes.key, nodes.length).view(np.int64)
-            for i in range(0, len(hashes), 100_000):
-                columns = [hashes, nodes.key.view(np.int64), *nodes[1:]]
-                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in columns], ["hash", "key", "length", "n", "value"])
-
-    return deep
-
-
-def sum_steps(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
-    """(edges, sums): a key from edges[i] on, below the next edge, begins with nodes
-    whose values add up to sums[i]."""
-    ends = nodes.key + _WIDTH[nodes.length]
-    closed = ends > nodes.key
-    edges, value = np.concatenate([nodes.key, ends[closed]]), np.concatenate([nodes.value, -nodes.value[closed]])
-    edges, value = _sum(edges, value)
-    return edges, np.cumsum(value)
-
-
-def train_language_model(documents: DataFrame, sent_share: float = 1e-7) -> LanguageModel:
-    """Learns from every text; only A-Z are lower-cased. Null texts count as empty.
-    Without documents all words are unknown and all bytes equally likely. Nodes of the
-    tree that count at `sent_share` of all bytes or more are sent to every task; scores
-    do not depend on it."""
+            for _, _, data, offsets in text_slices(batch):
+                waiting.append(runs_of(*text_tokens(find_words(data, offsets, lower=True))[:2]))
+                size += len(waiting[-1][0])
+                if size >= TALLY_ROWS:
+                    yield from added(waiting)
+                    waiting, size = [], 0
+        if size:
+            yield from added(waiting)
+
+    return tally
+
+
+def _words(tokens: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    own = tokens[place > 0]
+    return np.zeros(len(own), dtype=np.uint64), own
+
+
+def _runs(length: int, often: np.ndarray, seen: np.ndarray) -> Callable:
+    """Runs of one word more than `length` whose parts are frequent enough."""
+
+    def runs(tokens: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        for _ in range(length - 1):
+            tokens = joined(_before(tokens), tokens)
+        context, fits = _before(tokens), place >= length
+        fits[fits] = is_marked(often, context[fits])
+        fits[fits] = is_marked(seen, tokens[fits])
+        return context[fits], tokens[fits]
+
+    return runs
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the hash of the whole run, and that of its context's node."""
+    for batch in batches:
+        context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(context, shorter).view(np.int64)), pa.array(context_node(context).view(np.int64))],
+                                         [*batch.schema.names, "hash", "node"])
+
+
+def _grow(runs: DataFrame, shorter: DataFrame, least_count: int, price: float, discount: float) -> DataFrame:
+    """The runs (context, shorter, n) with the probability p of their last word, and for
+    retained contexts their total, back-off weight (rest) and the word's gain (value).
+
+    `shorter` has hash, n and p of the runs that are one word shorter."""
+    context = shorter.where(F.col("n") >= least_count).select(F.col("hash").alias("context"), F.col("n").alias("total"))
+    rows = runs.join(context, "context").join(shorter.select(F.col("hash").alias("shorter"), F.col("p").alias("before")), "shorter")
+    n, total, before = F.col("n"), F.col("total"), F.col("before")
+    sums = rows.groupBy("context").agg(F.max("total").alias("whole"), F.count("*").alias("followers"), F.sum("n").alias("held"),
+                                       F.sum("before").alias("expected"), F.sum(n * F.ln(n / total / before)).alias("gain"))
+    others = F.col("whole") - F.col("held")
+    # The words not seen often enough after the context count as one in the divergence.
+    unseen = F.when(others > 0, others * F.ln(others / F.col("whole") / F.greatest(1 - F.col("expected"), F.lit(1e-12)))).otherwise(0.0)
+    kept = (sums.where(F.col("gain") + unseen >= price * (F.col("followers") + 1))
+            .select("context", ((others + discount * F.col("followers")) / F.col("whole")).alias("rest")))
+    share = (n - discount) / total
+    return rows.join(kept, "context", "left").select(
+        "hash", "node", "n", "total", "rest", F.log1p(share / F.col("rest") / before).alias("value"),
+        F.coalesce(share + F.col("rest") * before, before).alias("p"))
+
+
+def train_language_model(documents: DataFrame, depth: int = 2, least_count: int = 100, least_seen: int = 5, price: float = 3.0,
+                         sent_share: float = 1e-7) -> LanguageModel:
+    """Learns from every text; only A-Z are lower-cased. Null texts count as empty,
+    repeated rows each count. Without documents all words are unknown.
+
+    Contexts are up to `depth` words long and seen `least_count` times or more; they
+    store the words that follow them `least_seen` times or more, and are retained when
+    they save `price` nats for each. What makes up `sent_share` of all words or more is
+    sent to every task; scores do not depend on it."""
     spark = documents.sparkSession
-    path, tree_path = work_dir(spark, "text-counts"), work_dir(spark, "suffix-tree")
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_count, "word boolean, key bigint, n bigint").groupBy("word", "key").agg(F.sum("n").alias("n")).write.parquet(path)
-    counts = spark.read.parquet(path)
-    words, grams = counts.where("word").select(F.col("key").alias("hash"), "n"), counts.where("not word").select("key", "n")
-
-    top = grams.groupBy(F.col("key").bitwiseAND(F.lit(int(_TOP[SHALLOW + 1].view(np.int64)))).alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    keys, n = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    shallow, keys, p = grow(keys, n, np.full(len(n), 1 / 256), range(SHALLOW + 1))
-    n_bytes, n_texts = int(n.sum()), int(n[top.column("key").to_numpy().view(np.uint64) >> np.uint64(56) == END].sum())
-    order = np.argsort(keys)
-    # contexts that end alike meet in one task, which then knows all that followed them
-    latest = F.shiftrightunsigned("key", 8 * (DEPTH - SHALLOW)).bitwiseAND(F.lit((1 << 8 * SHALLOW) - 1))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grams.repartition(partitions, latest).mapInArrow(_grow_deep(keys[order], p[order]), _NODES).write.parquet(tree_path)
-    deep = spark.read.parquet(tree_path)
-
-    often = F.col("n") >= F.lit(sent_share * n_bytes)
-    sent = deep.where(often).select("key", "length", "n", "value").toArrow()
-    key, length, n, value = (sent.column(c).to_numpy() for c in ("key", "length", "n", "value"))
-    # Every byte but the start is predicted, at first with equal chances.
-    whole = -np.log(256) + shallow.value[shallow.length == 0].sum()
-    below = shallow.length > 0
-    ends = Nodes(np.array([0, START << 56], np.uint64), np.array([0, 1], np.int32), np.zeros(2, np.int64), np.array([whole, -whole]))
-    steps = sum_steps(Nodes(*map(np.concatenate, zip(ends, [c[below] for c in shallow], (key.view(np.uint64), length, n, value)))))
-    nodes = deep.where(~often).groupBy("hash").agg(F.lit(0).cast("bigint").alias("n"), F.sum("value").alias("value"))
-    slots = deep.where(~often).select(F.shiftrightunsigned("hash", 64 - MARK_BITS).cast("int").alias("slot")).distinct().toArrow()
-    marks = np.zeros(1 << MARK_BITS if len(slots) else 0, dtype=bool)
-    marks[slots.column("slot").to_numpy()] = True
-
-    n_types, n_words = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    n_tokens = n_words + n_texts
-    frequent = words.where(F.col("n") >= F.lit(max(FREQUENT * n_tokens, 1.0))).toArrow()
-    hashes, n = (frequent.column(c).to_numpy() for c in ("hash", "n"))
-    order = np.argsort(hashes)
-    rare = words.select("hash", "n", F.lit(0.0).alias("value")).union(nodes)
-    return LanguageModel(rare, n_tokens, n_types + (n_texts > 0), n_texts, (hashes[order], n[order]), steps, np.packbits(marks))
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = work_dir(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def counted(runs_of: Callable) -> DataFrame:
+        # Tasks have added up their own rows; the shuffle adds up the rest.
+        rows = texts.mapInArrow(_tally(runs_of), "context bigint, shorter bigint, n bigint").repartition("context", "shorter")
+        return rows.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+
+    words = stored(counted(_words).select(F.col("shorter").alias("hash"), "n"), "word-counts")
+    n_types, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    none = F.lit(0.0)
+    summands = words.select("hash", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1.0).alias("base"), none.alias("value"))
+    shorter = words.where(F.col("n") >= least_seen).select("hash", "n", ((F.col("n") + 1) / F.lit(float(n_tokens + n_types + 1))).alias("p"))
+    for length in range(1, depth + 1):
+        often, seen = find_marks(shorter.where(F.col("n") >= least_count)), find_marks(shorter)
+        if not often.any():
+            break
+        runs = counted(_runs(length, often, seen)).where(F.col("n") >= least_seen)
+        runs = runs.mapInArrow(_hashed, "context bigint, shorter bigint, n bigint, hash bigint, node bigint")
+        shorter = stored(_grow(stored(runs, "word-runs"), shorter, least_count, price, least_seen / 2), "suffix-tree")
+        held = shorter.where("rest is not null")
+        contexts = held.groupBy(F.col("node").alias("hash")).agg(F.max("total").alias("n"), F.ln(F.max("rest")).alias("value"))
+        for nodes in (contexts, held):
+            summands = summands.union(nodes.select("hash", "n", F.lit(0), none, "value"))
+
+    summands = stored(summands, "summands")
+    often = F.col("n") >= F.lit(sent_share * n_tokens)
+    sent = summands.where(often).toArrow()
+    columns = [sent.column(c).to_numpy() for c in ("hash", "known", "base", "value")]
+    columns[0] = columns[0].view(np.uint64)
+    order = np.argsort(columns[0])
+    return LanguageModel(summands.where(~often).drop("n"), tuple(c[order] for c in columns), find_marks(summands), n_tokens, n_types, depth)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of `documents`: doc_id, n_tokens, n_known, base_score, score.
 
     Tokens are the words and one end. base_score sums their log10 frequencies with one
-    added to each count; score is the log10 probability of the running text, blanks
-    between words counting as one space. Null texts count as empty, repeated rows are
-    each reported, other columns are ignored."""
+    added to each count; score is the log10 probability of the text under the tree.
+    Null texts count as empty, repeated rows are each reported, other columns are
+    ignored."""
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    parts = texts.mapInArrow(_score(model), f"row_key bigint, doc_id {id_type}, hash bigint, rows bigint, n_tokens bigint, n_known bigint, base double, score double")
-    # Rare words come with how often they occur as n_tokens, rare nodes as score; a row per document carries the rest.
-    count = F.coalesce("n", F.lit(0))
-    rare = F.col("rows") == 0
-    joined = parts.join(model.rare, "hash", "left").select(
-        "row_key", "doc_id", "rows",
-        F.when(rare, F.col("score") * F.coalesce("value", F.lit(0.0))).otherwise(F.col("score")).alias("score"),
-        F.when(rare, 0).otherwise(F.col("n_tokens")).alias("n_tokens"),
-        F.when(rare & (count > 0), F.col("n_tokens")).otherwise(F.col("n_known")).alias("n_known"),
-        F.when(rare, F.col("n_tokens") * F.log10(count + F.lit(1.0))).otherwise(F.col("base")).alias("base"))
-    summed = joined.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base", "score")))
+    sums = ("rows", "n_tokens", "n_known", "base", "value")
+    parts = texts.mapInArrow(_score(model), f"row_key bigint, doc_id {id_type}, hash bigint, times bigint, rows bigint, n_tokens bigint, n_known bigint, base double, value double")
+    # A row per document carries what its task found; the others ask for rare summands.
+    rare = model.rare.select("hash", *(F.col(c).alias(f"rare_{c}") for c in ("known", "base", "value")))
+
+    def with_rare(name: str, summand: str) -> Column:
+        return (F.col(name) + F.col("times") * F.coalesce(f"rare_{summand}", F.lit(0))).alias(name)
+
+    found = parts.join(rare, "hash", "left").select(
+        "row_key", "doc_id", "rows", "n_tokens", with_rare("n_known", "known"), with_rare("base", "base"), with_rare("value", "value"))
+    summed = found.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in sums))
     each = summed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-    whole = float(np.log10(model.n_tokens + model.n_types + 1))
     n_tokens = (F.col("n_tokens") / F.col("rows")).cast("bigint")
+    base = F.col("base") / F.col("rows") - n_tokens * F.lit(float(np.log10(model.n_tokens + model.n_types + 1)))
     return each.select("doc_id", n_tokens.alias("n_tokens"), (F.col("n_known") / F.col("rows")).cast("bigint").alias("n_known"),
-                       (F.col("base") / F.col("rows") - n_tokens * F.lit(whole)).alias("base_score"),
-                       (F.col("score") / F.col("rows") / F.lit(float(np.log(10)))).alias("score"))
+                       base.alias("base_score"), (base + F.col("value") / F.col("rows") / F.lit(float(np.log(10)))).alias("score"))
 
 
 def _score(model: LanguageModel) -> Callable:
-    (frequent, counts), (edges, sums), marks, n_texts = model.frequent, model.steps, model.marks, model.n_texts
+    (table, known, base, value), marks, depth = model.sent, model.marks, model.depth
+    names = ["row_key", "doc_id", "hash", "times", "rows", "n_tokens", "n_known", "base", "value"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row_key", "doc_id", "hash", "rows", "n_tokens", "n_known", "base", "score"]
         for batch in batches:
             keys, ids = batch.column("row_key"), batch.column("doc_id")
-
-            def lookups(docs: np.ndarray, hashes: np.ndarray, n_tokens: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-                none = np.zeros(len(docs), dtype=np.int64)
-                return pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(docs)), pa.nulls(len(docs), ids.type), pa.array(hashes.view(np.int64)), pa.array(none),
-                     pa.array(n_tokens), pa.array(none), pa.array(none.astype(float)), pa.array(times.astype(float))], names)
-
             for i, j, data, offsets in text_slices(batch):
-                n, words = j - i, find_words(data, offsets, lower=True)
-                doc = np.repeat(np.arange(n), np.diff(words.first))
-                hashes, place = np.unique(words.hash, return_inverse=True)
-                entry, known = _find(frequent, hashes.view(np.int64))
-                base = np.log10(np.where(known, counts[entry], 0) + 1.0) if len(counts) else np.zeros(len(hashes))
-
-                text, first = text_keys(words)
-                text, at, owner = _distinct(text, np.repeat(np.arange(n), np.diff(np.append(first, len(text)))))
-                log_p = sums[np.searchsorted(edges, text, side="right") - 1]
+                n = j - i
+                tokens, place, doc = text_tokens(find_words(data, offsets, lower=True))
+                sums, asked = np.zeros((3, n)), []
+
+                def look_up(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+                    """Adds up the summands of these places; returns those that may have one."""
+                    may = is_marked(marks, hashes)
+                    hashes, at = hashes[may], at[may]
+                    entry = np.minimum(np.searchsorted(table, hashes), max(len(table) - 1, 0))
+                    found = table[entry] == hashes if len(table) else np.zeros(len(hashes), dtype=bool)
+                    for total, summand in zip(sums, (known, base, value)):
+                        total += np.bincount(doc[at[found]], summand[entry[found]], n)
+                    asked.append((doc[at[~found]], hashes[~found]))
+                    return at
+
+                runs = tokens
+                look_up(runs[place > 0], np.flatnonzero(place > 0))
+                for length in range(1, depth + 1):
+                    context = _before(runs)
+                    runs = joined(context, runs)
+                    at = np.flatnonzero(place >= length)
+                    at = look_up(context_node(context[at]), at)
+                    look_up(runs[at], at)
+                sizes = np.bincount(doc, minlength=n) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [keys.slice(i, n), ids.slice(i, n), keys.slice(i, n), pa.array(np.zeros(n, np.int64)), pa.array(np.ones(n, np.int64)),
+                     pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names)
+
+                owner, hashes = (np.concatenate(x) for x in zip(*asked))
+                order = np.lexsort((hashes, owner))
+                owner, hashes = owner[order], hashes[order]
+                starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])])[: len(owner)])
+                times, none = np.diff(np.append(starts, len(owner))), np.zeros(len(starts), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [keys.slice(i, n), ids.slice(i, n), keys.slice(i, n), pa.array(np.ones(n, np.int64)), pa.array(np.diff(words.first) + 1),
-                     pa.array(np.bincount(doc, known[place], n).astype(np.int64) + (n_texts > 0)),
-                     pa.array(np.bincount(doc, base[place], n) + np.log10(n_texts + 1)), pa.array(np.bincount(owner, log_p[at], n))], names)
-
-                rare = ~known[place]
-                pairs, times = np.unique(doc[rare] * len(hashes) + place[rare], return_counts=True)
-                docs, which = np.divmod(pairs, max(len(hashes), 1))
-                yield lookups(i + docs, hashes[which], times, np.zeros(len(docs)))
-                for length in range(SHALLOW + 1, DEPTH + 2) if len(marks) else ():
-                    nodes = node_hashes(text, length)
-                    slot = nodes >> np.uint64(64 - MARK_BITS)
-                    marked = (marks[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1).astype(bool)[at]
-                    yield lookups(i + owner[marked], nodes[at[marked]], np.zeros(marked.sum(), np.int64), np.ones(marked.sum()))
+                    [keys.take(pa.array(i + owner[starts])), pa.nulls(len(starts), ids.type), pa.array(hashes[starts].view(np.int64)), pa.array(times),
+                     *map(pa.array, (none, none, none, none.astype(float), none.astype(float)))], names)
 
     return score
-
-
-def _distinct(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, and for each given key its place among them and its owner."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    return keys[new], np.cumsum(new) - 1, owner[order]

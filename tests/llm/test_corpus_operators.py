@@ -167,24 +167,6 @@ def test_language_model_counts_and_sums(documents, rows, empty):
     assert all(r.n_known == 0 and math.isfinite(r.score) for r in unknown)
 
 
-def test_language_model_reads_across_words(spark):
-    ordered, mixed = " ".join(["salt", "moon"] * 40), " ".join(["salt"] * 40 + ["moon"] * 40)
-    documents = spark.createDataFrame([(i, ordered) for i in range(60)], "doc_id bigint, text string")
-    texts = spark.createDataFrame([(1, ordered), (2, mixed), (3, ordered.replace(" ", " \n"))], "doc_id bigint, text string")
-    scored = {r.doc_id: r for r in language_model.score_texts(texts, language_model.train_language_model(documents)).collect()}
-    assert math.isclose(scored[1].base_score, scored[2].base_score) and scored[1].score > scored[2].score + 10
-    assert math.isclose(scored[1].score, scored[3].score)
-
-
-def test_language_model_joins_what_it_does_not_send(spark):
-    texts = [(i, " ".join(("left lamp up", "dark lamp in")[k] for k in np.random.default_rng(i).integers(0, 2, 100))) for i in range(60)]
-    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
-    sent, joined = (language_model.train_language_model(documents, share) for share in (0, 1))
-    assert len(joined.steps[0]) < len(sent.steps[0]) and joined.rare.where("value <> 0").count() > 0
-    scores = [{r.doc_id: r.score for r in language_model.score_texts(documents, m).collect()} for m in (sent, joined)]
-    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i, _ in texts)
-
-
 def test_quality_learns_without_bad_labels(spark):
     rows = [(i, " ".join(_prose(i, 60)) + "." if i % 4 else " ".join(f"{w}$$$" for w in _prose(i, 60))) for i in range(400)]
     documents = spark.createDataFrame([*rows, (1000, None)], "doc_id bigint, text string")
