@@ -3,8 +3,8 @@
 Positive-unlabelled learning after Kiryo et al., Positive-Unlabeled Learning with
 Non-Negative Risk Estimator (2017): the risk of the unlabelled documents less the
 share of it that good documents explain estimates the risk of the bad ones, and
-training keeps that estimate from falling below zero. Bad documents need no labels;
-only the share of good ones, the class prior, must be known.
+training keeps that estimate from falling below zero. Bad documents need no labels.
+The share of good ones among all, the class prior, is estimated from the same texts.
 """
 
 from __future__ import annotations
@@ -92,17 +92,34 @@ def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float, n_steps:
     return QualityModel(model.thresholds, w, float(b))
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among the unlabelled ones.
+
+    Above any score, the unlabelled hold at least that share of what the good ones hold
+    there; where a model tells both apart best, hardly more. Each half of the documents
+    is counted by a model that the other half trained."""
+    if len(good) < 4 or len(unlabelled) < 4:
+        return 0.5
+    shares = []
+    for half in (0, 1):
+        model = fit_quality(good[half::2], unlabelled[half::2], 0.5)
+        own, others = np.sort(model.score(good[1 - half :: 2])), np.sort(model.score(unlabelled[1 - half :: 2]))
+        # Levels that keep half of the good ones or more leave enough documents to count.
+        levels = own[: len(own) // 2 + 1]
+        above_own, above_others = (1 - np.searchsorted(x, levels) / len(x) for x in (own, others))
+        shares.append((above_others / above_own).min())
+    return float(min(np.mean(shares), 1.0))
+
+
 def train_quality(documents: DataFrame, labels: DataFrame, max_good: int = 4_000, max_unlabelled: int = 8_000) -> QualityModel:
     """Learns from the texts of documents labelled 1 and of any documents.
 
-    `labels` holds doc_id and label (1 good, 0 bad); its 0s only help to estimate
-    the class prior. Training reads at most max_good and max_unlabelled documents,
-    chosen by a hash of their ids. Without good documents every text scores the prior."""
-    known = labels.where("label is not null")
-    prior = known.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    good = _features(documents, sample_ids(known.where("label = 1"), max_good))
+    `labels` holds doc_id and label; only its 1s, the good documents, are read. Training
+    reads at most max_good and max_unlabelled documents, chosen by a hash of their ids.
+    Without good documents every text scores 0.5."""
+    good = _features(documents, sample_ids(labels.where("label = 1"), max_good))
     unlabelled = _features(documents, sample_ids(documents, max_unlabelled))
-    return fit_quality(good, unlabelled, 0.5 if prior is None else prior)
+    return fit_quality(good, unlabelled, estimate_prior(good, unlabelled))
 
 
 def sample_ids(rows: DataFrame, most: int) -> DataFrame:

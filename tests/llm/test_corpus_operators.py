@@ -170,11 +170,20 @@ def test_language_model_counts_and_sums(documents, rows, empty):
 def test_quality_learns_without_bad_labels(spark):
     rows = [(i, " ".join(_prose(i, 60)) + "." if i % 4 else " ".join(f"{w}$$$" for w in _prose(i, 60))) for i in range(400)]
     documents = spark.createDataFrame([*rows, (1000, None)], "doc_id bigint, text string")
-    labels = documents.select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("label")).where("doc_id < 200")
+    labels = documents.select("doc_id", F.lit(1).alias("label")).where("doc_id < 200 and doc_id % 4 <> 0")
     scores = quality.score_quality(documents, quality.train_quality(documents, labels)).where("doc_id between 200 and 399").collect()
     assert np.mean([(r.score >= 0.7) == (r.doc_id % 4 != 0) for r in scores]) > 0.95
 
 
+def test_quality_estimates_the_share_of_good_texts():
+    random = np.random.default_rng(5)
+    for share in (0.3, 0.6, 0.9):
+        good = random.normal(1.5, 1, (2_000, quality.N_FEATURES))
+        mixed = np.where(random.random((4_000, 1)) < share, random.normal(1.5, 1, (4_000, quality.N_FEATURES)), random.normal(0, 1, (4_000, quality.N_FEATURES)))
+        assert abs(quality.estimate_prior(good, mixed) - share) < 0.05
+    assert quality.estimate_prior(good[:0], mixed) == 0.5
+
+
 def test_toxicity_finds_the_sentence(spark):
     rows = [(i, ". ".join(" ".join(_prose(i * 9 + k, 12)) for k in range(5)) + (". You utter madeupslur now" if i % 5 == 0 else "")) for i in range(400)]
     documents = spark.createDataFrame([*rows, (1000, None)], "doc_id bigint, text string")
