@@ -18,30 +18,30 @@ DIMENSIONS = 1 << 14
 
 # Hosts and paths of the kinds that web crawls block, and of kinds that they keep.
 BLOCKED_URLS = """
-casino-bonus.test/play www.casino-royal.test/slots m.online-casino.test/en/12 blog.win-casino.test/free casinoworld.test/
-poker-bets.test/join blog.bets-online.test/odds free-bet.test/now sports-betting.test/tips bet-win.test/en/4
-win-big.test/jackpot m.jackpot-slots.test/win free-slots.test/play lucky-win.test/prize free-spins.test/de/9
-cheap-meds.test/buy www.buy-pills.test/order online-pills.test/cheap blog.pills-shop.test/en/77 cheap-viagra.test/fr/3
-cheap-watches.test/replica diet-pills.test/fast m.cheap-rx.test/drugs pharma-cheap.test/es/5 cialis-pills.test/
-adult-video.test/watch m.adult-cams.test/live www.xxx-movies.test/hd porn-tube.test/new adult-dating.test/en/8
-sex-chat.test/free hot-adult.test/x xxx-adult.test/gallery escort-x.test/city nude-x.test/pics
-spam-links.test/a link-farm.test/seo www.spam-blog.test/post blog.farm-links.test/de/6 seo-spam.test/backlinks
-ads-click.test/redirect m.ad-track.test/pixel track-ads.test/c blog.click-ads.test/go popup-ads.test/en/2
-tracker-ads.test/t adserver-track.test/b banner-ads.test/img free-download-crack.test/keygen warez-crack.test/serial
-spam-network.test/en/31 www.content-farm.test/en/2 web-spam.test/es/7 article-farm.test/de/40 m.track-clicks.test/es/6
+casino-bonus.test/play www.casino-royal.test/slots m.online-casino.test/ casinoworld.test/
+poker-bets.test/join blog.bets-online.test/odds sports-betting.test/tips bet-win.test/
+win-big.test/jackpot m.jackpot-slots.test/win free-slots.test/play lucky-win.test/prize free-spins.test/
+cheap-meds.test/buy www.buy-pills.test/order online-pills.test/cheap blog.pills-shop.test/ cheap-viagra.test/
+cheap-watches.test/replica diet-pills.test/fast m.cheap-rx.test/drugs pharma-cheap.test/ cialis-pills.test/
+adult-video.test/watch m.adult-cams.test/live www.xxx-movies.test/hd porn-tube.test/new adult-dating.test/
+sex-chat.test/free hot-adult.test/x escort-x.test/city nude-x.test/pics
+spam-links.test/a link-farm.test/seo www.spam-blog.test/post blog.farm-links.test/ seo-spam.test/backlinks
+ads-click.test/redirect blog.click-ads.test/go popup-ads.test/
+banner-ads.test/img free-download-crack.test/keygen warez-crack.test/serial
+spam-network.test/ www.content-farm.test/ web-spam.test/ article-farm.test/ m.track-clicks.test/
 malware-download.test/exe phish-login.test/verify free-iphone.test/claim payday-loans.test/fast cheap-loans.test/apply
 """.split()
 KEPT_URLS = """
-www.university.test/research blog.science.test/2021/physics city-library.test/catalogue news.daily.test/en/12 m.weather.test/today
+www.university.test/research blog.science.test/2021/physics city-library.test/catalogue news.daily.test/ m.weather.test/today
 www.museum.test/exhibition history.archive.test/letters blog.garden.test/roses cooking.kitchen.test/recipes/soup school.town.test/classes
-docs.software.test/manual www.hospital.test/visit m.railway.test/timetable travel.notes.test/fr/3 blog.writers.test/essay
+docs.software.test/manual www.hospital.test/visit m.railway.test/timetable travel.notes.test/ blog.writers.test/essay
 forum.cycling.test/thread/88 www.parliament.test/debates encyclopedia.test/wiki/river m.radio.test/programme theatre.test/season
-www.bookshop.test/novels blog.mother.test/es/5 the-times.test/world northern.test/en/77 www.thesis.test/de/9
+www.bookshop.test/novels blog.mother.test/ the-times.test/world northern.test/ www.thesis.test/
 weather-station.test/data www.orchestra.test/concerts m.nature.test/birds blog.teacher.test/lessons health.ministry.test/advice
-www.mathematics.test/theorems photo.mountain.test/alps open-maps.test/streets blog.other.test/en/4 thinking.test/fr/21
-www.another.test/en/450 m.therapy.test/de/6 court.justice.test/rulings blog.bread.test/rye www.astronomy.test/comets
-m.gather.test/en/8 stories.test/children www.election.test/results blog.dentist.test/es/14 language.test/grammar
-www.ocean.test/tides m.station.test/en/2 blog.ethics.test/articles theory.test/music www.shipping.test/ports
+www.mathematics.test/theorems photo.mountain.test/alps open-maps.test/streets blog.other.test/ thinking.test/
+www.another.test/ m.therapy.test/ court.justice.test/rulings blog.bread.test/rye www.astronomy.test/comets
+m.gather.test/ stories.test/children www.election.test/results blog.dentist.test/ language.test/grammar
+www.ocean.test/tides m.station.test/ blog.ethics.test/articles theory.test/music www.shipping.test/ports
 """.split()
 
 
@@ -100,13 +100,28 @@ def labelled_urls() -> list[tuple[str, str, int]]:
     return [(host, "/" + path, label) for url, label in rows for host, _, path in [url.partition("/")]]
 
 
+def unseen_host_rates(urls: list[tuple[str, str, int]], folds: int = 5) -> tuple[float, float]:
+    """Precision and recall of blocking on hosts that training left out, over all folds."""
+    hits = blocked = bad = 0
+    for fold in range(folds):
+        weights = train_url_model([u for u in urls if crc32(u[0].encode()) % folds != fold])
+        for host, path, label in urls:
+            if crc32(host.encode()) % folds == fold:
+                places = n_gram_places(host, path)
+                block = weights[-1] + weights[places].sum() / np.sqrt(len(places)) >= 0
+                hits, blocked, bad = hits + (block and label), blocked + block, bad + label
+    return hits / max(blocked, 1), hits / max(bad, 1)
+
+
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, training: list[tuple[str, str, int]] | None = None) -> DataFrame:
     """One row per row of `pages`: page_id, host, path, rule, verdict, score.
 
     The longest fitting rule decides; without one, the classifier does, at 0.5 of
     score, the probability that the url should be blocked. Null urls and urls without
     a scheme have an empty host and path, fit no rule and are allowed or blocked by
-    the classifier's bias. Other columns are ignored."""
+    the classifier's bias. Repeated rows are each judged, other columns are ignored.
+    `training` holds (host, path, 1 to block or 0 to keep); pass labels of the crawl at
+    hand, since the built-in ones are few and general."""
     weights = train_url_model(training or labelled_urls())
 
     @F.pandas_udf("double")

@@ -205,6 +205,12 @@ def test_url_rules_and_classifier(spark):
         assert (row.host, row.path, row.rule) == want[:3] and want[3] in (None, row.verdict)
 
 
+def test_url_classifier_on_unseen_hosts(spark):
+    precision, recall = urls.unseen_host_rates(urls.labelled_urls())
+    assert precision > 0.7 and recall > 0.7, (precision, recall)
+    assert urls.judge_urls(spark.createDataFrame([], "page_id bigint, url string")).count() == 0
+
+
 def test_long_runs_of_numbers_are_read_once():
     from time import perf_counter
 
