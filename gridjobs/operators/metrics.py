@@ -75,12 +75,13 @@ METRIC_COLUMNS = (
 )
 
 
-def with_unit_metrics(inputs: DataFrame, tech_params: DataFrame) -> DataFrame:
+def with_unit_metrics(inputs: DataFrame, tech_params: DataFrame, how: str = "inner") -> DataFrame:
     """Adds the unit metrics and the technology's parameters to prepared rows.
 
-    One broadcast join on tech (four rows), then column arithmetic.
+    One broadcast join on tech (four rows), then column arithmetic. how="left"
+    keeps rows of technologies without parameters.
     """
-    return inputs.join(small(tech_params), "tech", "inner").withColumns(_metric_columns())
+    return inputs.join(small(tech_params), "tech", how).withColumns(_metric_columns())
 
 
 def capacity_weighted_unit_costs(metrics: DataFrame) -> DataFrame:

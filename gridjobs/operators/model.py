@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ..functions.columns import literal_array, percent_share
-from ..options import BASIS_PHASE, BASIS_VARIABLES, HOURS_PER_YEAR, ImpactOptions
+from ..options import BASIS_PHASE, BASIS_VARIABLES, HOURS_PER_YEAR, UNIT_VARIABLES, ImpactOptions
 from ..sources.tables import ConfigTables, small
 from .timeline import annualise_columns
 
@@ -112,6 +112,14 @@ def _contributions(cfg: ConfigTables, opts: ImpactOptions) -> DataFrame:
     )
 
 
+def phase_is_valid(prefix: str) -> F.Column:
+    """Whether no unit variable that the phase declares is null; prefix 'c' or 'o'."""
+    ok = F.lit(True)
+    for v in UNIT_VARIABLES:
+        ok = ok & ~(F.col(f"{prefix}_{v}") & F.col(v).isNull())
+    return ok
+
+
 def _phase_rows(metrics: DataFrame) -> DataFrame:
     """Explodes metric rows into (row, active valid phase) with basis dollars.
 
@@ -128,12 +136,6 @@ def _phase_rows(metrics: DataFrame) -> DataFrame:
         "transfers": F.col("om_adjust") * kw,
     }
 
-    def valid(prefix):
-        ok = F.lit(True)
-        for v in ("cap_cost", "om_cost", "var_om_cost", "fuel_cost", "heat_rate", "capacity_factor"):
-            ok = ok & ~(F.col(f"{prefix}_{v}") & F.col(v).isNull())
-        return ok
-
     def spend(basis, prefix):
         needs = BASIS_VARIABLES[basis]
         declared = F.lit(True)
@@ -146,7 +148,7 @@ def _phase_rows(metrics: DataFrame) -> DataFrame:
         for b in BASES:
             amount = spend(b, prefix) if BASIS_PHASE[b] == phase else F.lit(0.0)
             fields.append(amount.alias(f"d_{b}"))
-        return F.when(active & valid(prefix), F.struct(*fields))
+        return F.when(active & phase_is_valid(prefix), F.struct(*fields))
 
     phases = F.array_compact(F.array(
         phase_struct("construction", "c", "projects_built", F.col("projects_built").isNotNull()),

@@ -241,3 +241,76 @@ def approx_quantiles(values: DataFrame, keys, column: str, qs, names, accuracy:
     aggs.append(p.alias("_p"))
     g = values.groupBy(*keys).agg(*aggs)
     return g.select(*keys, "n", *extra, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def closure_job_losses(inputs: DataFrame, solve: DataFrame, bounds: DataFrame, least_mw: float = 0.0005) -> DataFrame:
+    """Capacity that each region retires between solve years, and the operating jobs that go with it.
+
+    What was there at t-2 and was built at t, less what is there at t, has closed, but
+    never more than was there at t-2. A row that a run no longer reports counts as
+    capacity 0. Losses of least_mw or less are rounding. jobs_lost is the closed part
+    of the jobs of t-2, null where these were not evaluated; new plants don't offset it.
+
+    Closures and jobs meet in one aggregation, so the impacts are not joined.
+    """
+    series = ["run_id", "scenario", "tech", "region"]
+    in_time = Window.partitionBy(*series).orderBy("year")
+    follows = F.lead("year").over(in_time) == F.col("year") + 2
+
+    def at_next(column: str) -> F.Column:
+        return F.coalesce(F.when(follows, F.lead(column).over(in_time)), F.lit(0.0))
+
+    before = F.coalesce("capacity_cumulative", F.lit(0.0))
+    retired = F.least(before, before + at_next("capacity_new") - at_next("capacity_cumulative"))
+    closures = (
+        inputs.select(*series, "year", before.alias("before"), retired.alias("retired_mw"))
+        .filter(F.col("retired_mw") > least_mw)
+        .join(bounds.select("run_id", "last_year"), "run_id").filter(F.col("year") < F.col("last_year"))
+        .select(*series, "year", "retired_mw", (F.col("retired_mw") / F.col("before")).alias("part"), F.lit(None).cast("double").alias("jobs"))
+    )
+    none = F.lit(None).cast("double")
+    jobs = solve.filter("phase = 'operation' and metric = 'jobs'").select(
+        *series, "year", none.alias("retired_mw"), none.alias("part"), F.col("value").alias("jobs"))
+    met = closures.unionByName(jobs).groupBy(*series, "year").agg(
+        F.max("retired_mw").alias("retired_mw"), F.max("part").alias("part"), F.sum("jobs").alias("jobs"))
+    return met.filter(F.col("retired_mw").isNotNull()).select(
+        *series, (F.col("year") + 2).alias("year"), "retired_mw", (F.col("part") * F.col("jobs")).alias("jobs_lost"))
+
+
+def newest_cases(totals: DataFrame, run_scenarios: DataFrame, run_catalog: DataFrame) -> DataFrame:
+    """The run that each case of a family stands for: the newest catalogued one with results."""
+    usable = totals.select("run_id").distinct()
+    newest = F.max(F.struct("created_at", "run_id")).getField("run_id")
+    return (run_scenarios.join(run_catalog.select("run_id", "created_at"), "run_id").join(usable, "run_id", "left_semi")
+            .groupBy("family", "case_name").agg(newest.alias("run_id")))
+
+
+def policy_effects(totals: DataFrame, cases: DataFrame, bounds: DataFrame, reference: str = "reference",
+                   broadcast_cases: bool = False) -> DataFrame:
+    """What each case changes against the reference case of its family.
+
+    totals holds one value per run, scenario, region, metric and year; cases names the
+    run of every case (newest_cases). Only years that both runs cover are compared; a
+    run without a total counts as 0. broadcast_cases, for callers that checked the
+    number of runs, keeps the totals in place.
+    """
+    span = bounds.select("run_id", "first_year", "last_year")
+    runs = cases.join(span, "run_id")
+    base = runs.filter(F.col("case_name") == reference).select(
+        "family", F.col("run_id").alias("reference_run_id"), F.col("first_year").alias("_first"), F.col("last_year").alias("_last"))
+    pairs = runs.filter(F.col("case_name") != reference).join(base, "family").select(
+        "family", "case_name", "run_id", "reference_run_id",
+        F.greatest("first_year", "_first").alias("first_year"), F.least("last_year", "_last").alias("last_year"))
+    # Each pair takes part once with either run, and both sides are summed together.
+    sides = pairs.select("*", F.explode(F.array(F.struct(F.col("run_id").alias("of"), F.lit(True).alias("changed")),
+                                                F.struct(F.col("reference_run_id").alias("of"), F.lit(False).alias("changed")))).alias("_side"))
+    sides = sides.select(*pairs.columns, "_side.*")
+    rows = totals.withColumnRenamed("run_id", "of").join(F.broadcast(sides) if broadcast_cases else sides, "of").filter(
+        F.col("year").between(F.col("first_year"), F.col("last_year")))
+    keys = ["family", "case_name", "scenario", "region", "metric", "year", "run_id", "reference_run_id"]
+
+    def side(changed: bool) -> F.Column:
+        return F.sum(F.when(F.col("changed") == changed, F.col("value")).otherwise(0.0))
+
+    return rows.groupBy(*keys).agg(side(True).alias("value"), side(False).alias("reference_value")).withColumn(
+        "change", F.col("value") - F.col("reference_value"))

@@ -63,7 +63,7 @@ class ImpactBatch:
 
     @cached_property
     def prepared(self) -> PreparedBatch:
-        return prepare_batch(self.raw, self.cfg, self.opts, cut=self._cut if self.materialise else None)
+        return prepare_batch(self.raw, self.cfg, self.opts, cut=self.stored if self.materialise else None)
 
     @cached_property
     def refusals(self) -> DataFrame:
@@ -75,7 +75,7 @@ class ImpactBatch:
         """Rows of df whose run is not refused."""
         return df.join(self.refusals.select("run_id"), "run_id", "left_anti")
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def stored(self, df: DataFrame) -> DataFrame:
         """Stores df in the session's checkpoint folder and cuts its lineage."""
         checkpoint_root(self.spark)
         return df.checkpoint(eager=True)

@@ -880,6 +880,82 @@ GROUP BY run_id, tech, region, year, phase, param"""
 )
 
 
+FACT_COVERAGE_SQL = (
+    with_stages(CURRENT, MAPPED, SCOPED, REJECTED, SUMS, PREPARED, OM_ADJUST, METRICS, PHASES)
+    + """,
+keyed AS (
+  SELECT c.run_id, lower(c.category) AS category, m.tech, s.tech AS modelled, z.region, TRY_CAST(c.year AS INTEGER) AS year,
+         coalesce(c.value, 0) / CASE WHEN lower(c.category) LIKE 'cost%' THEN 0.796636801524834 ELSE 1 END AS amount,
+         list_concat(s.construction_vars, s.operation_vars) AS vars
+  FROM cur c LEFT JOIN tech_map m ON lower(c.source_tech) = m.source_tech
+  LEFT JOIN tech_specs s ON s.tech = m.tech LEFT JOIN zone_regions z ON z.zone_id = c.zone_id
+  WHERE lower(c.category) IN ('capacity_new', 'cost_capital', 'capacity_cumulative', 'cost_om',
+                              'generation', 'fuel_use', 'cost_fuel', 'cost_var_om')),
+decided AS (
+  SELECT k.run_id, k.category, k.amount,
+         CASE WHEN k.run_id IN (SELECT run_id FROM rejected) THEN 'rejected_run'
+              WHEN k.tech IS NULL THEN 'unmapped_tech'
+              WHEN k.region = 'ABROAD' THEN 'excluded_region'
+              WHEN k.year < 2016 THEN 'early_year'
+              WHEN k.modelled IS NULL THEN 'unmodelled_tech'
+              WHEN NOT list_has_any(vars, CASE k.category
+                     WHEN 'capacity_new' THEN ['cap_cost'] WHEN 'cost_capital' THEN ['cap_cost']
+                     WHEN 'capacity_cumulative' THEN ['om_cost', 'capacity_factor'] WHEN 'cost_om' THEN ['om_cost']
+                     WHEN 'generation' THEN ['var_om_cost', 'heat_rate', 'capacity_factor']
+                     WHEN 'fuel_use' THEN ['fuel_cost', 'heat_rate'] WHEN 'cost_fuel' THEN ['fuel_cost']
+                     ELSE ['var_om_cost'] END) THEN 'unused'
+              WHEN p.projects IS NULL OR p.projects = 0 THEN 'not_evaluated'
+              WHEN k.category IN ('generation', 'fuel_use', 'cost_fuel', 'cost_var_om') AND coalesce(u.generation, 0) = 0
+                   THEN 'not_evaluated'
+              ELSE 'evaluated' END AS outcome
+  FROM keyed k
+  LEFT JOIN um u ON u.run_id = k.run_id AND u.tech = k.tech AND u.region = k.region AND u.year = k.year
+  LEFT JOIN phases p ON p.run_id = k.run_id AND p.tech = k.tech AND p.region = k.region AND p.year = k.year
+   AND p.phase = CASE WHEN k.category IN ('capacity_new', 'cost_capital') THEN 'construction' ELSE 'operation' END)
+SELECT run_id, category, outcome, count(*) AS facts, sum(amount) AS amount,
+       sum(amount) / NULLIF(sum(sum(amount)) OVER (PARTITION BY run_id, category), 0) AS share
+FROM decided GROUP BY run_id, category, outcome"""
+)
+
+CLOSURE_JOB_LOSSES_SQL = (
+    _ANNUAL
+    + """,
+steps AS (
+  SELECT p.run_id, p.tech, p.region, p.year + 2 AS year, p.capacity_cumulative AS before,
+         least(p.capacity_cumulative,
+               p.capacity_cumulative + coalesce(n.capacity_new, 0) - coalesce(n.capacity_cumulative, 0)) AS retired_mw
+  FROM prep p JOIN bounds b ON b.run_id = p.run_id AND p.year < b.last_year
+  LEFT JOIN prep n ON n.run_id = p.run_id AND n.tech = p.tech AND n.region = p.region AND n.year = p.year + 2),
+lost AS (
+  SELECT run_id, tech, region, year, sum(value) AS jobs FROM evaluated
+  WHERE phase = 'operation' AND metric = 'jobs' GROUP BY ALL)
+SELECT s.run_id, 'high' AS scenario, s.tech, s.region, s.year, s.retired_mw, s.retired_mw / s.before * l.jobs AS jobs_lost
+FROM steps s LEFT JOIN lost l ON l.run_id = s.run_id AND l.tech = s.tech AND l.region = s.region AND l.year = s.year - 2
+WHERE s.retired_mw > 0.0005"""
+)
+
+POLICY_EFFECTS_SQL = (
+    _ANNUAL
+    + """,
+cases AS (
+  SELECT s.family, s.case_name, s.run_id, b.first_year, b.last_year
+  FROM run_scenarios s JOIN run_catalog c USING (run_id) JOIN bounds b USING (run_id)
+  WHERE s.run_id IN (SELECT run_id FROM annual)
+  QUALIFY row_number() OVER (PARTITION BY s.family, s.case_name ORDER BY c.created_at DESC, s.run_id DESC) = 1),
+pairs AS (
+  SELECT c.family, c.case_name, c.run_id, r.run_id AS reference_run_id,
+         greatest(c.first_year, r.first_year) AS lo, least(c.last_year, r.last_year) AS hi
+  FROM cases c JOIN cases r ON r.family = c.family AND r.case_name = 'reference' WHERE c.case_name <> 'reference'),
+compared AS (
+  SELECT p.family, p.case_name, a.scenario, a.region, a.metric, a.year, p.run_id, p.reference_run_id,
+         coalesce(sum(a.value) FILTER (a.run_id = p.run_id), 0) AS value,
+         coalesce(sum(a.value) FILTER (a.run_id = p.reference_run_id), 0) AS reference_value
+  FROM pairs p JOIN annual a ON a.run_id IN (p.run_id, p.reference_run_id) AND a.year BETWEEN p.lo AND p.hi
+  GROUP BY ALL)
+SELECT *, value - reference_value AS change FROM compared"""
+)
+
+
 def sql_statements() -> dict[str, str]:
     return {
         "ingest_run_facts": CURRENT_FACTS_SQL,
@@ -930,6 +1006,9 @@ def sql_statements() -> dict[str, str]:
         "fact_history": FACT_HISTORY_SQL,
         "late_deliveries": LATE_DELIVERIES_SQL,
         "fact_quality_profile": FACT_QUALITY_SQL,
+        "fact_coverage": FACT_COVERAGE_SQL,
+        "closure_job_losses": CLOSURE_JOB_LOSSES_SQL,
+        "policy_effects": POLICY_EFFECTS_SQL,
         "run_overview": RUN_OVERVIEW_SQL,
         "year_grid": YEAR_GRID_SQL,
         "zero_fill": ZERO_FILLED_SQL,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import model as md
 from ..operators import reports as rp
+from ..operators import tracing as tr
 from ..operators.facts import current_facts
 from ..operators.prepare import scoped_current_facts
 from ..options import REGION_MODES, ImpactOptions
@@ -192,3 +193,32 @@ def run_overview(spark: SparkSession, folder: str) -> DataFrame:
                 "first_year", "last_year",
                 F.coalesce("techs", empty).alias("techs"), F.coalesce("rejected", empty).alias("rejected"))
     )
+
+
+def fact_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each run's facts reaches the impact model, and why the rest does not."""
+    b = _b(spark, folder)
+    return tr.fact_coverage(b.current, b.refusals, b.cfg, b.tech_params, b.opts)
+
+
+def impacts_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly impacts by the zone and source technology whose spending causes them."""
+    b = _b(spark, folder)
+    b.require_wages()
+    return tr.impacts_by_source(b.raw, b.metrics, md.impact_coefficients(b.cfg, b.opts), b.bounds, b.cfg, b.opts)
+
+
+def closure_job_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Where power plants close, and the operating jobs that go with them."""
+    b = _b(spark, folder)
+    return rp.closure_job_losses(b.inputs, b.solve_year_impacts(), b.bounds)
+
+
+def policy_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each upstream scenario changes against the reference case of its study."""
+    b = _b(spark, folder)
+    scenarios, catalog = (read_table(spark, folder, t) for t in ("run_scenarios", "run_catalog"))
+    annual = b.annual_impacts().join(scenarios.select("run_id"), "run_id", "left_semi")
+    # Stored, since the choice of runs reads the totals before the comparison does.
+    totals = b.stored(annual.groupBy("run_id", "scenario", "region", "metric", "year").agg(F.sum("value").alias("value")))
+    return rp.policy_effects(totals, rp.newest_cases(totals, scenarios, catalog), b.bounds, broadcast_cases=b.bounds_fit)

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = (
-    "run_facts", "run_catalog", "run_requests", "tech_map", "tech_specs", "zone_regions",
+    "run_facts", "run_catalog", "run_requests", "run_scenarios", "tech_map", "tech_specs", "zone_regions",
     "model_constants", "local_shares", "tech_outputs", "cost_structure", "impact_multipliers",
     "regional_values",
 )
