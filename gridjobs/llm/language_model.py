@@ -12,8 +12,8 @@ log P of a word is its plain frequency plus a sum over the retained contexts bef
 it: each adds its back-off weight, and a gain if the word was seen after it. These
 summands are the nodes of the tree, and can be looked up apart from each other. Nodes
 and words that make up a fixed share of the corpus are sent to every task, which
-bounds their number; the others stay distributed and are joined. A text of fixed
-share holds few of those.
+bounds their number; the others stay distributed, in buckets by their hash. Tasks send
+each bucket packets of the hashes that their documents ask for, and get sums back.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ TALLY_ROWS = 1_500_000
 MARKS_PER_ENTRY = 16
 MOST_MARK_BITS = 28
 
+# Rare summands are divided into buckets, each held by one task; requests travel packed.
+BUCKET_ENTRIES = 4_000_000
+LEAST_BUCKETS = 16
+BUCKET_SHIFT = 40
+PACKED_REQUESTS = 1_000_000
+SUMMAND, DOCUMENT, PACKET = range(3)
+KEPT = ["row_key", "doc_id", "rows", "n_tokens", "known", "base", "value"]
+SUM_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+
 
 class LanguageModel(NamedTuple):
     """Summands by hash: those sent to every task as arrays, the others as a table.
@@ -222,31 +231,75 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ignored."""
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    sums = ("rows", "n_tokens", "n_known", "base", "value")
-    parts = texts.mapInArrow(_score(model), f"row_key bigint, doc_id {id_type}, hash bigint, times bigint, rows bigint, n_tokens bigint, n_known bigint, base double, value double")
-    # A row per document carries what its task found; the others ask for rare summands.
-    rare = model.rare.select("hash", *(F.col(c).alias(f"rare_{c}") for c in ("known", "base", "value")))
-
-    def with_rare(name: str, summand: str) -> Column:
-        return (F.col(name) + F.col("times") * F.coalesce(f"rare_{summand}", F.lit(0))).alias(name)
-
-    found = parts.join(rare, "hash", "left").select(
-        "row_key", "doc_id", "rows", "n_tokens", with_rare("n_known", "known"), with_rare("base", "base"), with_rare("value", "value"))
+    sums = ("rows", "n_tokens", "known", "base", "value")
+    buckets = max(LEAST_BUCKETS, -(-model.rare.count() // BUCKET_ENTRIES))
+    kept = f"row_key bigint, doc_id {id_type}, rows bigint, n_tokens bigint, known bigint, base double, value double"
+    # A row per document carries what its task found; packets ask for rare summands.
+    parts = texts.mapInArrow(_score(model, buckets), f"bucket int, kind int, hashes binary, keys binary, {kept}")
+    rare = model.rare.select((F.shiftrightunsigned("hash", BUCKET_SHIFT) % buckets).cast("int").alias("bucket"), F.lit(SUMMAND).alias("kind"),
+                             F.col("hash").alias("row_key"), F.col("known").cast("bigint").alias("known"), "base", "value")
+    found = (parts.unionByName(rare, allowMissingColumns=True).repartitionById(buckets, "bucket").sortWithinPartitions("kind")
+             .mapInArrow(_answer, kept))
     summed = found.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in sums))
     each = summed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
     n_tokens = (F.col("n_tokens") / F.col("rows")).cast("bigint")
     base = F.col("base") / F.col("rows") - n_tokens * F.lit(float(np.log10(model.n_tokens + model.n_types + 1)))
-    return each.select("doc_id", n_tokens.alias("n_tokens"), (F.col("n_known") / F.col("rows")).cast("bigint").alias("n_known"),
+    return each.select("doc_id", n_tokens.alias("n_tokens"), (F.col("known") / F.col("rows")).cast("bigint").alias("n_known"),
                        base.alias("base_score"), (base + F.col("value") / F.col("rows") / F.lit(float(np.log(10)))).alias("score"))
 
 
-def _score(model: LanguageModel) -> Callable:
+def _requests(waiting: list, buckets: int, id_type: pa.DataType) -> pa.RecordBatch:
+    """A packet for each bucket: the hashes asked for, and the documents that ask, in their order."""
+    keys, hashes = (np.concatenate(x) for x in zip(*waiting))
+    bucket = ((hashes >> np.uint64(BUCKET_SHIFT)) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((keys, bucket))
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    packets = np.split(order, starts[1:]) if len(order) else []
+    n = len(packets)
+    # Equal neighbours leave zeros behind, which compress well.
+    columns = [pa.array(bucket[order[starts]]), pa.array(np.full(n, PACKET, np.int32)), pa.array([hashes[p].tobytes() for p in packets], pa.binary()),
+               pa.array([np.diff(keys[p], prepend=0).tobytes() for p in packets], pa.binary()),
+               *(pa.nulls(n, t) for t in (pa.int64(), id_type, *SUM_TYPES))]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "kind", "hashes", "keys", *KEPT])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passes the rows of documents on, and adds a row for each document of a packet with
+    the sums of the summands that it asked for. A partition begins with its summands."""
+    held, table = [], None
+    for batch in batches:
+        documents, packets = np.searchsorted(batch.column("kind").to_numpy(), [DOCUMENT, PACKET])
+        if documents:
+            held.append([batch.column(c).slice(0, documents).to_numpy() for c in ("row_key", "known", "base", "value")])
+        if packets > documents:
+            yield batch.slice(documents, packets - documents).select(KEPT)
+        if packets == len(batch) or not held:
+            continue
+        if table is None:
+            table, *summands = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(table.view(np.uint64))
+            table, summands = table.view(np.uint64)[order], [c[order] for c in summands]
+        for hashes, keys in zip(*(batch.column(c).slice(packets) for c in ("hashes", "keys"))):
+            hashes, keys = np.frombuffer(hashes.as_buffer(), np.uint64), np.cumsum(np.frombuffer(keys.as_buffer(), np.int64))
+            at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+            hit = table[at] == hashes
+            at, keys = at[hit], keys[hit]
+            if len(at):
+                starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                none = pa.array(np.zeros(len(starts), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[starts]), pa.nulls(len(starts), batch.schema.field("doc_id").type), none, none,
+                     *(pa.array(np.add.reduceat(c[at], starts)) for c in summands)], KEPT)
+
+
+def _score(model: LanguageModel, buckets: int) -> Callable:
     (table, known, base, value), marks, depth = model.sent, model.marks, model.depth
-    names = ["row_key", "doc_id", "hash", "times", "rows", "n_tokens", "n_known", "base", "value"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, id_type = [], 0, None
         for batch in batches:
-            keys, ids = batch.column("row_key"), batch.column("doc_id")
+            id_type = batch.schema.field("doc_id").type
+            keys, ids = batch.column("row_key").to_numpy(), batch.column("doc_id")
             for i, j, data, offsets in text_slices(batch):
                 n = j - i
                 tokens, place, doc = text_tokens(find_words(data, offsets, lower=True))
@@ -273,16 +326,15 @@ def _score(model: LanguageModel) -> Callable:
                     look_up(runs[at], at)
                 sizes = np.bincount(doc, minlength=n) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [keys.slice(i, n), ids.slice(i, n), keys.slice(i, n), pa.array(np.zeros(n, np.int64)), pa.array(np.ones(n, np.int64)),
-                     pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names)
-
-                owner, hashes = (np.concatenate(x) for x in zip(*asked))
-                order = np.lexsort((hashes, owner))
-                owner, hashes = owner[order], hashes[order]
-                starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])])[: len(owner)])
-                times, none = np.diff(np.append(starts, len(owner))), np.zeros(len(starts), dtype=np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(i + owner[starts])), pa.nulls(len(starts), ids.type), pa.array(hashes[starts].view(np.int64)), pa.array(times),
-                     *map(pa.array, (none, none, none, none.astype(float), none.astype(float)))], names)
+                    [pa.array((keys[i:j] % buckets).astype(np.int32)), pa.array(np.full(n, DOCUMENT, np.int32)), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
+                     pa.array(keys[i:j]), ids.slice(i, n), pa.array(np.ones(n, np.int64)), pa.array(sizes), pa.array(sums[0].astype(np.int64)),
+                     pa.array(sums[1]), pa.array(sums[2])], ["bucket", "kind", "hashes", "keys", *KEPT])
+                waiting += [(keys[i + owner], hashes) for owner, hashes in asked]
+                size += sum(len(hashes) for _, hashes in asked)
+                if size >= PACKED_REQUESTS:
+                    yield _requests(waiting, buckets, id_type)
+                    waiting, size = [], 0
+        if size:
+            yield _requests(waiting, buckets, id_type)
 
     return score
