@@ -107,6 +107,9 @@ def _tally(runs_of: Callable) -> Callable:
         order = np.argsort(keys)
         starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
         at, n = order[starts], np.diff(np.append(starts, len(keys)))
+        # Rows of one context side by side compress well on their way through the shuffle.
+        by_context = np.argsort(context[at])
+        at, n = at[by_context], n[by_context]
         for i in range(0, len(at), 100_000):
             own = at[i : i + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context[own].view(np.int64), shorter[own].view(np.int64), n[i : i + 100_000])], ["context", "shorter", "n"])
