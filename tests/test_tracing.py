@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 
 from gridjobs.operators.reports import closure_job_losses, newest_cases, policy_effects
-from gridjobs.plans import report_jobs
+from gridjobs.plans import batch_jobs, report_jobs
 
 from .helpers import duck
 
@@ -25,8 +25,7 @@ def test_sources_add_up(spark, data_dir, name):
     for r in rows:
         found[tuple(r[k] for k in key)] += r.value
         zones.add((r.source_tech, r.tech, r.zone_id, r.region))
-    from gridjobs.plans.batch_jobs import annual_impacts
-    for r in annual_impacts(spark, folder).collect():
+    for r in batch_jobs.annual_impacts(spark, folder).collect():
         want[tuple(r[k] for k in key)] += r.value
     assert want and set(found) >= set(want)
     for k, v in found.items():
