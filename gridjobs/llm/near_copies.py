@@ -4,11 +4,13 @@ The join finds every pair with |A & B| / |A | B| >= threshold:
 
 1. Documents with equal sets form one group; one of them stands for it.
 2. All shingles are put into one order, rarest first, by a count table of fixed
-   size that covers the whole corpus. Two similar sets must share a shingle among
-   the first |A| - ceil(threshold * |A|) + 1 of each. Within the documents that
-   share such a shingle, those whose sizes allow a link, directly or through others,
-   are tied to the smallest of them, so a shingle with n documents costs n rows and
-   never all pairs. Connected ties are the blocks outside which no document has a link.
+   size that covers the whole corpus. Two similar sets must share two shingles that
+   are neighbours in the order of either set, near its beginning (see first_pairs).
+   One shared shingle is no such sign: the larger the corpus, the more unrelated
+   documents share one. Within the documents that share such a pair, those whose sizes
+   allow a link, directly or through others, are tied to the smallest of them, so a
+   pair with n documents costs n rows and never all combinations. Connected ties are
+   the blocks outside which no document has a link.
 3. Within a block, a T-occurrence search over its inverted lists finds the links:
    a partner must occur in T of a document's lists. DivideSkip merges the short
    lists, in which it must occur T - L times, and probes the L longest ones by
@@ -33,6 +35,8 @@ from gridjobs.session import checkpoint_root
 COUNT_BITS = 22
 COUNT_PARTS = 64
 BLOCK_SHINGLES = 4_000_000
+# From this threshold on (in hundredths of a percent), similar sets share neighbours.
+PAIRS_FROM = 7_500
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +150,30 @@ def _needed(n, percent: int):
     return -(-n * percent // 10_000)
 
 
+def first_single(order: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each set of which similar sets share one, and their places in `order`."""
+    sizes = np.diff(cuts)
+    rank = np.arange(len(order)) - np.repeat(cuts[:-1], sizes)
+    take = np.flatnonzero(rank <= np.repeat(sizes - _needed(sizes, percent), sizes))
+    return order[take], take
+
+
+def first_pairs(order: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A value for each pair of neighbours of which similar, unequal sets share one, and
+    the places of the pairs in `order`, which holds each set in ascending order.
+
+    Let x shingles be in set A alone and y in B alone. They part the common ones into
+    x + y + 1 runs at most, so of the first x + y + 2 common ones two are neighbours in
+    both sets. In A that pair begins at place 2x + y or before. From |A & B| >= threshold
+    * |A | B| follows 2x + y <= 2 * (|A| - ceil(threshold * |A|)) + 1, and, from a
+    threshold of 3/4 on, that there are so many common ones."""
+    sizes = np.diff(cuts)
+    rank = np.arange(len(order)) - np.repeat(cuts[:-1], sizes)
+    last = np.minimum(2 * (sizes - _needed(sizes, percent)) + 1, sizes - 2)
+    take = np.flatnonzero(rank <= np.repeat(last, sizes))
+    return order[take] * np.uint64(0x9E3779B97F4A7C15) + (order[take + 1] ^ (order[take + 1] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9), take
+
+
 def _first_shingles(shingle: int, percent: int, counts) -> Callable:
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = counts.value
@@ -158,10 +186,9 @@ def _first_shingles(shingle: int, percent: int, counts) -> Callable:
                 doc = np.repeat(np.arange(j - i), sizes)
                 for k in range(j - i):
                     order[cuts[k] : cuts[k + 1]].sort()
-                rank = np.arange(len(order)) - cuts[doc]
-                take = rank <= (sizes - _needed(sizes, percent))[doc]
+                keys, take = first_pairs(order, cuts, percent) if percent >= PAIRS_FROM else first_single(order, cuts, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(order[take].view(np.int64)), pa.array(ids[i + doc[take]]), pa.array(sizes[doc[take]].astype(np.int32))], ["shingle", "doc_id", "n"])
+                    [pa.array(keys.view(np.int64)), pa.array(ids[i + doc[take]]), pa.array(sizes[doc[take]].astype(np.int32))], ["shingle", "doc_id", "n"])
 
     return first
 

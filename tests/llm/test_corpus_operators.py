@@ -95,6 +95,38 @@ def test_near_copies(documents, rows, empty):
     assert near_copies.link_near_copies(empty).count() == 0
 
 
+def test_unrelated_sets_share_single_shingles_but_hardly_a_pair():
+    """Made-up sets: each takes a third of its shingles from a pool that all share; the last two differ in four."""
+    random = np.random.default_rng(11)
+    pool = random.integers(0, 2**56, 3_000, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([random.choice(pool, 60, replace=False), random.integers(0, 2**56, 120, dtype=np.uint64)])) for _ in range(60)]
+    sets.append(np.unique(np.concatenate([sets[-1][2:], random.integers(0, 2**20, 2, dtype=np.uint64)])))
+    cuts = np.cumsum([0, *map(len, sets)])
+
+    def tied(first):
+        keys, at = first(np.concatenate(sets), cuts, 8_500)
+        own = [set(keys[(at >= a) & (at < b)].tolist()) for a, b in zip(cuts, cuts[1:])]
+        return {(i, j) for i in range(len(own)) for j in range(i) if own[i] & own[j]}
+
+    single, pairs = tied(near_copies.first_single), tied(near_copies.first_pairs)
+    assert (60, 59) in pairs
+    assert len(pairs) * 10 < len(single)
+
+
+@pytest.mark.parametrize("percent", [7_500, 8_000, 8_500, 9_500])
+def test_similar_sets_share_a_pair(percent):
+    """Differences stand between the first common shingles, where they part most pairs."""
+    for common in range(1, 60):
+        for a, b in ((a, b) for a in range(12) for b in range(12)):
+            if not a + b or common * 10_000 < percent * (common + a + b):
+                continue
+            apart = [1] * a + [2] * b
+            sides = np.array([s for i in range(common) for s in (0, *apart[i : i + 1])] + apart[common:])
+            values = np.arange(1, len(sides) + 1, dtype=np.uint64) << np.uint64(40)
+            one, other = (near_copies.first_pairs(v, np.array([0, len(v)]), percent)[0] for v in (values[sides != 2], values[sides != 1]))
+            assert np.intersect1d(one, other).size, (common, a, b)
+
+
 def test_spanning_links_connect_what_links_connect():
     random = np.random.default_rng(7)
     base = np.arange(40)
