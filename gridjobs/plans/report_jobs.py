@@ -21,6 +21,11 @@ def _b(spark: SparkSession, folder: str, **options) -> ImpactBatch:
     return ImpactBatch(spark, folder, ImpactOptions(**options))
 
 
+def _regional(spark: SparkSession, folder: str) -> ImpactBatch:
+    """A batch for sums over technologies: all impacts of a run's region arise in one task."""
+    return ImpactBatch(spark, folder, together=("run_id", "region"))
+
+
 def earnings_per_job(spark: SparkSession, folder: str) -> DataFrame:
     return rp.earnings_per_job(_b(spark, folder).annual_impacts())
 
@@ -47,9 +52,9 @@ def rollup_impacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_impacts(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly impacts of each region by the industry that receives the spending."""
-    b = _b(spark, folder)
+    b = _regional(spark, folder)
     b.require_wages()
-    return md.industry_impacts(b.metrics, md.sector_coefficients(b.cfg, b.opts), b.bounds)
+    return md.industry_impacts(b.metrics, md.sector_coefficients(b.cfg, b.opts), b.bounds, broadcast_bounds=b.bounds_fit)
 
 
 def batch_impact_range(spark: SparkSession, folder: str) -> DataFrame:
