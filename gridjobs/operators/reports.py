@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import safe_div
+from ..session import checkpoint_root
 from .medians import exact_medians
 
 
@@ -211,14 +212,16 @@ def batch_impact_range(annual: DataFrame, bounds: DataFrame, catalog: DataFrame)
 
     A run counts in every year between its bounds, with 0 where it has no impacts.
     Only keys for which some run of the batch has impacts are reported. Runs and keys
-    of a batch meet year by year, so that a large batch spreads over its years."""
+    of a batch meet year by year, so that a large batch spreads over its years. The
+    totals are stored, since the impacts behind them would be computed for every use."""
+    checkpoint_root(annual.sparkSession)
     keys = ["batch_path", "scenario", "region", "metric", "year"]
     runs = bounds.join(catalog.select("run_id", "batch_path"), "run_id").select(
         "batch_path", "run_id", F.explode(F.sequence("first_year", "last_year")).alias("year"))
     totals = (annual.groupBy("run_id", "scenario", "region", "metric", "year").agg(F.sum("value").alias("total"))
-              .join(catalog.select("run_id", "batch_path"), "run_id").select("run_id", *keys, "total"))
+              .join(catalog.select("run_id", "batch_path"), "run_id").select("run_id", *keys, "total").checkpoint())
     zeros = totals.select(*keys).distinct().join(runs, ["batch_path", "year"]).select("run_id", *keys, F.lit(0.0).alias("total"))
-    every = totals.unionByName(zeros).groupBy("run_id", *keys).agg(F.sum("total").alias("total"))
+    every = totals.unionByName(zeros).groupBy("run_id", *keys).agg(F.sum("total").alias("total")).checkpoint()
     ends = every.groupBy(*keys).agg(
         F.count("*").alias("runs"), F.min(F.struct("total", "run_id")).alias("low"), F.min(F.struct(-F.col("total"), "run_id")).alias("high"))
     return ends.join(exact_medians(every, keys, "total"), keys).select(
