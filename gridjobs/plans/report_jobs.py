@@ -162,8 +162,9 @@ def impact_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     base = _b(spark, folder, scenarios=("low", "high"))
     parts = []
     for mode in REGION_MODES:
-        annual = base.with_options(region_mode=mode).annual_impacts()
         m = F.col("metric")
+        # Other metrics are left out before they are computed.
+        annual = base.with_options(region_mode=mode).annual_impacts().where(m.isin("jobs", "value_add"))
         totals = annual.groupBy("run_id", "scenario").agg(
             F.coalesce(F.sum(F.when(m == "jobs", F.col("value"))), F.lit(0.0)).alias("total_jobs"),
             F.coalesce(F.sum(F.when(m == "value_add", F.col("value"))), F.lit(0.0)).alias("total_value_add"),
