@@ -93,7 +93,7 @@ def fact_coverage(current: DataFrame, refused: DataFrame, cfg: ConfigTables, tec
 
 
 def impacts_by_source(raw: DataFrame, metrics: DataFrame, coefficients: DataFrame, bounds: DataFrame, cfg: ConfigTables,
-                      opts: ImpactOptions) -> DataFrame:
+                      opts: ImpactOptions, broadcast_bounds: bool = False) -> DataFrame:
     """Yearly impacts by the zone and source technology whose spending causes them.
 
     The model is linear in the dollars spent. So the dollars of each zone and source
@@ -134,7 +134,7 @@ def impacts_by_source(raw: DataFrame, metrics: DataFrame, coefficients: DataFram
 
     phases = F.array_compact(F.array(F.when(F.col("built"), spending("construction")), F.when(F.col("operates"), spending("operation"))))
     spent = amounts.join(rows, list(ROW)).select(*source, "year", F.inline(phases))
-    yearly = annualise_columns(spent, [*source, "phase"], [f"d_{b}" for b in dollars], bounds)
+    yearly = annualise_columns(spent, [*source, "phase"], [f"d_{b}" for b in dollars], bounds, broadcast_bounds)
 
     factors = coefficients.groupBy("tech", "region", "phase", "scenario", "metric").agg(
         *[(F.sum(F.col(f"k_{b}") * F.col("scale")) / 1e6).alias(f"k_{b}") for b in dollars])

@@ -211,7 +211,7 @@ def impacts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly impacts by the zone and source technology whose spending causes them."""
     b = _b(spark, folder)
     b.require_wages()
-    return tr.impacts_by_source(b.raw, b.metrics, md.impact_coefficients(b.cfg, b.opts), b.bounds, b.cfg, b.opts)
+    return tr.impacts_by_source(b.raw, b.metrics, md.impact_coefficients(b.cfg, b.opts), b.bounds, b.cfg, b.opts, broadcast_bounds=b.bounds_fit)
 
 
 def closure_job_losses(spark: SparkSession, folder: str) -> DataFrame:
