@@ -47,7 +47,7 @@ def scenario_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_impacts(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.rollup_impacts(_b(spark, folder).annual_impacts())
+    return rp.rollup_impacts(_regional(spark, folder).annual_impacts())
 
 
 def industry_impacts(spark: SparkSession, folder: str) -> DataFrame:
