@@ -16,7 +16,7 @@ from gridjobs.llm.decontamination import find_contained_items
 from gridjobs.llm.mixing import mix_sources
 from gridjobs.llm.near_copies import link_near_copies
 from gridjobs.llm.quality import score_quality, train_quality
-from gridjobs.session import work_dir
+from gridjobs.session import broadcast_if_few, checkpoint_root, work_dir
 
 LEAST_QUALITY = 0.7
 
@@ -38,7 +38,8 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return _placed(docs).join(dropped, "row_key", "left_anti").select(docs.columns)
+    checkpoint_root(docs.sparkSession)
+    return _placed(docs).join(broadcast_if_few(dropped.checkpoint()), "row_key", "left_anti").select(docs.columns)
 
 
 def _without_others(docs: DataFrame, groups: DataFrame, kept: Column) -> DataFrame:

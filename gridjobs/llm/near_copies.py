@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from gridjobs.llm.components import connected_components
 from gridjobs.llm.words import find_words, sequence_hashes, text_slices, window_hashes
-from gridjobs.session import checkpoint_root
+from gridjobs.session import broadcast_if_few, checkpoint_root
 
 COUNT_BITS = 22
 COUNT_PARTS = 64
@@ -89,7 +89,7 @@ def link_near_copies(documents: DataFrame, shingle: int = 5, threshold: float =
              .select("doc_id", "block", "part", "parts").checkpoint())
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    searched = (texts.join(dealt, "doc_id").mapInArrow(_sets(shingle), "doc_id bigint, block bigint, part int, parts int, shingles binary")
+    searched = (texts.join(broadcast_if_few(dealt), "doc_id").mapInArrow(_sets(shingle), "doc_id bigint, block bigint, part int, parts int, shingles binary")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                 .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "shingles")
                 .repartition(partitions, "block", "low", "high").sortWithinPartitions("block", "low", "high", "doc_id"))
@@ -187,8 +187,9 @@ def _first_shingles(shingle: int, percent: int, counts) -> Callable:
                 for k in range(j - i):
                     order[cuts[k] : cuts[k + 1]].sort()
                 keys, take = first_pairs(order, cuts, percent) if percent >= PAIRS_FROM else first_single(order, cuts, percent)
+                # 48 bits tell the keys apart well enough, and fewer bytes are shuffled
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(ids[i + doc[take]]), pa.array(sizes[doc[take]].astype(np.int32))], ["shingle", "doc_id", "n"])
+                    [pa.array((keys >> np.uint64(16)).view(np.int64)), pa.array(ids[i + doc[take]]), pa.array(sizes[doc[take]].astype(np.int32))], ["shingle", "doc_id", "n"])
 
     return first
 

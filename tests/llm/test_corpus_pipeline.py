@@ -51,3 +51,11 @@ def test_the_mix_holds_whole_texts(spark, stored):
     assert _rows(mix) <= _rows(docs) and all(r.taken > 0 and r.size == 60 for r in mix.collect())
     again = corpus_pipeline.take_target_shares(spark, docs, "")
     assert sorted(mix.collect(), key=str) == sorted(again.collect(), key=str)
+
+
+def test_texts_stay_in_place_when_few_rows_are_dropped(spark, stored):
+    docs = stored([(i, f"{ALONE} {i}", "a") for i in range(20)] + [(30, COPIED, "a"), (31, NEAR, "a")])
+    for stage in (corpus_pipeline.keep_one_copy, corpus_pipeline.keep_one_near_copy):
+        kept = stage(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
