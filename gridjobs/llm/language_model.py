@@ -29,7 +29,9 @@ from gridjobs.llm.words import Words, find_words, mix, text_slices
 from gridjobs.session import work_dir
 
 BOUNDARY = np.uint64(0x5BD1E9955BD1E995)
-TALLY_ROWS = 1_500_000
+# A task holds so many runs of words, or requests, at once, and several times their size while it sorts them.
+TALLY_ROWS = 500_000
+PACKED_REQUESTS = 300_000
 MARKS_PER_ENTRY = 16
 MOST_MARK_BITS = 28
 
@@ -37,7 +39,6 @@ MOST_MARK_BITS = 28
 BUCKET_ENTRIES = 4_000_000
 LEAST_BUCKETS = 16
 BUCKET_SHIFT = 40
-PACKED_REQUESTS = 1_000_000
 SUMMAND, DOCUMENT, PACKET = range(3)
 KEPT = ["row_key", "doc_id", "rows", "n_tokens", "known", "base", "value"]
 SUM_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())

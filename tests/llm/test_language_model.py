@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gridjobs.llm.language_model import score_texts, train_language_model
+from gridjobs.llm.language_model import _tally, _words, score_texts, train_language_model
 
 SCHEMA = "doc_id bigint, text string, hash string, n string"
 LIMITS = {"depth": 3, "least_count": 12, "least_seen": 3, "price": 1.0}
@@ -91,3 +93,12 @@ def test_repeated_rows_and_missing_ids_are_each_scored(spark, training):
     scored = score_texts(rows, train_language_model(_frame(spark, training), **LIMITS)).collect()
     assert sorted(r.n_tokens for r in scored) == [1, 3, 3, 3] and len({round(r.score, 9) for r in scored}) == 2
 
+
+def test_counting_words_takes_little_memory():
+    """Tasks share an executor, so each may hold only a small part of what it counts. The words are made up."""
+    batches = [pa.RecordBatch.from_pydict({"text": [f"w{i} lamp blue " * 20_000]}) for i in range(50)]
+    tracemalloc.start()
+    counted = sum(sum(b.column("n").to_pylist()) for b in _tally(_words)(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 50 * 60_001 and peak < 60e6
