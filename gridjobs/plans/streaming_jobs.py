@@ -95,7 +95,9 @@ def rejected_runs_into(spark: SparkSession, source: str, config_folder: str, sto
     def handle(batch: DataFrame, batch_id: int) -> None:
         runs = dv.upsert_current_facts(batch, facts_table)
         current = dv.current_facts_of(spark, facts_table, runs)
-        replace_runs(refusals(current, cfg, opts), rejected_table, runs)
+        # Many runs of a row or two: their folders are made by many tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        replace_runs(refusals(current, cfg, opts).repartition(tasks, "run_id", "reason"), rejected_table, runs, placed=True)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/rejected")
     return read_runs(spark, rejected_table, REJECTED_RUNS)

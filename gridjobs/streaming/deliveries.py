@@ -13,7 +13,7 @@ unfinished batch, and every write below is idempotent under replay:
   counts under its own batch id, overwritten on replay, and are summed on
   read.
 
-A run whose keyed rows vanish (say it became rejected) is stored as empty, so
+A run whose stored rows vanish (say it became rejected) is stored as empty, so
 that its partition is replaced.
 """
 
@@ -62,8 +62,7 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialises a small merge result in the checkpoint folder so it no
-    longer reads from the table it will replace."""
+    """Stores a small result in the checkpoint folder, for steps that read it repeatedly."""
     return df.checkpoint(eager=True)
 
 
@@ -71,12 +70,15 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def upsert_current_facts(batch: DataFrame, table: str) -> DataFrame:
     """Merges a batch of deliveries into the run-partitioned current-facts
-    table and returns the affected run ids."""
+    table and returns the affected run ids.
+
+    The merge reads the runs that it replaces: their old files go only after every
+    new one is written."""
     spark = batch.sparkSession
     runs = _cut(batch.select("run_id").distinct())
     stored = read_some_runs(spark, table, RAW_FACTS, runs)
     merged = batch.select(*RAW_FACTS.fieldNames()).unionByName(stored)
-    replace_runs(_cut(current_facts(merged).select(*RAW_FACTS.fieldNames())), table)
+    replace_runs(current_facts(merged).select(*RAW_FACTS.fieldNames()), table)
     return runs
 
 

@@ -10,9 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gridjobs.operators.prepare import refusals
+from gridjobs.options import ImpactOptions
 from gridjobs.plans import batch_jobs, run_jobs
 from gridjobs.plans import streaming_jobs as sj
-from gridjobs.sources.tables import read_table, table_path
+from gridjobs.sources.tables import load_config, read_raw_facts, read_table, table_path
 
 from .helpers import rows_of_spark
 
@@ -76,3 +78,13 @@ def test_streamed_counts_equal_batch(spark, small_tables, delivery_files):
     total = {r.run_id: r.n for r in raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     streamed = {r.run_id: r.n for r in volume.groupBy("run_id").agg(F.sum("rows").alias("n")).collect()}
     assert streamed == total
+
+
+def test_refusals_read_the_facts_once_and_store_refused_runs_only(spark, small_tables, delivery_files):
+    plan = refusals(read_raw_facts(spark, small_tables), load_config(spark, small_tables), ImpactOptions())
+    scans = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert scans.count("loaded_at") == 1
+    store = tempfile.mkdtemp(prefix="store-")
+    rejected = sj.rejected_runs_into(spark, delivery_files, small_tables, store)
+    folders = {name.removeprefix("run_id=") for name in os.listdir(f"{store}/rejected_runs") if name.startswith("run_id=")}
+    assert folders == {r.run_id for r in rejected.collect()}
