@@ -22,7 +22,7 @@ from ..session import read_parquet_or_none, work_dir
 from ..sources.sinks import read_runs, replace_runs
 from ..sources.tables import load_config, read_table, table_path
 from ..streaming import deliveries as dv
-from .core import ANNUAL_COLUMNS, ImpactBatch
+from .core import ImpactBatch
 
 log = logging.getLogger(__name__)
 
@@ -114,8 +114,7 @@ def annual_impacts_into(spark: SparkSession, source: str, config_folder: str, st
         runs = dv.upsert_current_facts(batch, facts_table)
         current = dv.current_facts_of(spark, facts_table, runs)
         job = ImpactBatch(spark, config_folder, opts, raw_facts=current)
-        annual = job.annual_impacts().select(*ANNUAL_COLUMNS)
-        replace_runs(annual, impacts_table, runs)
+        replace_runs(job.annual_impacts(by_run=True), impacts_table, runs, placed=True)
 
     dv.run_stream(dv.fact_stream(spark, source, files_per_batch), handle, f"{store}/_checkpoint/annual")
     return read_runs(spark, impacts_table, ANNUAL_IMPACTS)

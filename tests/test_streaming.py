@@ -14,6 +14,7 @@ from gridjobs.operators.prepare import refusals
 from gridjobs.options import ImpactOptions
 from gridjobs.plans import batch_jobs, run_jobs
 from gridjobs.plans import streaming_jobs as sj
+from gridjobs.plans.core import ImpactBatch
 from gridjobs.sources.tables import load_config, read_raw_facts, read_table, table_path
 
 from .helpers import rows_of_spark
@@ -88,3 +89,11 @@ def test_refusals_read_the_facts_once_and_store_refused_runs_only(spark, small_t
     rejected = sj.rejected_runs_into(spark, delivery_files, small_tables, store)
     folders = {name.removeprefix("run_id=") for name in os.listdir(f"{store}/rejected_runs") if name.startswith("run_id=")}
     assert folders == {r.run_id for r in rejected.collect()}
+
+
+def test_impacts_to_be_stored_lie_run_by_run(spark, small_tables):
+    """They need no shuffle of their own then, and still give few files a run."""
+    impacts = ImpactBatch(spark, small_tables).annual_impacts(by_run=True)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = impacts.select("run_id", F.spark_partition_id().alias("task")).distinct()
+    assert 0 < places.count() <= places.select("run_id").distinct().count() + tasks
