@@ -131,14 +131,18 @@ def utc_day(ts="loaded_at"):
 
 
 def volume_partials(batch: DataFrame) -> DataFrame:
+    """Deliveries per raw key and day.
+
+    Few rows share a key and a day, so adding them up before the shuffle would hold
+    almost every row of a file in a task's memory and save nothing."""
     missing = F.col("value").isNull() | F.isnan("value")
-    return batch.withColumn("day", utc_day()).groupBy("run_id", "day", *RAW_KEY[1:]).agg(
+    return batch.withColumn("day", utc_day()).repartition(*RAW_KEY).groupBy("run_id", "day", *RAW_KEY[1:]).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count(F.when(missing, 1)).cast("bigint").alias("missing"))
 
 
 def volume_totals(parts: DataFrame) -> DataFrame:
-    per_key = parts.groupBy("run_id", "day", *RAW_KEY[1:]).agg(
+    per_key = parts.repartition(*RAW_KEY).groupBy("run_id", "day", *RAW_KEY[1:]).agg(
         F.sum("rows").alias("rows"), F.sum("missing").alias("missing"))
     return per_key.groupBy("run_id", "day").agg(
         F.sum("rows").cast("bigint").alias("rows"),

@@ -16,6 +16,7 @@ from gridjobs.plans import batch_jobs, run_jobs
 from gridjobs.plans import streaming_jobs as sj
 from gridjobs.plans.core import ImpactBatch
 from gridjobs.sources.tables import load_config, read_raw_facts, read_table, table_path
+from gridjobs.streaming import deliveries as dv
 
 from .helpers import rows_of_spark
 
@@ -81,6 +82,14 @@ def test_streamed_counts_equal_batch(spark, small_tables, delivery_files):
     assert streamed == total
 
 
+def test_delivery_counts_are_added_up_after_the_shuffle_only(spark, small_tables):
+    """Adding up before it would hold nearly every key of a file in a task's memory."""
+    parts = dv.volume_partials(read_raw_facts(spark, small_tables))
+    for counts in (parts, dv.volume_totals(parts)):
+        plan = counts._jdf.queryExecution().sparkPlan().toString().splitlines()
+        assert "Aggregate" not in "".join(plan[max(i for i, line in enumerate(plan) if "Exchange" in line):])
+
+
 def test_refusals_read_the_facts_once_and_store_refused_runs_only(spark, small_tables, delivery_files):
     plan = refusals(read_raw_facts(spark, small_tables), load_config(spark, small_tables), ImpactOptions())
     scans = plan._jdf.queryExecution().optimizedPlan().toString()
