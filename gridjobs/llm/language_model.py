@@ -14,6 +14,10 @@ summands are the nodes of the tree, and can be looked up apart from each other.
 and words that make up a fixed share of the corpus are sent to every task, which
 bounds their number; the others stay distributed, in buckets by their hash. Tasks send
 each bucket packets of the hashes that their documents ask for, and get sums back.
+
+While the tree grows, runs of words are counted in buckets too. Nearly all runs consist
+of two shorter ones that are common, which every task knows: packets hold their places
+in that list instead of their hashes, so they take a fraction of the disk.
 """
 
 from __future__ import annotations
@@ -23,10 +27,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from gridjobs.llm.words import Words, find_words, mix, text_slices
-from gridjobs.session import work_dir
+from gridjobs.session import released_shuffles, work_dir
 
 BOUNDARY = np.uint64(0x5BD1E9955BD1E995)
 # A task holds so many runs of words, or requests, at once, and several times their size while it sorts them.
@@ -35,11 +39,12 @@ PACKED_REQUESTS = 300_000
 MARKS_PER_ENTRY = 16
 MOST_MARK_BITS = 28
 
-# Rare summands are divided into buckets, each held by one task; requests travel packed.
+# Rare summands, and runs while they are counted, are divided into buckets, each held by one task; they travel packed.
 BUCKET_ENTRIES = 4_000_000
 LEAST_BUCKETS = 16
 BUCKET_SHIFT = 40
 SUMMAND, DOCUMENT, PACKET = range(3)
+PACKED_RUNS = "bucket int, common boolean, context binary, shorter binary, n binary"
 KEPT = ["row_key", "doc_id", "rows", "n_tokens", "known", "base", "value"]
 SUM_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
 
@@ -98,22 +103,32 @@ def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (own >> (hashes & np.uint64(63)) & own >> (hashes >> np.uint64(6) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _tally(runs_of: Callable) -> Callable:
+def find_entries(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes in a sorted table, and which of them it has."""
+    if not len(table):
+        return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
+    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return at, table[at] == hashes
+
+
+def _added(context: np.ndarray, shorter: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Each distinct run's context, shorter run, count and hash; without `n`, each counts once."""
+    keys = joined(context, shorter)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    at = order[starts]
+    n = np.diff(np.append(starts, len(keys))) if n is None else np.add.reduceat(n[order], starts)
+    return context[at], shorter[at], n, keys[at]
+
+
+def _rows(context: np.ndarray, shorter: np.ndarray, n: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(n), 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000].view(np.int64)) for c in (context, shorter, n)], ["context", "shorter", "n"])
+
+
+def _tally(runs_of: Callable, send: Callable = _rows) -> Callable:
     """Counts the (context, shorter) pairs that `runs_of` finds in each slice of texts;
-    whenever TALLY_ROWS wait, they are added up and leave the task."""
-
-    def added(waiting: list) -> Iterator[pa.RecordBatch]:
-        context, shorter = (np.concatenate(x) for x in zip(*waiting))
-        keys = joined(context, shorter)
-        order = np.argsort(keys)
-        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-        at, n = order[starts], np.diff(np.append(starts, len(keys)))
-        # Rows of one context side by side compress well on their way through the shuffle.
-        by_context = np.argsort(context[at])
-        at, n = at[by_context], n[by_context]
-        for i in range(0, len(at), 100_000):
-            own = at[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context[own].view(np.int64), shorter[own].view(np.int64), n[i : i + 100_000])], ["context", "shorter", "n"])
+    whenever TALLY_ROWS wait, they are added up and leave the task as `send` writes them."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -122,14 +137,64 @@ def _tally(runs_of: Callable) -> Callable:
                 waiting.append(runs_of(*text_tokens(find_words(data, offsets, lower=True))[:2]))
                 size += len(waiting[-1][0])
                 if size >= TALLY_ROWS:
-                    yield from added(waiting)
+                    yield from send(*_added(*(np.concatenate(x) for x in zip(*waiting))))
                     waiting, size = [], 0
         if size:
-            yield from added(waiting)
+            yield from send(*_added(*(np.concatenate(x) for x in zip(*waiting))))
 
     return tally
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones: high bytes of small values are zeros side by side, which compress well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _run_packets(common: np.ndarray, buckets: int) -> Callable:
+    """Writes counted runs as packets for each bucket, apart for runs of two `common` parts."""
+
+    def packets(context: np.ndarray, shorter: np.ndarray, n: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        by_context = np.argsort(context)
+        context, shorter, n, keys = (c[by_context] for c in (context, shorter, n, keys))
+        (context_at, known), (shorter_at, also) = (find_entries(common, c) for c in (context, shorter))
+        known &= also
+        context, shorter = (np.where(known, at.view(np.uint64), c) for at, c in ((context_at, context), (shorter_at, shorter)))
+        # Short integers are sorted much faster; a bucket's runs stay in the order of their contexts.
+        group = ((keys >> np.uint64(BUCKET_SHIFT)) % np.uint64(buckets) * np.uint64(2) + known).astype(np.min_scalar_type(2 * buckets))
+        order = np.argsort(group, kind="stable")
+        group = group[order].astype(np.int64)
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        parts = np.split(order, starts[1:])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array((group[starts] // 2).astype(np.int32)), pa.array(group[starts] % 2 == 1),
+             pa.array([_pack(np.diff(context[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+             *(pa.array([_pack(c[p]) for p in parts], pa.binary()) for c in (shorter, n))], ["bucket", "common", "context", "shorter", "n"])
+
+    return packets
+
+
+def _add_packets(common: np.ndarray, least_seen: int) -> Callable:
+    """Adds up a bucket's runs, and keeps those seen often enough."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for known, *packed in zip(*(batch.column(c) for c in ("common", "context", "shorter", "n"))):
+                context, shorter, n = map(_unpack, packed)
+                context = np.cumsum(context, dtype=np.uint64)
+                held.append((common[context], common[shorter], n) if known.as_py() else (context, shorter, n))
+        if not held:
+            return
+        runs = _added(*(np.concatenate(c) for c in zip(*held)))
+        yield from _rows(*(c[runs[2] >= least_seen] for c in runs))
+
+    return add
+
+
 def _words(tokens: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     own = tokens[place > 0]
     return np.zeros(len(own), dtype=np.uint64), own
@@ -150,11 +215,11 @@ def _runs(length: int, often: np.ndarray, seen: np.ndarray) -> Callable:
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the hash of the whole run, and that of its context's node."""
+    """Puts the hash of the whole run, and that of its context's node, in the place of the run's parts."""
     for batch in batches:
         context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(context, shorter).view(np.int64)), pa.array(context_node(context).view(np.int64))],
-                                         [*batch.schema.names, "hash", "node"])
+        yield pa.RecordBatch.from_arrays([pa.array(joined(context, shorter).view(np.int64)), pa.array(context_node(context).view(np.int64)), *batch.columns[2:]],
+                                         ["hash", "node", *batch.schema.names[2:]])
 
 
 def _grow(runs: DataFrame, shorter: DataFrame, least_count: int, price: float, discount: float) -> DataFrame:
@@ -163,19 +228,21 @@ def _grow(runs: DataFrame, shorter: DataFrame, least_count: int, price: float, d
 
     `shorter` has hash, n and p of the runs that are one word shorter."""
     context = shorter.where(F.col("n") >= least_count).select(F.col("hash").alias("context"), F.col("n").alias("total"))
-    rows = runs.join(context, "context").join(shorter.select(F.col("hash").alias("shorter"), F.col("p").alias("before")), "shorter")
-    n, total, before = F.col("n"), F.col("total"), F.col("before")
-    sums = rows.groupBy("context").agg(F.max("total").alias("whole"), F.count("*").alias("followers"), F.sum("n").alias("held"),
-                                       F.sum("before").alias("expected"), F.sum(n * F.ln(n / total / before)).alias("gain"))
-    others = F.col("whole") - F.col("held")
+    # The context comes last: its sums then need no further shuffle of the runs.
+    rows = runs.join(shorter.select(F.col("hash").alias("shorter"), F.col("p").alias("before")), "shorter").join(context, "context")
+    n, total, before, rest = (F.col(c) for c in ("n", "total", "before", "rest"))
+    own = Window.partitionBy("context")
+    rows = rows.select("context", "shorter", "n", "total", "before", F.count("*").over(own).alias("followers"), F.sum("n").over(own).alias("held"),
+                       F.sum("before").over(own).alias("expected"), F.sum(n * F.ln(n / total / before)).over(own).alias("gain"))
     # The words not seen often enough after the context count as one in the divergence.
-    unseen = F.when(others > 0, others * F.ln(others / F.col("whole") / F.greatest(1 - F.col("expected"), F.lit(1e-12)))).otherwise(0.0)
-    kept = (sums.where(F.col("gain") + unseen >= price * (F.col("followers") + 1))
-            .select("context", ((others + discount * F.col("followers")) / F.col("whole")).alias("rest")))
+    others = total - F.col("held")
+    unseen = F.when(others > 0, others * F.ln(others / total / F.greatest(1 - F.col("expected"), F.lit(1e-12)))).otherwise(0.0)
+    retained = F.col("gain") + unseen >= price * (F.col("followers") + 1)
+    rows = rows.withColumn("rest", F.when(retained, (others + discount * F.col("followers")) / total))
     share = (n - discount) / total
-    return rows.join(kept, "context", "left").select(
-        "hash", "node", "n", "total", "rest", F.log1p(share / F.col("rest") / before).alias("value"),
-        F.coalesce(share + F.col("rest") * before, before).alias("p"))
+    return rows.select("context", "shorter", "n", "total", "rest", F.log1p(share / rest / before).alias("value"),
+                       F.coalesce(share + rest * before, before).alias("p")).mapInArrow(
+        _hashed, "hash bigint, node bigint, n bigint, total bigint, rest double, value double, p double")
 
 
 def train_language_model(documents: DataFrame, depth: int = 2, least_count: int = 100, least_seen: int = 5, price: float = 3.0,
@@ -195,35 +262,35 @@ def train_language_model(documents: DataFrame, depth: int = 2, least_count: int
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    def counted(runs_of: Callable) -> DataFrame:
-        # Tasks have added up their own rows; the shuffle adds up the rest.
-        rows = texts.mapInArrow(_tally(runs_of), "context bigint, shorter bigint, n bigint").repartition("context", "shorter")
-        return rows.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
-
-    words = stored(counted(_words).select(F.col("shorter").alias("hash"), "n"), "word-counts")
-    n_types, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    none = F.lit(0.0)
-    summands = words.select("hash", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1.0).alias("base"), none.alias("value"))
-    shorter = words.where(F.col("n") >= least_seen).select("hash", "n", ((F.col("n") + 1) / F.lit(float(n_tokens + n_types + 1))).alias("p"))
-    for length in range(1, depth + 1):
-        often, seen = find_marks(shorter.where(F.col("n") >= least_count)), find_marks(shorter)
-        if not often.any():
-            break
-        runs = counted(_runs(length, often, seen)).where(F.col("n") >= least_seen)
-        runs = runs.mapInArrow(_hashed, "context bigint, shorter bigint, n bigint, hash bigint, node bigint")
-        shorter = stored(_grow(stored(runs, "word-runs"), shorter, least_count, price, least_seen / 2), "suffix-tree")
-        held = shorter.where("rest is not null")
-        contexts = held.groupBy(F.col("node").alias("hash")).agg(F.max("total").alias("n"), F.ln(F.max("rest")).alias("value"))
-        for nodes in (contexts, held):
-            summands = summands.union(nodes.select("hash", "n", F.lit(0), none, "value"))
-
-    summands = stored(summands, "summands")
-    often = F.col("n") >= F.lit(sent_share * n_tokens)
-    sent = summands.where(often).toArrow()
-    columns = [sent.column(c).to_numpy() for c in ("hash", "known", "base", "value")]
-    columns[0] = columns[0].view(np.uint64)
-    order = np.argsort(columns[0])
-    return LanguageModel(summands.where(~often).drop("n"), tuple(c[order] for c in columns), find_marks(summands), n_tokens, n_types, depth)
+    with released_shuffles(spark):
+        words = texts.mapInArrow(_tally(_words), "context bigint, shorter bigint, n bigint").select(F.col("shorter").alias("hash"), "n")
+        words = stored(words.groupBy("hash").agg(F.sum("n").alias("n")), "word-counts")
+        n_types, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        buckets = max(LEAST_BUCKETS, -(-n_tokens // BUCKET_ENTRIES))
+        none = F.lit(0.0)
+        summands = words.select("hash", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1.0).alias("base"), none.alias("value"))
+        shorter = words.where(F.col("n") >= least_seen).select("hash", "n", ((F.col("n") + 1) / F.lit(float(n_tokens + n_types + 1))).alias("p"))
+        for length in range(1, depth + 1):
+            often, seen = find_marks(shorter.where(F.col("n") >= least_count)), find_marks(shorter)
+            if not often.any():
+                break
+            common = np.sort(shorter.where(F.col("n") >= sent_share * n_tokens).select("hash").toArrow().column("hash").to_numpy().view(np.uint64))
+            packets = texts.mapInArrow(_tally(_runs(length, often, seen), _run_packets(common, buckets)), PACKED_RUNS)
+            runs = packets.repartitionById(buckets, "bucket").mapInArrow(
+                _add_packets(common, least_seen), "context bigint, shorter bigint, n bigint")
+            shorter = stored(_grow(stored(runs, "word-runs"), shorter, least_count, price, least_seen / 2), "suffix-tree")
+            held = shorter.where("rest is not null")
+            contexts = held.groupBy(F.col("node").alias("hash")).agg(F.max("total").alias("n"), F.ln(F.max("rest")).alias("value"))
+            for nodes in (contexts, held):
+                summands = summands.union(nodes.select("hash", "n", F.lit(0), none, "value"))
+
+        summands = stored(summands, "summands")
+        often = F.col("n") >= F.lit(sent_share * n_tokens)
+        sent = summands.where(often).toArrow()
+        columns = [sent.column(c).to_numpy() for c in ("hash", "known", "base", "value")]
+        columns[0] = columns[0].view(np.uint64)
+        order = np.argsort(columns[0])
+        return LanguageModel(summands.where(~often).drop("n"), tuple(c[order] for c in columns), find_marks(summands), n_tokens, n_types, depth)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -313,8 +380,7 @@ def _score(model: LanguageModel, buckets: int) -> Callable:
                     """Adds up the summands of these places; returns those that may have one."""
                     may = is_marked(marks, hashes)
                     hashes, at = hashes[may], at[may]
-                    entry = np.minimum(np.searchsorted(table, hashes), max(len(table) - 1, 0))
-                    found = table[entry] == hashes if len(table) else np.zeros(len(hashes), dtype=bool)
+                    entry, found = find_entries(table, hashes)
                     for total, summand in zip(sums, (known, base, value)):
                         total += np.bincount(doc[at[found]], summand[entry[found]], n)
                     asked.append((doc[at[~found]], hashes[~found]))

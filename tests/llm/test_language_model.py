@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridjobs.llm.language_model import _tally, _words, score_texts, train_language_model
+from gridjobs.llm.language_model import _add_packets, _run_packets, _runs, _tally, _words, score_texts, train_language_model
 
 SCHEMA = "doc_id bigint, text string, hash string, n string"
 LIMITS = {"depth": 3, "least_count": 12, "least_seen": 3, "price": 1.0}
@@ -102,3 +102,19 @@ def test_counting_words_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert counted == 50 * 60_001 and peak < 60e6
+
+
+@pytest.mark.parametrize("share, most_bytes", [(1.0, 6), (0.5, 13)])
+def test_counted_runs_take_few_bytes(share, most_bytes):
+    """Runs of words are most of what training shuffles. The words are made up."""
+    words = np.random.default_rng(5).zipf(1.3, 600_000) % 50_000
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{w}" for w in words)]})
+    (counts,) = _tally(_words)(iter([batch]))
+    common = np.sort(counts.column("shorter").to_numpy().view(np.uint64))
+    common = common[: int(len(common) * share)]
+    every = np.full(64, ~np.uint64(0))
+    (packets,) = _tally(_runs(1, every, every), _run_packets(common, 40))(iter([batch]))
+    runs = pa.Table.from_batches(_add_packets(common, 1)(iter([packets])))
+    assert sum(runs.column("n").to_pylist()) == 600_001 and len(runs) == len({*zip([-1, *words], [*words, -1])})
+    sent = sum(len(pa.compress(p.as_buffer(), "lz4", asbytes=True)) for c in ("context", "shorter", "n") for p in packets.column(c))
+    assert sent < most_bytes * len(runs)
